@@ -1,4 +1,4 @@
-"""Keyed aggregates: cumulative sums, running changelogs and changelog-to-table (A2, A5, T3)."""
+"""Keyed aggregates: cumulative sums, running changelogs and changelog-to-table."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from keyflow.operators.scans import Running, running
 
 
 def sum_by_key(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
-    """Sum of ``value`` per key; totals never expire (A2).
+    """Sum of ``value`` per key; totals never expire.
 
     Partial sums per task precede the shuffle, so a hot key costs one row per task. Overflow
     raises under ANSI mode rather than wrapping.
@@ -27,7 +27,7 @@ def running_changelog(
     value: Column,
     out: str = "total",
 ) -> DataFrame:
-    """The series of totals each key passes through, one row per input row (T3)."""
+    """The series of totals each key passes through, one row per input row."""
     return running(df, keys, order, blocks, [Running(out, "sum", value)])
 
 
@@ -38,7 +38,7 @@ def latest_by_key(
     payload: Sequence[str],
     deleted: Column,
 ) -> DataFrame:
-    """Turn a changelog into a table: per key the last row in ``order`` wins (A5).
+    """Turn a changelog into a table: per key the last row in ``order`` wins.
 
     ``deleted`` marks rows that remove the key; keys whose last row is a delete are absent.
     ``max_by`` aggregates map-side first, so a key with many versions costs one row per task.

@@ -33,12 +33,12 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def rekey(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
-    """Replace the record key by an expression over the record (P1)."""
+    """Replace the record key by an expression over the record."""
     return df.withColumn(name, key)
 
 
 def flat_map_values(df: DataFrame, values: Column, name: str = "value", position: str | None = None) -> DataFrame:
-    """One row per element of an array expression, keeping the other columns (P2)."""
+    """One row per element of an array expression, keeping the other columns."""
     if position is None:
         return df.select("*", F.explode(values).alias(f"_{name}")).drop(name).withColumnRenamed(f"_{name}", name)
     return (
@@ -49,12 +49,12 @@ def flat_map_values(df: DataFrame, values: Column, name: str = "value", position
 
 
 def drop_null_records(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Records that have both a key and a value, as a keyed reduce or join needs (P3)."""
+    """Records that have both a key and a value, as a keyed reduce or join needs."""
     return df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
 
 
 def record_sizes(df: DataFrame, limit: int) -> DataFrame:
-    """Size of key plus value in bytes per record, and whether it is within ``limit`` (P5)."""
+    """Size of key plus value in bytes per record, and whether it is within ``limit``."""
     size = byte_length("key") + byte_length("value")
     return df.select(
         "topic", "partition", "offset",
@@ -64,7 +64,7 @@ def record_sizes(df: DataFrame, limit: int) -> DataFrame:
 
 
 def next_offsets(df: DataFrame) -> DataFrame:
-    """Per topic partition: the offset after the last record and the number of records (A6).
+    """Per topic partition: the offset after the last record and the number of records.
 
     Expects one row per record.
     """
@@ -90,7 +90,7 @@ def from_positions(df: DataFrame, positions: dict[int, int]) -> DataFrame:
 
 
 def deliver_by_key(df: DataFrame, key: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Place all rows of a key in one partition, sorted by ``order`` within it (O1).
+    """Place all rows of a key in one partition, sorted by ``order`` within it.
 
     This is the delivery contract of a keyed topic: one consumer sees a key's records in order.
     It is the point of the operator that a key is not split; compute anything heavy before it.
@@ -100,5 +100,5 @@ def deliver_by_key(df: DataFrame, key: str, order: Sequence[str], partitions: in
 
 
 def dedupe_by_identity(df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Drop re-sent rows by identity columns, whatever their content (T6)."""
+    """Drop re-sent rows by identity columns, whatever their content."""
     return df.dropDuplicates(list(ids))

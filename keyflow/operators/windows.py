@@ -1,8 +1,8 @@
 """Event-time windows and the no-grace late-record rule.
 
-Windows are tumbling and epoch-aligned: ``[start, start + size)`` holds a record's timestamp (T1).
+Windows are tumbling and epoch-aligned: ``[start, start + size)`` holds a record's timestamp.
 A window closes for a whole topic partition as soon as a record of that partition carries a
-timestamp at or after its end; records that arrive for a closed window are late and dropped (T2).
+timestamp at or after its end; records that arrive for a closed window are late and dropped.
 This is stream time per partition, not Spark's query-wide watermark, so batch replay computes
 it exactly with an ordered scan per partition.
 """
@@ -19,7 +19,7 @@ STREAM_TIME_BLOCK_OFFSETS = 1 << 16
 
 
 def window_bounds(ts: Column | str, size: str) -> tuple[Column, Column]:
-    """(start, end) of the tumbling window of ``size`` holding ``ts`` (T1)."""
+    """(start, end) of the tumbling window of ``size`` holding ``ts``."""
     w = F.window(F.col(ts) if isinstance(ts, str) else ts, size)
     return w.start, w.end
 
@@ -31,7 +31,7 @@ def flag_late(
     grace_seconds: int = 0,
     block_offsets: int = STREAM_TIME_BLOCK_OFFSETS,
 ) -> DataFrame:
-    """Add window_start, window_end, stream_time and late to counted records (T2).
+    """Add window_start, window_end, stream_time and late to counted records.
 
     ``stream_time`` is the highest timestamp among earlier records of the same topic partition in
     offset order; a record is late when its window end plus the grace is at or before it. The scan
@@ -51,7 +51,7 @@ def flag_late(
 
 
 def windowed_sum(kept: DataFrame, key: str, value: str) -> DataFrame:
-    """Sum and count of ``value`` per key and window over records already windowed (A3)."""
+    """Sum and count of ``value`` per key and window over records already windowed."""
     return kept.groupBy(key, "window_start", "window_end").agg(
         F.sum(value).alias("total"), F.count(F.lit(1)).alias("n")
     )

@@ -22,6 +22,7 @@ from keyflow.operators.records import (
 )
 from keyflow.operators.scans import Running, offset_blocks, running
 from keyflow.operators.windows import flag_late, windowed_sum
+from keyflow.plans import sql_fragments as sqlf
 from keyflow.sources.tables import read_records, read_table
 
 TOPIC_TABLES = ("readings", "line_log", "movie_log", "rating_log")
@@ -33,7 +34,7 @@ TOPIC_BYTE_LIMIT = 64_000
 
 
 def decode_readings(records: DataFrame) -> DataFrame:
-    """Device name and temperature of each record, with the decoding verdict (F5)."""
+    """Device name and temperature of each record, with the decoding verdict."""
     length = F.octet_length("value")
     return records.select(
         "partition", "offset", "timestamp",
@@ -65,7 +66,7 @@ def drop_null_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_sensor_records(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded readings encoded back into wire bytes, plus the value as decimal text (F6)."""
+    """Decoded readings encoded back into wire bytes, plus the value as decimal text."""
     recs = read_records(spark, base, "readings", columns=["key", "value"])
     ok = recs.where(F.col("key").isNotNull() & is_utf8("key") & (F.octet_length("value") == 8))
     dec = ok.select("partition", "offset", utf8_text("key").alias("device"), be_long("value").alias("t"))
@@ -146,7 +147,7 @@ def device_sequence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def device_ordered_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Each device's readings numbered in log order and delivered to one worker, sorted (O1).
+    """Each device's readings numbered in log order and delivered to one worker, sorted.
 
     The numbering is a split scan; only the final placement puts a device in one partition,
     which is what a per-device sequential consumer asks for.
@@ -169,7 +170,7 @@ def device_partition_map(spark: SparkSession, base: str) -> DataFrame:
 
 
 def format_records(records: DataFrame) -> DataFrame:
-    """Console lines ``topic:partition:offset: key=K value=V`` for long-valued records (S8)."""
+    """Console lines ``topic:partition:offset: key=K value=V`` for long-valued records."""
     key = F.coalesce(utf8_text("key"), F.lit("null"))
     value = F.coalesce(be_long("value").cast("string"), F.lit("null"))
     line = F.format_string("%s:%d:%d: key=%s value=%s", "topic", "partition", "offset", key, value)
@@ -184,7 +185,7 @@ def record_console_format(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_records_from_position(spark: SparkSession, base: str, positions: dict[int, int] | None = None) -> DataFrame:
-    """Temperature records from a saved start offset per partition (S1)."""
+    """Temperature records from a saved start offset per partition."""
     df = from_positions(read_table(spark, base, "readings"), positions or {})
     return distinct_records(df).select("key", "value", "topic", "partition", "offset", "timestamp")
 
@@ -204,7 +205,7 @@ def next_offsets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_size_check(spark: SparkSession, base: str, limit: int = TOPIC_BYTE_LIMIT) -> DataFrame:
-    """Byte size of every record of the four topics and whether the topic limit accepts it (P5)."""
+    """Byte size of every record of the four topics and whether the topic limit accepts it."""
     recs = [
         read_table(spark, base, t).select(
             "topic", "partition", "offset", (byte_length("key") + byte_length("value")).alias("size")
@@ -219,9 +220,105 @@ def record_size_check(spark: SparkSession, base: str, limit: int = TOPIC_BYTE_LI
     )
 
 
-__all__ = [
-    "decode_sensor_records", "drop_null_records", "encode_sensor_records", "sensor_running_sum",
-    "sensor_sum_changelog", "sensor_windowed_sum", "sensor_late_readings", "sensor_window_changelog",
-    "device_ordered_readings", "device_partition_map", "record_console_format",
-    "read_records_from_position", "next_offsets", "record_size_check", "record_sizes",
-]
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+_READ = "(SELECT DISTINCT * FROM readings)"
+_DEVICE = sqlf.utf8_text("key")
+_TEMP = sqlf.be_long("value")
+_COUNTED = f"""(SELECT topic, partition, "offset", timestamp, {_DEVICE} AS device, {_TEMP} AS value
+               FROM {_READ} WHERE key IS NOT NULL AND octet_length(value) = 8)"""
+_BUCKET = "time_bucket(INTERVAL 20 SECOND, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
+_WINDOWED = f"""(SELECT *, window_start <= stream_time - INTERVAL 20 SECOND AS late FROM (
+    SELECT *, {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 20 SECOND AS window_end,
+           max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
+    FROM {_COUNTED}))"""
+
+DECODE_SENSOR_RECORDS_SQL = f"""
+SELECT partition, "offset", timestamp, {_DEVICE} AS device, {_TEMP} AS temperature,
+       CASE WHEN value IS NULL THEN NULL ELSE octet_length(value) = 8 END AS valid
+FROM {_READ}
+"""
+
+DROP_NULL_RECORDS_SQL = f"""
+SELECT partition, "offset", key, value FROM {_READ} WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
+ENCODE_SENSOR_RECORDS_SQL = f"""
+SELECT partition, "offset", key, value, CAST({_TEMP} AS VARCHAR) AS text_value
+FROM {_READ}
+WHERE key IS NOT NULL AND try(decode(key)) IS NOT NULL AND octet_length(value) = 8
+"""
+
+SENSOR_RUNNING_SUM_SQL = f"""
+SELECT device, CAST(sum(value) AS BIGINT) AS total FROM {_COUNTED} GROUP BY device
+"""
+
+SENSOR_SUM_CHANGELOG_SQL = f"""
+SELECT partition, "offset", device, value,
+       CAST(sum(value) OVER (PARTITION BY device ORDER BY partition, "offset"
+                             ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM {_COUNTED}
+"""
+
+SENSOR_WINDOWED_SUM_SQL = f"""
+SELECT device, window_start, window_end, CAST(sum(value) AS BIGINT) AS total, count(*) AS n
+FROM {_WINDOWED} WHERE NOT coalesce(late, false) GROUP BY ALL
+"""
+
+SENSOR_LATE_READINGS_SQL = f"""
+SELECT partition, "offset", device, timestamp, window_start, window_end, stream_time
+FROM {_WINDOWED} WHERE late
+"""
+
+SENSOR_WINDOW_CHANGELOG_SQL = f"""
+SELECT partition, "offset", device, window_start, window_end,
+       CAST(sum(value) OVER (PARTITION BY device, window_start ORDER BY partition, "offset"
+                             ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM {_WINDOWED} WHERE NOT coalesce(late, false)
+"""
+
+DEVICE_ORDERED_READINGS_SQL = f"""
+SELECT device, row_number() OVER (PARTITION BY device ORDER BY partition, "offset") AS seq,
+       partition, "offset", temperature
+FROM (SELECT partition, "offset", {_DEVICE} AS device, {_TEMP} AS temperature
+      FROM {_READ} WHERE key IS NOT NULL)
+"""
+
+DEVICE_PARTITION_MAP_SQL = f"""
+SELECT device, list_sort(list(DISTINCT partition)) AS partitions, count(*) AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM (SELECT partition, "offset", {_DEVICE} AS device FROM {_READ} WHERE key IS NOT NULL)
+GROUP BY device
+"""
+
+RECORD_CONSOLE_FORMAT_SQL = f"""
+SELECT partition, "offset",
+       topic || ':' || partition || ':' || "offset" || ': key=' || coalesce({_DEVICE}, 'null')
+       || ' value=' || coalesce(CAST({_TEMP} AS VARCHAR), 'null') AS line
+FROM {_READ} WHERE value IS NULL OR octet_length(value) = 8
+"""
+
+READ_RECORDS_FROM_POSITION_SQL = f"""
+SELECT key, value, topic, partition, "offset", timestamp FROM {_READ}
+"""
+
+_ALL_IDS = " UNION ALL ".join(
+    f'(SELECT DISTINCT topic, partition, "offset" FROM {t})' for t in TOPIC_TABLES
+)
+
+NEXT_OFFSETS_SQL = f"""
+SELECT topic, partition, max("offset") + 1 AS next_offset, count(*) AS records
+FROM ({_ALL_IDS}) GROUP BY topic, partition
+"""
+
+_SIZES = " UNION ALL ".join(
+    f"""(SELECT DISTINCT topic, partition, "offset",
+                CAST(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0) AS BIGINT) AS size
+         FROM {t})"""
+    for t in TOPIC_TABLES
+)
+
+RECORD_SIZE_CHECK_SQL = f"""
+SELECT topic, partition, "offset", size, size <= {TOPIC_BYTE_LIMIT} AS accepted FROM ({_SIZES})
+"""

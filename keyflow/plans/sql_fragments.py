@@ -55,3 +55,60 @@ def distinct_records(table: str, topic: str | None = None) -> str:
     """SQL for the distinct records of a topic export."""
     where = f" WHERE topic = '{topic}'" if topic else ""
     return f"(SELECT DISTINCT * FROM {table}{where})"
+
+
+_JSON_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+_INT_TEXT = "'^[ \\t\\r\\n]*[+-]?[0-9]+[ \\t\\r\\n]*$'"
+
+
+def json_text(j: str, path: str) -> str:
+    """SQL for a text field: strings as decoded, numbers as their text, else null."""
+    t = f"json_type({j}, '{path}')"
+    return f"CASE WHEN {t} = 'VARCHAR' OR {t} IN {_JSON_NUMBER} THEN json_extract_string({j}, '{path}') END"
+
+
+def json_int(j: str, path: str) -> str:
+    """SQL for an integer field that may arrive as integer text."""
+    t = f"json_type({j}, '{path}')"
+    s = f"json_extract_string({j}, '{path}')"
+    return (
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS BIGINT) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_matches({s}, {_INT_TEXT}) "
+        f"THEN TRY_CAST(regexp_replace({s}, '[ \\t\\r\\n]', '', 'g') AS BIGINT) END"
+    )
+
+
+def json_field_ok(j: str, path: str, how: str) -> str:
+    t = f"coalesce(json_type({j}, '{path}'), 'NULL')"
+    if how == "text":
+        return f"({t} IN ('VARCHAR', 'NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))"
+    return f"({t} = 'NULL' OR {json_int(j, path)} IS NOT NULL)"
+
+
+def json_object_ok(j: str, fields: dict[str, str], strict: bool = True) -> str:
+    """SQL that is true when text ``j`` is a JSON object meeting the field rules."""
+    names = ", ".join(f"'{n}'" for n in fields)
+    conds = [f"json_valid({j})", f"json_type({j}) = 'OBJECT'"]
+    if strict:
+        conds.append(f"len(list_filter(json_keys({j}), lambda k: k NOT IN ({names}))) = 0")
+    conds += [json_field_ok(j, f"$.{n}", how) for n, how in fields.items()]
+    return _nest(conds)
+
+
+def _nest(conds: list[str]) -> str:
+    expr = "true"
+    for c in reversed(conds):
+        expr = f"CASE WHEN {c} THEN {expr} ELSE false END"
+    return expr
+
+
+def decoded(table: str, fields: dict[str, str]) -> str:
+    """SQL for the distinct records of a payload topic with decoded fields and ``valid``."""
+    cols = []
+    for n, how in fields.items():
+        val = json_text("j", f"$.{n}") if how == "text" else json_int("j", f"$.{n}")
+        cols.append(f"CASE WHEN ok THEN {val} END AS \"{n}\"")
+    return f"""(SELECT *, {', '.join(cols)}, CASE WHEN value IS NULL THEN NULL ELSE ok END AS valid
+  FROM (SELECT *, CASE WHEN j IS NULL THEN false ELSE {json_object_ok('j', fields)} END AS ok
+        FROM (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS j
+              FROM (SELECT DISTINCT * FROM {table}))))"""

@@ -42,7 +42,7 @@ def word_occurrences(records: DataFrame) -> DataFrame:
 
 
 def word_count(records: DataFrame) -> DataFrame:
-    """Occurrences per lower-cased word over all records (A1).
+    """Occurrences per lower-cased word over all records.
 
     ``explode`` feeds a hash aggregate whose partial step counts per task before the shuffle, so
     the shuffle carries one row per distinct word per task however frequent a word is.
@@ -133,7 +133,7 @@ def replay_batches(records: DataFrame, batch_offsets: int = TX_BATCH_OFFSETS) ->
 
 
 def batch_word_count(batched: DataFrame) -> DataFrame:
-    """Counts of space-separated tokens within each batch; nothing carries over (A4)."""
+    """Counts of space-separated tokens within each batch; nothing carries over."""
     return (
         batched.where(F.col("value").isNotNull())
         .select("batch_id", F.explode(tokenize_spaces(utf8_text("value"))).alias("word"))

@@ -77,7 +77,7 @@ def read_records(
     columns: list[str] | None = None,
     positions: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Distinct records of a topic export (S1).
+    """Distinct records of a topic export.
 
     ``topic`` and ``positions`` become scan predicates; ``columns`` prunes the scan before the
     de-duplication, so large unused payloads are never shuffled.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import math
 import os
 import tempfile
@@ -10,6 +11,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = (
     "readings", "line_log", "movie_log", "rating_log", "change_events", "meter_lines",
     "array_files", "text_files",
