@@ -85,6 +85,23 @@ def string_at(v: Column, path: str) -> Column:
 _READERS = {"text": text_at, "int": int_at}
 
 
+def object_ok(v: Column, fields: Mapping[str, str], strict: bool = True) -> Column:
+    """True when variant ``v`` is an object meeting the field rules of :func:`decode_object`."""
+    keys = object_keys(v)
+    ok = v.isNotNull() & keys.isNotNull()
+    if strict:
+        allowed = F.array(*[F.lit(n) for n in fields])
+        ok = ok & (F.size(F.array_except(keys, allowed)) == 0)
+    for name, how in fields.items():
+        ok = ok & _READERS[how](v, f"$.{name}")[1]
+    return F.coalesce(ok, F.lit(False))
+
+
+def object_fields(v: Column, fields: Mapping[str, str]) -> list[Column]:
+    """The decoded ``fields`` of variant ``v``, named as the fields."""
+    return [_READERS[how](v, f"$.{name}")[0].alias(name) for name, how in fields.items()]
+
+
 def decode_object(text: Column | str, fields: Mapping[str, str], strict: bool = True) -> Column:
     """Decode a JSON object into a struct of ``fields`` plus a ``valid`` flag.
 
