@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names of JSON integers and of other JSON numbers.
@@ -163,3 +163,53 @@ def unwrap_envelope(text: Column | str) -> Column:
     ok = F.coalesce(ok, F.lit(False))
     line = F.when(ok & (k == "STRING"), F.try_variant_get(v, "$.payload", "string"))
     return F.struct(line.alias("line"), F.when(t.isNotNull(), ok).alias("valid"))
+
+
+def decode_columns(
+    df: DataFrame,
+    text: Column,
+    fields: Mapping[str, str],
+    strict: bool = True,
+    valid: str = "valid",
+) -> DataFrame:
+    """Add the decoded ``fields`` and a ``valid`` flag to ``df``, parsing ``text`` once.
+
+    Same rules as :func:`decode_object`. The work is staged: the text is parsed into one variant
+    column, field types are read from it into columns, and only then are values and the verdict
+    built, so no parse or type lookup is repeated inside one expression. The optimizer keeps the
+    stages apart because the parse is not cheap to duplicate.
+    """
+    base = list(df.columns)
+    v = F.col("_jv")
+    staged = df.select("*", text.isNotNull().alias("_jpresent"), parse(text).alias("_jv"))
+    kinds = [kind(v, f"$.{n}").alias(f"_jk_{n}") for n in fields]
+    raw = [F.try_variant_get(v, f"$.{n}", "string").alias(f"_js_{n}") for n in fields]
+    staged = staged.select("*", object_keys(v).alias("_jkeys"), *kinds, *raw)
+    ok = v.isNotNull() & F.col("_jkeys").isNotNull()
+    if strict:
+        allowed = F.array(*[F.lit(n) for n in fields])
+        ok = ok & (F.size(F.array_except(F.col("_jkeys"), allowed)) == 0)
+    values = []
+    for n, how in fields.items():
+        k, s_ = F.col(f"_jk_{n}"), F.col(f"_js_{n}")
+        if how == "text":
+            scalar = (k == "STRING") | is_number_kind(k)
+            ok = ok & (k.isNull() | (k == "VOID") | scalar)
+            values.append((n, F.when(scalar, s_)))
+        else:
+            text_ok = (k == "STRING") & s_.rlike(INTEGER_TEXT)
+            value = (
+                F.when(is_integer_kind(k), F.try_variant_get(v, f"$.{n}", "bigint"))
+                .when(text_ok, F.regexp_replace(s_, r"[ \t\r\n]", "").try_cast("bigint"))
+            )
+            values.append((n, value))
+            ok = ok & (k.isNull() | (k == "VOID") | (value.isNotNull() & (is_integer_kind(k) | text_ok)))
+    staged = staged.select(
+        "*", *[val.alias(f"_jval_{n}") for n, val in values], F.coalesce(ok, F.lit(False)).alias("_jok")
+    )
+    ok_c = F.col("_jok")
+    return staged.select(
+        *base,
+        *[F.when(ok_c, F.col(f"_jval_{n}")).alias(n) for n in fields],
+        F.when(F.col("_jpresent"), ok_c).alias(valid),
+    )

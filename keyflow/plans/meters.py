@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import decode_object
+from keyflow.functions.json import decode_columns
 from keyflow.operators.aggregates import latest_by_key
 from keyflow.plans import sql_fragments as sqlf
 from keyflow.sources.tables import read_table
@@ -39,11 +39,9 @@ def meter_line_ingest(spark: SparkSession, base: str) -> DataFrame:
 def decode_meter_events(spark: SparkSession, base: str) -> DataFrame:
     """Meter id and temperature decoded from each keyed line's JSON value."""
     keyed = split_keyed_lines(read_table(spark, base, "meter_lines")).where("valid")
-    d = decode_object(F.col("value"), METER_FIELDS)
-    return keyed.select("file", "line_no", "key", d.alias("d")).select(
-        "file", "line_no", "key", F.col("d.meterId").alias("meterId"),
-        F.col("d.temperature").alias("temperature"), F.col("d.valid").alias("valid"),
-    )
+    keyed = keyed.select("file", "line_no", "key", "value")
+    decoded = decode_columns(keyed, F.col("value"), METER_FIELDS)
+    return decoded.select("file", "line_no", "key", "meterId", "temperature", "valid")
 
 
 def meter_latest_temperature(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import is_utf8, utf8_bytes, utf8_text
-from keyflow.functions.json import decode_object, encode_object, parse
+from keyflow.functions.json import decode_columns, encode_object, parse
 from keyflow.operators.aggregates import latest_by_key
 from keyflow.operators.joins import lookup_join, versioned_join
 from keyflow.operators.validation import NOT_JSON, document_errors
@@ -28,10 +28,7 @@ def decode_payloads(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     A value that is not well-formed UTF-8 is not a JSON document and so is invalid.
     """
     text = F.when(is_utf8("value"), utf8_text("value")).otherwise(F.lit("\u0000"))
-    dec = F.when(F.col("value").isNotNull(), decode_object(text, fields))
-    return records.select("*", dec.alias("_d")).select(
-        *records.columns, *[F.col(f"_d.{n}").alias(n) for n in fields], F.col("_d.valid").alias("valid")
-    )
+    return decode_columns(records, F.when(F.col("value").isNotNull(), text), fields)
 
 
 def movie_records(spark: SparkSession, base: str) -> DataFrame:

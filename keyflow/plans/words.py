@@ -250,3 +250,16 @@ SELECT CAST(floor("offset" / {TX_BATCH_OFFSETS}) AS BIGINT) AS batch_id, topic,
 FROM (SELECT DISTINCT topic, partition, "offset" FROM line_log WHERE topic = '{TX_TOPIC}')
 GROUP BY ALL
 """
+
+
+def publish_word_count_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish the running word count as one committed snapshot and return what readers see.
+
+    The snapshot goes to a new folder and is committed only after it is written whole, so a
+    reader sees this run's totals or, if the run failed, the previous snapshot.
+    """
+    from keyflow.streaming import delivery
+
+    target = root or delivery.run_folder(spark, "publish_word_count_snapshot")
+    delivery.publish_snapshot(running_word_count(spark, base), target)
+    return delivery.read_snapshot(spark, target)
