@@ -134,14 +134,14 @@ def movie_versions(ev: DataFrame) -> DataFrame:
     has_doc = F.col("op").isin("insert", "replace", "update") & ~F.col("full_doc_null")
     removes = (F.col("op") == "delete") | ((F.col("op") == "update") & F.col("full_doc_null"))
     marked = ev.where(F.col("doc_key").isNotNull() & (has_doc | removes)).select(
-        "doc_key", "t", "i", "title", "releaseYear",
+        "doc_key", "t", "i", "token", "title", "releaseYear",
         has_doc.alias("sets_doc"),
         F.when(has_doc, F.struct(F.col("id").alias("id"), F.col("id_is_text").alias("text"))).alias("doc_id"),
     )
     scanned = running(
         marked,
         keys=["doc_key"],
-        order=[F.col("t"), F.col("i")],
+        order=[F.col("t"), F.col("i"), F.col("token")],
         blocks=[F.floor(F.col("t") / F.lit(DOC_BLOCK_SECONDS)).cast("long")],
         specs=[Running("last_id", "last", F.col("doc_id"), inclusive=False)],
     )
@@ -169,3 +169,109 @@ def cdc_rated_movies(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", F.col("movie_id").alias("id"), F.col("version.title").alias("title"),
         F.col("version.releaseYear").alias("releaseYear"), F.col("rating").alias("ratedMovie"),
     )
+
+
+# Reference SQL (DuckDB) restating what the jobs above return.
+def _str(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
+
+
+_FD = "$.fullDocument"
+_EVENTS = f"""(
+  SELECT token, event, copies, j,
+    {_str('$.operationType')} AS op,
+    TRY_CAST(json_extract(j, '$.clusterTime."$timestamp".t') AS BIGINT) AS t,
+    TRY_CAST(json_extract(j, '$.clusterTime."$timestamp".i') AS BIGINT) AS i,
+    {_str('$.ns.db')} AS db, {_str('$.ns.coll')} AS coll,
+    {_str('$.documentKey._id."$oid"')} AS doc_key,
+    {sqlf.json_text('j', _FD + '.id')} AS id,
+    json_type(j, '{_FD}.id') = 'VARCHAR' AS id_is_text,
+    {sqlf.json_text('j', _FD + '.title')} AS title,
+    {sqlf.json_text('j', _FD + '.releaseYear')} AS releaseYear,
+    CASE WHEN json_type(j, '{_FD}.rating') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(j, '{_FD}.rating') AS BIGINT) END AS rating,
+    coalesce(json_type(j, '{_FD}'), 'NULL') = 'NULL' AS full_doc_null,
+    CASE WHEN json_type(j, '$.updateDescription.updatedFields') = 'OBJECT'
+         THEN list_sort(json_keys(j, '$.updateDescription.updatedFields')) END AS updated_fields,
+    CASE WHEN json_type(j, '$.updateDescription.removedFields') = 'ARRAY'
+         THEN list_sort(json_extract_string(j, '$.updateDescription.removedFields[*]')) END AS removed_fields
+  FROM (SELECT token, min(event) AS event, count(*) AS copies, min(event) AS j
+        FROM (SELECT event, CASE WHEN json_type(j0, '$._id._data') = 'VARCHAR'
+                                 THEN json_extract_string(j0, '$._id._data') END AS token
+              FROM (SELECT event, CASE WHEN json_valid(event) THEN event END AS j0 FROM change_events))
+        WHERE token IS NOT NULL GROUP BY token))"""
+
+_MOVIE_EVENTS = f"(SELECT * FROM {_EVENTS} WHERE db = '{DB}' AND coll = '{COLL}')"
+
+FLATTEN_CHANGE_EVENTS_SQL = f"""
+SELECT token, op, t, i, to_timestamp(t) AS cluster_time, db, coll, doc_key, id, title, releaseYear,
+       rating, full_doc_null, updated_fields, removed_fields
+FROM {_EVENTS}
+"""
+
+DEDUPE_CHANGE_REDELIVERIES_SQL = f"SELECT token, op, doc_key, copies FROM {_EVENTS}"
+
+_CURRENT = f"""(
+  SELECT doc_key, id, title, releaseYear, t, i FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_key ORDER BY t DESC, i DESC, token DESC) AS rn
+    FROM {_MOVIE_EVENTS} WHERE doc_key IS NOT NULL)
+  WHERE rn = 1 AND coalesce(op, '') <> 'delete' AND NOT full_doc_null)"""
+
+CHANGE_FEED_CURRENT_MOVIES_SQL = f"SELECT * FROM {_CURRENT}"
+
+CHANGE_FEED_INGEST_SQL = f"""
+SELECT db || '.' || coll AS topic, token, t, i, event FROM {_MOVIE_EVENTS}
+"""
+
+CHANGE_DESTINATIONS_SQL = f"""
+SELECT token, db, coll, db || '.' || coll AS topic FROM {_EVENTS}
+WHERE db IS NOT NULL AND coll IS NOT NULL
+"""
+
+CHANGE_UPDATE_LOOKUP_SQL = f"""
+SELECT u.token, u.doc_key, u.t, u.i, c.id, c.title, c.releaseYear, c.doc_key IS NOT NULL AS current_exists
+FROM {_MOVIE_EVENTS} u LEFT JOIN {_CURRENT} c ON u.doc_key = c.doc_key
+WHERE u.op = 'update'
+"""
+
+CHANGE_DOCUMENT_VALIDATION_SQL = f"""
+SELECT token, doc_key, len(errors) = 0 AS valid, errors FROM (
+  SELECT token, doc_key, list_sort(list_filter([
+      CASE WHEN json_type(j, '{_FD}.id') IS NULL THEN 'missing_id' END,
+      CASE WHEN json_type(j, '{_FD}.id') <> 'VARCHAR' THEN 'id_type' END,
+      CASE WHEN json_type(j, '{_FD}.title') <> 'VARCHAR' THEN 'title_type' END,
+      CASE WHEN json_type(j, '{_FD}.releaseYear') <> 'VARCHAR' THEN 'releaseYear_type' END
+    ], lambda x: x IS NOT NULL)) AS errors
+  FROM {_MOVIE_EVENTS} WHERE op IN ('insert', 'replace') AND NOT full_doc_null)
+"""
+
+_VERSIONS = f"""(
+  SELECT CASE WHEN sets_doc THEN id ELSE prev.id END AS movie_id, NOT sets_doc AS deleted,
+         CASE WHEN sets_doc THEN title END AS title, CASE WHEN sets_doc THEN releaseYear END AS releaseYear,
+         to_timestamp(t) AS time, t, i
+  FROM (
+    SELECT *, last_value(CASE WHEN sets_doc THEN {{'id': id, 'text': id_is_text}} END IGNORE NULLS) OVER (
+             PARTITION BY doc_key ORDER BY t, i, token ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM (SELECT *, op IN ('insert', 'replace', 'update') AND NOT full_doc_null AS sets_doc,
+                 op = 'delete' OR (op = 'update' AND full_doc_null) AS removes
+          FROM {_MOVIE_EVENTS} WHERE doc_key IS NOT NULL)
+    WHERE sets_doc OR removes)
+  WHERE (sets_doc AND id_is_text) OR (NOT sets_doc AND prev.text))"""
+
+_RATINGS = sqlf.decoded("rating_log", {"id": "text", "rating": "int"})
+
+CDC_RATED_MOVIES_SQL = f"""
+SELECT partition, "offset", movie_id AS id, cur.title AS title, cur.releaseYear AS releaseYear,
+       rating AS ratedMovie
+FROM (
+  SELECT *, last_value(CASE WHEN side = 0 THEN {{'deleted': deleted, 'title': title, 'releaseYear': releaseYear}} END
+                       IGNORE NULLS) OVER (PARTITION BY movie_id ORDER BY time, side, o1, o2
+                                           ROWS UNBOUNDED PRECEDING) AS cur
+  FROM (
+    SELECT movie_id, time, 0 AS side, t AS o1, i AS o2, deleted, title, releaseYear,
+           NULL::INTEGER AS partition, NULL::BIGINT AS "offset", NULL::BIGINT AS rating FROM {_VERSIONS}
+    UNION ALL
+    SELECT {sqlf.utf8_text('key')}, timestamp, 1, partition, "offset", NULL, NULL, NULL, partition, "offset", rating
+    FROM {_RATINGS} WHERE key IS NOT NULL AND valid))
+WHERE side = 1 AND cur IS NOT NULL AND NOT cur.deleted
+"""

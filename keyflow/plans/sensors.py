@@ -322,3 +322,14 @@ _SIZES = " UNION ALL ".join(
 RECORD_SIZE_CHECK_SQL = f"""
 SELECT topic, partition, "offset", size, size <= {TOPIC_BYTE_LIMIT} AS accepted FROM ({_SIZES})
 """
+
+SENSOR_ARCHIVE_SQL = f"""
+SELECT partition, "offset", timestamp, {_DEVICE} AS device, {_TEMP} AS temperature FROM {_READ}
+"""
+
+# Every distinct record once for each of the two named readers.
+READERS_SQL = """
+SELECT reader, partition, "offset"
+FROM (SELECT DISTINCT topic, partition, "offset" FROM readings)
+CROSS JOIN (VALUES ('alerts'), ('archive')) AS names(reader)
+"""
