@@ -208,8 +208,20 @@ def decode_columns(
         "*", *[val.alias(f"_jval_{n}") for n, val in values], F.coalesce(ok, F.lit(False)).alias("_jok")
     )
     ok_c = F.col("_jok")
-    return staged.select(
+    out = staged.select(
         *base,
         *[F.when(ok_c, F.col(f"_jval_{n}")).alias(n) for n in fields],
         F.when(F.col("_jpresent"), ok_c).alias(valid),
     )
+    return settled(out)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, re-emitted by a generator so later filters stay above this point.
+
+    Catalyst pushes a filter on a derived column down through projections by inlining the
+    column's expression. For a decoded payload that inlines the whole decode, with one JSON parse
+    per field it reads, below the de-duplication. A filter cannot move below a generator, so
+    emitting each row once through ``inline`` keeps every later filter on finished columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import is_integer_kind, kind, parse, string_at, text_at
+from keyflow.functions.json import is_integer_kind, kind, parse, settled, string_at, text_at
 
 TOKEN = "$._id._data"
 DOC_KEY = "$.documentKey._id['$oid']"
@@ -26,7 +26,7 @@ def with_token(events: DataFrame, text: str = "event") -> DataFrame:
 
 def split_valid(events: DataFrame, text: str = "event") -> tuple[DataFrame, DataFrame]:
     """(valid rows with ``token``, rows to quarantine) of a change-event table."""
-    parsed = with_token(events, text)
+    parsed = settled(with_token(events, text))
     good = parsed.where(F.col("token").isNotNull())
     bad = parsed.where(F.col("token").isNull()).select(*events.columns)
     return good, bad
@@ -68,9 +68,10 @@ def flatten_changes(events: DataFrame, text: str = "event") -> DataFrame:
     once = one_per_token(good, text)
     doc = parse(F.col(text))
     cols = event_columns(doc)
-    return once.select("token", text, "copies", *[c.alias(n) for n, c in cols.items()]).withColumn(
+    flat = once.select("token", text, "copies", *[c.alias(n) for n, c in cols.items()]).withColumn(
         "cluster_time", F.timestamp_seconds("t")
     )
+    return settled(flat)
 
 
 def in_namespace(changes: DataFrame, db: str, coll: str) -> DataFrame:

@@ -61,6 +61,7 @@ def versioned_join(
         order=[F.col("_t"), F.col("_side"), *[F.col(n) for n in ties]],
         blocks=time_blocks("_t", block_seconds),
         specs=[Running("_cur", "last", F.col("_ver")), Running("_sets", "sum", F.col("_set"))],
+        totals_from=t,
     )
     out = scanned.where(F.col("_side") == 1)
     current = F.when(~F.col("_cur.deleted"), F.col("_cur"))

@@ -53,27 +53,45 @@ def running(
     order: Sequence[Column],
     blocks: Sequence[Column],
     specs: Sequence[Running],
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the running aggregates ``specs`` to ``df``.
 
     ``order`` must be a total order of the rows of a key, and ``blocks`` columns whose tuple never
     decreases along it; rows with equal blocks form one task-sized piece.
+
+    ``totals_from`` may name the subset of ``df`` whose values are not neutral (not null for
+    ``last`` and ``max``, not zero for ``sum``); block totals are then computed from it alone.
+    An as-of join passes its table side here, so the large stream side is read only once.
     """
     keys = list(keys)
     block_names = [f"_blk{i}" for i in range(len(blocks))]
     ord_name = "_ord"
-    base = df.select(
+
+    def prepare(frame: DataFrame) -> DataFrame:
+        return frame.select(
+            "*",
+            *[b.alias(n) for b, n in zip(blocks, block_names)],
+            F.struct(*order).alias(ord_name),
+            *[
+                (s.value if s.value is not None else F.lit(1)).alias(f"_val{i}")
+                for i, s in enumerate(specs)
+            ],
+        )
+
+    piece = keys + block_names
+    base = prepare(df).repartition(*[F.col(c) for c in piece])
+    contributing = base if totals_from is None else prepare(totals_from)
+
+    within = Window.partitionBy(*piece).orderBy(ord_name)
+    local = base.select(
         "*",
-        *[b.alias(n) for b, n in zip(blocks, block_names)],
-        F.struct(*order).alias(ord_name),
         *[
-            (s.value if s.value is not None else F.lit(1)).alias(f"_val{i}")
+            _local(s, F.col(f"_val{i}"), within.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)).alias(f"_loc{i}")
             for i, s in enumerate(specs)
         ],
     )
-    piece = keys + block_names
-
-    totals = base.groupBy(*piece).agg(
+    totals = contributing.groupBy(*piece).agg(
         *[_block_total(s, f"_val{i}", ord_name).alias(f"_tot{i}") for i, s in enumerate(specs)]
     )
     earlier = Window.partitionBy(*keys).orderBy(*block_names).rowsBetween(
@@ -83,16 +101,12 @@ def running(
         *piece,
         *[_carry(s, F.col(f"_tot{i}"), earlier).alias(f"_car{i}") for i, s in enumerate(specs)],
     )
-
-    local_end = Window.currentRow
-    within = Window.partitionBy(*piece).orderBy(ord_name)
-    joined = base.join(carries, piece, "left")
-    outs = []
-    for i, s in enumerate(specs):
-        frame = within.rowsBetween(Window.unboundedPreceding, local_end if s.inclusive else -1)
-        outs.append(_combine(s, _local(s, F.col(f"_val{i}"), frame), F.col(f"_car{i}")).alias(s.out))
-    helper = block_names + [ord_name] + [f"_val{i}" for i in range(len(specs))]
-    helper += [f"_car{i}" for i in range(len(specs))]
+    joined = local.join(carries, piece, "left")
+    outs = [
+        _combine(s, F.col(f"_loc{i}"), F.col(f"_car{i}")).alias(s.out) for i, s in enumerate(specs)
+    ]
+    helper = block_names + [ord_name]
+    helper += [f"_{p}{i}" for p in ("val", "loc", "car") for i in range(len(specs))]
     return joined.select("*", *outs).drop(*helper)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import object_fields, object_ok, parse, wrap_envelope
+from keyflow.functions.json import object_fields, object_ok, parse, settled, wrap_envelope
 from keyflow.plans.movies import MOVIE_FIELDS, RATING_FIELDS
 from keyflow.sources.tables import read_table
 
@@ -26,14 +26,19 @@ def _elements(body: Column) -> Column:
     return F.try_variant_get(parse(text), "$", "array<variant>")
 
 
+def ok_of(arr: str, fields: dict[str, str]):
+    """True when the parsed array holds only elements meeting the field rules."""
+    a = F.col(arr)
+    return (a.isNotNull() & F.forall(a, lambda e: object_ok(e, fields))).alias("_ok")
+
+
 def load_array_files(files: DataFrame, fields: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """(one row per element of each valid file, the rejected files).
 
     Elements carry ``path``, ``pos`` and the decoded ``fields``.
     """
     arr = _elements(F.col("body"))
-    ok = arr.isNotNull() & F.forall(arr, lambda e: object_ok(e, fields))
-    checked = files.select("path", arr.alias("_arr"), ok.alias("_ok"))
+    checked = settled(files.select("path", arr.alias("_arr")).select("path", "_arr", ok_of("_arr", fields)))
     rejected = checked.where(~F.col("_ok")).select("path")
     rows = checked.where("_ok").select("path", F.posexplode("_arr").alias("pos", "_e"))
     e = F.col("_e")

@@ -75,18 +75,17 @@ def validate_movie_documents(spark: SparkSession, base: str) -> DataFrame:
 def movie_changes(movies: DataFrame) -> DataFrame:
     """Catalogue changes: a valid payload with an id sets that id; a null value deletes its key.
 
-    Returns ``movie_id, deleted, title, releaseYear, timestamp, partition, offset``.
+    Returns ``movie_id, deleted, title, releaseYear, timestamp, partition, offset``, from one pass
+    over the records.
     """
-    sets = movies.where(F.col("valid") & F.col("id").isNotNull()).select(
-        F.col("id").alias("movie_id"), F.lit(False).alias("deleted"), "title", "releaseYear",
-        "timestamp", "partition", "offset",
+    is_delete = F.col("value").isNull()
+    changes = movies.where(
+        (F.col("valid") & F.col("id").isNotNull()) | (is_delete & F.col("key").isNotNull())
     )
-    deletes = movies.where(F.col("value").isNull() & F.col("key").isNotNull()).select(
-        utf8_text("key").alias("movie_id"), F.lit(True).alias("deleted"),
-        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("releaseYear"),
-        "timestamp", "partition", "offset",
+    return changes.select(
+        F.when(is_delete, utf8_text("key")).otherwise(F.col("id")).alias("movie_id"),
+        is_delete.alias("deleted"), "title", "releaseYear", "timestamp", "partition", "offset",
     )
-    return sets.unionByName(deletes)
 
 
 def latest_movie_table(spark: SparkSession, base: str) -> DataFrame:
@@ -126,13 +125,10 @@ def latest_rating_table(spark: SparkSession, base: str) -> DataFrame:
 def rekey_movies_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Movie records re-keyed by the id in their payload; deletes keep their key."""
     movies = movie_records(spark, base)
-    sets = movies.where(F.col("valid") & F.col("id").isNotNull()).select(
-        utf8_bytes("id").alias("new_key"), "value", "timestamp", "partition", "offset"
-    )
-    deletes = movies.where(F.col("value").isNull() & F.col("key").isNotNull()).select(
-        F.col("key").alias("new_key"), "value", "timestamp", "partition", "offset"
-    )
-    return sets.unionByName(deletes)
+    is_delete = F.col("value").isNull()
+    kept = movies.where((F.col("valid") & F.col("id").isNotNull()) | (is_delete & F.col("key").isNotNull()))
+    new_key = F.when(is_delete, F.col("key")).otherwise(utf8_bytes("id"))
+    return kept.select(new_key.alias("new_key"), "value", "timestamp", "partition", "offset")
 
 
 def _versioned(spark: SparkSession, base: str) -> DataFrame:

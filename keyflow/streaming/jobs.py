@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from keyflow.functions.codecs import be_long, utf8_text
+from keyflow.functions.json import settled
 from keyflow.operators.changes import event_columns, in_namespace, with_token
 from keyflow.operators.records import RECORD_ID
 from keyflow.plans import files, movies, words
@@ -112,7 +113,7 @@ STATE_COLS = ["op", "full_doc_null", "t", "i", "token", "id", "title", "releaseY
 
 def typed_changes(events: DataFrame) -> DataFrame:
     """Valid change events of a stream as typed columns (redeliveries still present)."""
-    parsed = with_token(events).where(F.col("token").isNotNull())
+    parsed = settled(with_token(events)).where(F.col("token").isNotNull())
     cols = event_columns(F.col("doc"))
     return parsed.select("token", "event", *[c.alias(n) for n, c in cols.items()])
 
