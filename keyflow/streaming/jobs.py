@@ -218,18 +218,32 @@ JOINED = "partition int, offset long, id string, title string, releaseYear strin
 
 
 def _join_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a key's movie changes and ratings of one micro-batch in event order."""
+    """Apply a key's movie changes and ratings of one micro-batch in event order.
+
+    Vectorized: after sorting, the version in force at each row is the last movie change at or
+    before it, a forward fill seeded with the version kept in state.
+    """
     deleted, seen, title, year = state.get if state.exists else (True, False, None, None)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["timestamp", "side", "partition", "offset"])
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.side == 0:
-            deleted, title, year = bool(r.deleted), r.title, r.releaseYear
-            seen = seen or not deleted
-        elif not deleted:
-            out.append((r.partition, r.offset, key[0], title, year, r.rating))
-    state.update((deleted, seen, title, year))
-    yield pd.DataFrame(out, columns=["partition", "offset", "id", "title", "releaseYear", "ratedMovie"])
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(
+        ["timestamp", "side", "partition", "offset"], kind="stable"
+    )
+    is_movie = rows["side"] == 0
+    seed = pd.DataFrame({"deleted": [deleted], "title": [title], "releaseYear": [year]})
+    ver = pd.concat([seed, rows[["deleted", "title", "releaseYear"]].where(is_movie)], ignore_index=True)
+    marks = pd.concat([pd.Series([True]), is_movie.reset_index(drop=True)], ignore_index=True)
+    group = marks.cumsum()
+    filled = ver.groupby(group).transform("first").iloc[1:].reset_index(drop=True)
+    r = rows.reset_index(drop=True)
+    live = (~is_movie.reset_index(drop=True)) & (~filled["deleted"].astype(bool))
+    out = pd.DataFrame({
+        "partition": r.loc[live, "partition"], "offset": r.loc[live, "offset"],
+        "id": key[0], "title": filled.loc[live, "title"],
+        "releaseYear": filled.loc[live, "releaseYear"], "ratedMovie": r.loc[live, "rating"],
+    })
+    sets = is_movie & ~rows["deleted"].astype(bool)
+    last = filled.iloc[-1] if len(filled) else seed.iloc[0]
+    state.update((bool(last["deleted"]), bool(seen or sets.any()), last["title"], last["releaseYear"]))
+    yield out
 
 
 def start_versioned_join(
