@@ -275,3 +275,8 @@ FROM (
     FROM {_RATINGS} WHERE key IS NOT NULL AND valid))
 WHERE side = 1 AND cur IS NOT NULL AND NOT cur.deleted
 """
+
+CHANGE_QUARANTINE_SQL = """
+SELECT event FROM change_events
+WHERE NOT coalesce(json_valid(event) AND json_type(CASE WHEN json_valid(event) THEN event END, '$._id._data') = 'VARCHAR', false)
+"""
