@@ -171,7 +171,7 @@ def cdc_rated_movies(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) restating what the jobs above return.
+# Cross-check SQL (DuckDB) restating what the jobs above return.
 def _str(path: str) -> str:
     return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
 

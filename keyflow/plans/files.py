@@ -87,7 +87,7 @@ def text_file_ingest(spark: SparkSession, base: str) -> DataFrame:
     return lines.select("path", "line_no", "line", wrap_envelope(F.col("line")).alias("value"))
 
 
-# Reference SQL (DuckDB) restating what the text job returns.
+# Cross-check SQL (DuckDB) restating what the text job returns.
 TEXT_FILE_LINES_SQL = """
 SELECT path, CAST(line_no AS BIGINT) AS line_no, line FROM (
   SELECT path, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line, len(parts) AS n,

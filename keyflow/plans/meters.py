@@ -52,7 +52,7 @@ def meter_latest_temperature(spark: SparkSession, base: str) -> DataFrame:
     ).select("key", "temperature", "meterId", "file", "line_no")
 
 
-# Reference SQL (DuckDB) restating what the jobs above return.
+# Cross-check SQL (DuckDB) restating what the jobs above return.
 _SPLIT = """(SELECT file, line_no, line,
        CASE WHEN strpos(line, ',') > 0 THEN left(line, strpos(line, ',') - 1) END AS key,
        CASE WHEN strpos(line, ',') > 0 THEN substr(line, strpos(line, ',') + 1) END AS value,

@@ -179,7 +179,7 @@ def rated_movies_latest_join(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) restating what the jobs above return.
+# Cross-check SQL (DuckDB) restating what the jobs above return.
 _MOVIES = sqlf.decoded("movie_log", MOVIE_FIELDS)
 _RATINGS = sqlf.decoded("rating_log", RATING_FIELDS)
 _KEY = sqlf.utf8_text("key")

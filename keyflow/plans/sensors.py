@@ -221,7 +221,7 @@ def record_size_check(spark: SparkSession, base: str, limit: int = TOPIC_BYTE_LI
 
 
 
-# Reference SQL (DuckDB) restating what the jobs above return.
+# Cross-check SQL (DuckDB) restating what the jobs above return.
 _READ = "(SELECT DISTINCT * FROM readings)"
 _DEVICE = sqlf.utf8_text("key")
 _TEMP = sqlf.be_long("value")

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the cross-check SQL of the jobs.
 
-The reference SQL restates what a job returns in plain SQL over the same tables, so tests can
+The cross-check SQL restates what a job returns in plain SQL over the same tables, so tests can
 compare the Spark plan with an independent engine. DuckDB has no lenient UTF-8 decoder, so
 :func:`utf8_text` rebuilds one on the hex text of the bytes: well-formed sequences are kept, and
 each maximal ill-formed subpart becomes U+FFFD, as the Unicode standard recommends and Spark's

@@ -185,7 +185,7 @@ def unwrap_schema_envelope(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) restating what the jobs above return.
+# Cross-check SQL (DuckDB) restating what the jobs above return.
 _PLAIN = f"""(SELECT DISTINCT topic, partition, "offset", key, value, timestamp
               FROM line_log WHERE topic = '{PLAIN_TOPIC}')"""
 _TEXT = sqlf.utf8_text("value")

@@ -1,4 +1,4 @@
-"""Change-event jobs against their reference SQL, plus rules shown on events built here."""
+"""Change-event jobs against their cross-check SQL, plus rules shown on events built here."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 

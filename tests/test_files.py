@@ -1,4 +1,4 @@
-"""File jobs and meter lines against brute-force Python and reference SQL."""
+"""File jobs and meter lines against brute-force Python and cross-check SQL."""
 
 from __future__ import annotations
 
@@ -105,7 +105,7 @@ def test_text_lines_match_brute_force(spark, load_dir):
         assert env == {"schema": {"type": "string", "optional": False}, "payload": r.line}
 
 
-def test_text_lines_match_reference_sql(spark, data_dir):
+def test_text_lines_match_sql(spark, data_dir):
     df = files.text_file_ingest(spark, data_dir).select("path", "line_no", "line")
     assert_same(df, duck(data_dir), files.TEXT_FILE_LINES_SQL)
 
@@ -133,7 +133,7 @@ def test_line_split_edges(spark):
     ],
     ids=["meter_line_ingest", "decode_meter_events", "meter_latest_temperature"],
 )
-def test_meters_match_reference_sql(spark, data_dir, job, sql):
+def test_meters_match_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Temperature-topic jobs against their reference SQL, the late-data example and codec edges."""
+"""Temperature-topic jobs against their cross-check SQL, the late-data example and codec edges."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 

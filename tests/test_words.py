@@ -1,4 +1,4 @@
-"""Word jobs against their reference SQL and hand-checked rows."""
+"""Word jobs against their cross-check SQL and hand-checked rows."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from conftest import assert_same, duck
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
