@@ -16,7 +16,7 @@ from keyflow.operators.aggregates import latest_by_key
 from keyflow.operators.joins import lookup_join, versioned_join
 from keyflow.operators.validation import NOT_JSON, document_errors
 from keyflow.plans import sql_fragments as sqlf
-from keyflow.sources.tables import read_records
+from keyflow.sources.tables import read_records, read_table
 
 MOVIE_FIELDS = {"id": "text", "title": "text", "releaseYear": "text"}
 RATING_FIELDS = {"id": "text", "rating": "int"}
@@ -31,12 +31,20 @@ def decode_payloads(records: DataFrame, fields: dict[str, str]) -> DataFrame:
     return decode_columns(records, F.when(F.col("value").isNotNull(), text), fields)
 
 
-def movie_records(spark: SparkSession, base: str) -> DataFrame:
-    return decode_payloads(read_records(spark, base, "movie_log"), MOVIE_FIELDS)
+def _records(spark: SparkSession, base: str, name: str, distinct: bool) -> DataFrame:
+    if distinct:
+        return read_records(spark, base, name)
+    return read_table(spark, base, name)
 
 
-def rating_records(spark: SparkSession, base: str) -> DataFrame:
-    return decode_payloads(read_records(spark, base, "rating_log"), RATING_FIELDS)
+def movie_records(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
+    """Decoded movie records; ``distinct=False`` keeps exported copies, for idempotent folds."""
+    return decode_payloads(_records(spark, base, "movie_log", distinct), MOVIE_FIELDS)
+
+
+def rating_records(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
+    """Decoded rating records; ``distinct=False`` keeps exported copies, for idempotent folds."""
+    return decode_payloads(_records(spark, base, "rating_log", distinct), RATING_FIELDS)
 
 
 def decode_movie_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -89,8 +97,12 @@ def movie_changes(movies: DataFrame) -> DataFrame:
 
 
 def latest_movie_table(spark: SparkSession, base: str) -> DataFrame:
-    """The current catalogue: per movie id the last change wins, a delete removes it."""
-    changes = movie_changes(movie_records(spark, base))
+    """The current catalogue: per movie id the last change wins, a delete removes it.
+
+    Copies of a record carry the same order and payload, so the last-write fold gives the same
+    table with or without them; the topic is folded without a de-duplication shuffle.
+    """
+    changes = movie_changes(movie_records(spark, base, distinct=False))
     table = latest_by_key(
         changes, "movie_id", F.struct("timestamp", "partition", "offset"),
         ["title", "releaseYear", "partition", "offset"], F.col("deleted"),
@@ -108,8 +120,9 @@ def rating_changes(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Latest rating per exact record key; copies cannot change a last-write fold, so none are removed."""
     return latest_by_key(
-        rating_changes(rating_records(spark, base)), "rkey",
+        rating_changes(rating_records(spark, base, distinct=False)), "rkey",
         F.struct("timestamp", "partition", "offset"),
         ["id", "rating", "partition", "offset"], F.col("deleted"),
     )
