@@ -12,13 +12,9 @@ copy may arrive in any later batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from keyflow.functions.codecs import be_long, utf8_text
 from keyflow.functions.json import settled
@@ -27,6 +23,7 @@ from keyflow.operators.records import RECORD_ID
 from keyflow.plans import files, movies, words
 from keyflow.sources.tables import read_table_stream
 from keyflow.streaming import delivery
+from keyflow.streaming.state import JOINED, VERSION_STATE, join_versions
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -213,39 +210,6 @@ def start_tx_word_count(records: DataFrame, out: str, checkpoint: str, trigger:
 
 # Versioned join on streams: one current movie per id in state.
 
-VERSION_STATE = "deleted boolean, seen boolean, title string, releaseYear string"
-JOINED = "partition int, offset long, id string, title string, releaseYear string, ratedMovie long"
-
-
-def _join_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a key's movie changes and ratings of one micro-batch in event order.
-
-    Vectorized: after sorting, the version in force at each row is the last movie change at or
-    before it, a forward fill seeded with the version kept in state.
-    """
-    deleted, seen, title, year = state.get if state.exists else (True, False, None, None)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["timestamp", "side", "partition", "offset"], kind="stable"
-    )
-    is_movie = rows["side"] == 0
-    seed = pd.DataFrame({"deleted": [deleted], "title": [title], "releaseYear": [year]})
-    ver = pd.concat([seed, rows[["deleted", "title", "releaseYear"]].where(is_movie)], ignore_index=True)
-    marks = pd.concat([pd.Series([True]), is_movie.reset_index(drop=True)], ignore_index=True)
-    group = marks.cumsum()
-    filled = ver.groupby(group).transform("first").iloc[1:].reset_index(drop=True)
-    r = rows.reset_index(drop=True)
-    live = (~is_movie.reset_index(drop=True)) & (~filled["deleted"].astype(bool))
-    out = pd.DataFrame({
-        "partition": r.loc[live, "partition"], "offset": r.loc[live, "offset"],
-        "id": key[0], "title": filled.loc[live, "title"],
-        "releaseYear": filled.loc[live, "releaseYear"], "ratedMovie": r.loc[live, "rating"],
-    })
-    sets = is_movie & ~rows["deleted"].astype(bool)
-    last = filled.iloc[-1] if len(filled) else seed.iloc[0]
-    state.update((bool(last["deleted"]), bool(seen or sets.any()), last["title"], last["releaseYear"]))
-    yield out
-
-
 def start_versioned_join(
     movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -264,7 +228,7 @@ def start_versioned_join(
         F.lit(None).cast("string").alias("releaseYear"), "rating",
     )
     joined = m.unionByName(r).groupBy("movie_id").applyInPandasWithState(
-        _join_versions, JOINED, VERSION_STATE, "append", "NoTimeout"
+        join_versions, JOINED, VERSION_STATE, "append", "NoTimeout"
     )
     return _start(joined.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 

@@ -1,0 +1,57 @@
+"""Per-key state functions for stateful streaming, run on executors.
+
+This module is pickled by value, so executors run it without keyflow installed; it imports only
+numpy and pandas.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+VERSION_STATE = "deleted boolean, seen boolean, title string, releaseYear string"
+JOINED = "partition int, offset long, id string, title string, releaseYear string, ratedMovie long"
+
+
+def join_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a key's movie changes and ratings of one micro-batch in event order.
+
+    Vectorized: after sorting, the version in force at each row is the last movie change at or
+    before it, found with a running maximum over movie-row positions and seeded by the state.
+    """
+    deleted, seen, title, year = state.get if state.exists else (True, False, None, None)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(
+        ["timestamp", "side", "partition", "offset"], kind="stable"
+    )
+    n = len(rows)
+    is_movie = rows["side"].to_numpy() == 0
+    last = np.maximum.accumulate(np.where(is_movie, np.arange(n), -1)) if n else np.zeros(0, dtype=int)
+    m_deleted = rows["deleted"].to_numpy(dtype=object)
+    m_title = rows["title"].to_numpy(dtype=object)
+    m_year = rows["releaseYear"].to_numpy(dtype=object)
+    has = last >= 0
+    cur_deleted = np.where(has, m_deleted[np.maximum(last, 0)], deleted).astype(bool)
+    live = ~is_movie & ~cur_deleted
+    pick = np.maximum(last[live], 0)
+    from_state = ~has[live]
+    out = pd.DataFrame({
+        "partition": rows["partition"].to_numpy()[live],
+        "offset": rows["offset"].to_numpy()[live],
+        "id": key[0],
+        "title": np.where(from_state, title, m_title[pick]),
+        "releaseYear": np.where(from_state, year, m_year[pick]),
+        "ratedMovie": rows["rating"].to_numpy()[live],
+    })
+    if is_movie.any():
+        j = int(last[-1])
+        deleted, title, year = bool(m_deleted[j]), m_title[j], m_year[j]
+        seen = bool(seen or (~m_deleted[is_movie].astype(bool)).any())
+    state.update((deleted, seen, title, year))
+    yield out
