@@ -148,6 +148,42 @@ def change_current_result(spark: SparkSession, out: str) -> DataFrame:
     return latest.where(exists).select("doc_key", "id", "title", "releaseYear", "t", "i")
 
 
+# Change-feed ingestion into the destination topic.
+
+def start_change_feed_ingest(
+    events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+    db: str = "test", coll: str = "movies", prefix: str = "",
+) -> StreamingQuery:
+    """Route the watched collection's events to its topic folder, batch by batch.
+
+    Cap the batch size on the source (``maxOffsetsPerTrigger`` for Kafka, ``maxFilesPerTrigger``
+    for files); the checkpoint is the saved read position. Each batch writes its unparsable rows
+    to quarantine and its new events, in (t, i) order, to the topic, and commits both together.
+    Tokens already committed are skipped, so a redelivery in a later batch is not written twice.
+    """
+    from keyflow.operators.changes import destination
+    from keyflow.streaming.delivery import read_batches
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if delivery.is_committed(spark, out, batch_id):
+            return
+        parsed = settled(with_token(batch)).persist()
+        bad = parsed.where(F.col("token").isNull()).select("event")
+        cols = event_columns(F.col("doc"))
+        good = parsed.where(F.col("token").isNotNull()).select("token", "event", *[c.alias(n) for n, c in cols.items()])
+        kept = in_namespace(good, db, coll).dropDuplicates(["token"])
+        seen = read_batches(spark, out, "events", "token string")
+        fresh = kept.join(seen.select("token"), "token", "left_anti")
+        rows = fresh.select(
+            destination(F.col("db"), F.col("coll"), prefix).alias("topic"), "token", "t", "i", "event"
+        ).repartitionByRange("t", "i").sortWithinPartitions("t", "i")
+        delivery.write_batch({"events": rows, "quarantine": bad}, out, batch_id)
+        parsed.unpersist()
+
+    return _start(events.writeStream.foreachBatch(ingest), checkpoint, trigger)
+
+
 # De-duplication of change events within a ten-minute event-time watermark.
 
 def start_dedupe_changes(
@@ -304,6 +340,12 @@ def stream_change_current(spark: SparkSession, base: str) -> DataFrame:
     return change_current_result(spark, out)
 
 
+def stream_change_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The watched collection's events ingested as a stream, read back from the committed topic."""
+    out = _run(spark, "stream_change_feed_ingest", lambda o, c: start_change_feed_ingest(read_table_stream(spark, base, "change_events"), o, c))
+    return delivery.read_batches(spark, out, "events", "topic string").drop("batch_id")
+
+
 def stream_dedupe_changes(spark: SparkSession, base: str) -> DataFrame:
     """Change events with redeliveries dropped inside a ten-minute watermark."""
     out = _run(spark, "stream_dedupe_changes", lambda o, c: start_dedupe_changes(read_table_stream(spark, base, "change_events"), o, c))

@@ -173,3 +173,25 @@ def test_snapshot_failed_publish_keeps_previous(spark, sf001, run):
     with pytest.raises(Exception):
         delivery.publish_snapshot(bad, run)
     assert [tuple(r) for r in delivery.read_snapshot(spark, run).collect()] == [("a", 1)]
+
+
+def test_change_feed_ingest_stream_equals_batch(spark, sf001, run):
+    folder, _ = _stage(sf001, "change_events", 4)
+    out, ck = f"{run}/out", f"{run}/ck"
+    src = read_stream_folder(spark, folder, SCHEMAS["change_events"], max_files=1)
+    jobs.start_change_feed_ingest(src, out, ck).awaitTermination()
+    got = delivery.read_batches(spark, out, "events", "topic string").drop("batch_id")
+    want = changes.change_feed_ingest(spark, sf001)
+    assert spark_rows(got) == spark_rows(want)
+    bad = delivery.read_batches(spark, out, "quarantine", "event string").drop("batch_id")
+    assert spark_rows(bad) == spark_rows(changes.change_quarantine(spark, sf001))
+
+
+def test_text_folder_reader_reads_each_file_whole(spark, run):
+    folder = tempfile.mkdtemp(prefix="texts-", dir="/tmp")
+    for name, body in {"a.txt": "x\ny\n", "b.txt": "z"}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    jobs.start_text_file_ingest(jobs.read_text_folder(spark, folder), f"{run}/out", f"{run}/ck").awaitTermination()
+    got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [("a.txt", 1, "x"), ("a.txt", 2, "y"), ("b.txt", 1, "z")]
