@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import utf8_text
-from keyflow.functions.json import kind, parse, string_at
+from keyflow.functions.json import parse, string_at
 from keyflow.operators.changes import (
     DOC_KEY,
     current_state,
     destination,
     flatten_changes,
     in_namespace,
-    one_per_token,
     split_valid,
 )
 from keyflow.operators.joins import versioned_join

@@ -18,7 +18,6 @@ from keyflow.operators.records import (
     drop_null_records as keep_keyed,
     from_positions,
     next_offsets as offsets_after,
-    record_sizes,
 )
 from keyflow.operators.scans import Running, offset_blocks, running
 from keyflow.operators.windows import flag_late, windowed_sum

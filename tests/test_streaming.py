@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
