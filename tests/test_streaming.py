@@ -194,3 +194,20 @@ def test_text_folder_reader_reads_each_file_whole(spark, run):
     jobs.start_text_file_ingest(jobs.read_text_folder(spark, folder), f"{run}/out", f"{run}/ck").awaitTermination()
     got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [("a.txt", 1, "x"), ("a.txt", 2, "y"), ("b.txt", 1, "z")]
+
+
+def test_session_settings_run_a_stateful_query(spark, sf001, run):
+    from keyflow.session import settings
+
+    conf = settings(8)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, conf[key])
+    try:
+        folder, _ = _stage(sf001, "readings", 2)
+        src = read_stream_folder(spark, folder, ENVELOPE_SCHEMA, max_files=1)
+        jobs.start_sensor_totals(src, f"{run}/out", f"{run}/ck").awaitTermination()
+        got = jobs.sensor_totals_result(spark, f"{run}/out")
+        assert spark_rows(got) == spark_rows(sensors.sensor_running_sum(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
