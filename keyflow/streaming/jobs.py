@@ -23,7 +23,7 @@ from keyflow.operators.records import RECORD_ID
 from keyflow.plans import files, movies, words
 from keyflow.sources.tables import read_table_stream
 from keyflow.streaming import delivery
-from keyflow.streaming.state import JOINED, VERSION_STATE, join_versions
+from keyflow.streaming.state import JOINED, LATEST_STATE, LOOKED_UP, VERSION_STATE, join_versions, lookup_latest
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -274,37 +274,28 @@ def start_versioned_join(
 def start_latest_join(
     movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per micro-batch: fold the batch's ratings into the ratings table, then join its movies.
+    """Join movie records on arrival with the latest rating of the id their payload names.
 
-    Movies meet the table as it stands after the ratings of the same batch.
+    Ratings are keyed by movie id and movies look up by the id in their payload, so one stateful
+    operator keyed by id holds the latest rating per id. Each micro-batch costs its own rows, not
+    the size of the ratings table.
     """
-    m = distinct_stream(movie_stream).withColumn("side", F.lit("movie"))
-    r = distinct_stream(rating_stream).withColumn("side", F.lit("rating"))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if delivery.is_committed(spark, out, batch_id):
-            return
-        batch = batch.persist()
-        ratings = movies.decode_payloads(batch.where(F.col("side") == "rating").drop("side"), movies.RATING_FIELDS)
-        changes = movies.rating_changes(ratings).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        prev = delivery.read_latest(spark, out, "ratings")
-        keep = ["rkey", "deleted", "id", "rating", "timestamp", "partition", "offset"]
-        table_rows = changes.select(*keep)
-        if prev is not None:
-            table_rows = table_rows.unionByName(prev.select(*keep))
-        last = F.max_by(F.struct(*keep[1:]), F.struct("timestamp", "partition", "offset"))
-        table = table_rows.groupBy("rkey").agg(last.alias("s")).select("rkey", *[F.col(f"s.{c}").alias(c) for c in keep[1:]])
-        mv = movies.decode_payloads(batch.where(F.col("side") == "movie").drop("side"), movies.MOVIE_FIELDS)
-        mv = mv.where(F.col("valid") & F.col("id").isNotNull())
-        live = table.where(~F.col("deleted")).select("rkey", F.col("rating").alias("ratedMovie"))
-        joined = mv.join(live, mv["id"] == live["rkey"]).select(
-            utf8_text("key").alias("key"), "partition", "offset", "id", "title", "releaseYear", "ratedMovie"
-        )
-        delivery.write_batch({"ratings": table, "joined": joined}, out, batch_id)
-        batch.unpersist()
-
-    return _start(m.unionByName(r).writeStream.foreachBatch(step), checkpoint, trigger)
+    r = movies.rating_changes(movies.decode_payloads(distinct_stream(rating_stream), movies.RATING_FIELDS)).select(
+        F.col("rkey").alias("movie_id"), F.lit(0).alias("side"), F.unix_micros("timestamp").alias("ts"),
+        "partition", "offset", "deleted", "rating",
+        F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("title"),
+        F.lit(None).cast("string").alias("releaseYear"),
+    )
+    m = movies.decode_payloads(distinct_stream(movie_stream), movies.MOVIE_FIELDS)
+    m = m.where(F.col("valid") & F.col("id").isNotNull()).select(
+        F.col("id").alias("movie_id"), F.lit(1).alias("side"), F.unix_micros("timestamp").alias("ts"),
+        "partition", "offset", F.lit(None).cast("boolean").alias("deleted"), F.lit(None).cast("long").alias("rating"),
+        utf8_text("key").alias("key"), "title", "releaseYear",
+    )
+    joined = r.unionByName(m).groupBy("movie_id").applyInPandasWithState(
+        lookup_latest, LOOKED_UP, LATEST_STATE, "append", "NoTimeout"
+    )
+    return _start(joined.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
 # Named queries: replay a table folder as a stream and return what was committed.
@@ -397,4 +388,4 @@ def stream_latest_join(spark: SparkSession, base: str) -> DataFrame:
         spark, "stream_latest_join",
         lambda o, c: start_latest_join(read_table_stream(spark, base, "movie_log"), read_table_stream(spark, base, "rating_log"), o, c),
     )
-    return delivery.read_batches(spark, out, "joined", "key string").drop("batch_id")
+    return spark.read.parquet(out)

@@ -55,3 +55,52 @@ def join_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         seen = bool(seen or (~m_deleted[is_movie].astype(bool)).any())
     state.update((deleted, seen, title, year))
     yield out
+
+
+LATEST_STATE = "deleted boolean, rating long, ts long, partition int, offset long"
+LOOKED_UP = "key string, partition int, offset long, id string, title string, releaseYear string, ratedMovie long"
+
+
+def _newer(ts, p, o, s_ts, s_p, s_o):
+    return (ts > s_ts) | ((ts == s_ts) & ((p > s_p) | ((p == s_p) & (o > s_o))))
+
+
+def lookup_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Join a movie id's records of one micro-batch with its latest rating, kept in state.
+
+    Rows are taken in event order, ratings before movies on a tie. A rating replaces the kept one
+    only if it is newer in (timestamp, partition, offset), so a late rating never overwrites a
+    newer one; a null rating value deletes. Each movie row meets the rating in force when it
+    arrives. Vectorized with a running maximum over accepted rating positions.
+    """
+    s_del, s_rating, s_ts, s_p, s_o = state.get if state.exists else (True, None, -(2**62), -1, -1)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(
+        ["ts", "side", "partition", "offset"], kind="stable"
+    )
+    n = len(rows)
+    side = rows["side"].to_numpy()
+    ts, p, o = rows["ts"].to_numpy(), rows["partition"].to_numpy(), rows["offset"].to_numpy()
+    accepted = (side == 0) & _newer(ts, p, o, s_ts, s_p, s_o)
+    last = np.maximum.accumulate(np.where(accepted, np.arange(n), -1)) if n else np.zeros(0, dtype=int)
+    r_del = rows["deleted"].to_numpy(dtype=object)
+    r_rating = rows["rating"].to_numpy(dtype=object)
+    is_movie = side == 1
+    idx = np.maximum(last, 0)
+    from_batch = last >= 0
+    cur_del = np.where(from_batch, r_del[idx], s_del).astype(bool)
+    cur_rating = np.where(from_batch, r_rating[idx], s_rating)
+    live = is_movie & ~cur_del
+    out = pd.DataFrame({
+        "key": rows["key"].to_numpy(dtype=object)[live],
+        "partition": p[live], "offset": o[live], "id": key[0],
+        "title": rows["title"].to_numpy(dtype=object)[live],
+        "releaseYear": rows["releaseYear"].to_numpy(dtype=object)[live],
+        "ratedMovie": cur_rating[live],
+    })
+    if accepted.any():
+        j = int(last[-1])
+        rating = r_rating[j]
+        state.update((bool(r_del[j]), None if pd.isna(rating) else int(rating), int(ts[j]), int(p[j]), int(o[j])))
+    elif not state.exists:
+        state.update((s_del, s_rating, s_ts, s_p, s_o))
+    yield out

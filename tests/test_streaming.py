@@ -211,3 +211,23 @@ def test_session_settings_run_a_stateful_query(spark, sf001, run):
         assert spark_rows(got) == spark_rows(sensors.sensor_running_sum(spark, sf001))
     finally:
         spark.conf.set(key, before)
+
+
+def test_stream_latest_join_in_one_batch_equals_batch_lookup(spark, sf001, run):
+    """With every rating and movie in one batch, movies meet the ratings in force when they arrive;
+    movies arriving after the last rating of their id meet the final table, as the batch join does."""
+    mfolder, _ = _stage(sf001, "movie_log", 1)
+    rfolder, _ = _stage(sf001, "rating_log", 1)
+    jobs.start_latest_join(
+        read_stream_folder(spark, mfolder, ENVELOPE_SCHEMA), read_stream_folder(spark, rfolder, ENVELOPE_SCHEMA),
+        f"{run}/out", f"{run}/ck",
+    ).awaitTermination()
+    got = spark.read.parquet(f"{run}/out")
+    batch = movies.rated_movies_latest_join(spark, sf001)
+    ratings = movies.rating_records(spark, sf001).where(F.col("key").isNotNull() & (F.col("valid") | F.col("value").isNull()))
+    last_rating = ratings.groupBy(F.make_valid_utf8(F.col("key").cast("string")).alias("id")).agg(F.max("timestamp").alias("last"))
+    mv = movies.movie_records(spark, sf001).select("partition", "offset", F.col("timestamp").alias("mts"), "id")
+    settled_rows = mv.join(last_rating, "id").where(F.col("mts") > F.col("last")).select("partition", "offset")
+    a = got.join(settled_rows, ["partition", "offset"], "left_semi")
+    b = batch.join(settled_rows, ["partition", "offset"], "left_semi")
+    assert spark_rows(a) == spark_rows(b)
