@@ -103,7 +103,7 @@ def windowed_sum_result(spark: SparkSession, out: str) -> DataFrame:
     ).select("device", "window_start", "window_end", "total", "n")
 
 
-# Current state of the movie collection, merged per micro-batch.
+# Current state of the movie collection, folded in streaming state.
 
 STATE_COLS = ["op", "full_doc_null", "t", "i", "token", "id", "title", "releaseYear"]
 
@@ -115,35 +115,30 @@ def typed_changes(events: DataFrame) -> DataFrame:
     return parsed.select("token", "event", *[c.alias(n) for n, c in cols.items()])
 
 
-def _fold(df: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*STATE_COLS), F.struct("t", "i", "token"))
-    return df.groupBy("doc_key").agg(last.alias("s")).select("doc_key", *[F.col(f"s.{c}").alias(c) for c in STATE_COLS])
-
-
 def start_change_current(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each micro-batch's last event per document into a versioned target table.
+    """Keep the last event of every document in streaming state and publish changed documents.
 
-    The target keeps the last event of every document, deletes included, so an older event that
-    arrives after a newer one loses the (t, i) comparison and a redelivery changes nothing.
+    A ``max_by`` aggregate over (t, i, token) per document key runs in update mode: each
+    micro-batch emits the documents whose last event changed, deletes included, as upserts of
+    the target keyed by document key. An older event arriving after a newer one loses the
+    comparison inside the aggregate, and a redelivery changes nothing, so the target equals the
+    batch fold whatever the batching. Each batch writes only the documents it touched.
     """
     changes = in_namespace(typed_changes(events), "test", "movies").where(F.col("doc_key").isNotNull())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if delivery.is_committed(spark, out, batch_id):
-            return
-        base = delivery.read_latest(spark, out, "target")
-        step = _fold(batch.select("doc_key", *STATE_COLS))
-        merged = _fold(step.unionByName(base)) if base is not None else step
-        delivery.write_batch({"target": merged}, out, batch_id)
-
-    return _start(changes.writeStream.foreachBatch(merge), checkpoint, trigger)
+    last = F.max_by(F.struct(*STATE_COLS), F.struct("t", "i", "token"))
+    folded = changes.groupBy("doc_key").agg(last.alias("s")).select(
+        "doc_key", *[F.col(f"s.{c}").alias(c) for c in STATE_COLS]
+    )
+    return _start(folded.writeStream.outputMode("update").foreachBatch(_changelog_sink(out)), checkpoint, trigger)
 
 
 def change_current_result(spark: SparkSession, out: str) -> DataFrame:
-    latest = delivery.read_latest(spark, out, "target")
-    if latest is None:
-        return spark.createDataFrame([], "doc_key string, id string, title string, releaseYear string, t long, i long")
+    """The target table: per document its last committed upsert, deleted documents left out."""
+    schema = (
+        "doc_key string, op string, full_doc_null boolean, t long, i long, token string, "
+        "id string, title string, releaseYear string"
+    )
+    latest = latest_per_key(delivery.read_batches(spark, out, "changes", schema), ["doc_key"], STATE_COLS)
     exists = ~F.coalesce(F.col("op") == "delete", F.lit(False)) & ~F.col("full_doc_null")
     return latest.where(exists).select("doc_key", "id", "title", "releaseYear", "t", "i")
 
@@ -157,31 +152,26 @@ def start_change_feed_ingest(
     """Route the watched collection's events to its topic folder, batch by batch.
 
     Cap the batch size on the source (``maxOffsetsPerTrigger`` for Kafka, ``maxFilesPerTrigger``
-    for files); the checkpoint is the saved read position. Each batch writes its unparsable rows
-    to quarantine and its new events, in (t, i) order, to the topic, and commits both together.
-    Tokens already committed are skipped, so a redelivery in a later batch is not written twice.
+    for files); the checkpoint is the saved read position. Tokens are de-duplicated in streaming
+    state, so a redelivery in a later batch is not written twice, and each batch's new events are
+    written in (t, i) order and committed. Unparsable rows go to :func:`start_change_quarantine`.
     """
     from keyflow.operators.changes import destination
-    from keyflow.streaming.delivery import read_batches
+
+    kept = in_namespace(typed_changes(events), db, coll).dropDuplicates(["token"])
+    rows = kept.select(destination(F.col("db"), F.col("coll"), prefix).alias("topic"), "token", "t", "i", "event")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if delivery.is_committed(spark, out, batch_id):
-            return
-        parsed = settled(with_token(batch)).persist()
-        bad = parsed.where(F.col("token").isNull()).select("event")
-        cols = event_columns(F.col("doc"))
-        good = parsed.where(F.col("token").isNotNull()).select("token", "event", *[c.alias(n) for n, c in cols.items()])
-        kept = in_namespace(good, db, coll).dropDuplicates(["token"])
-        seen = read_batches(spark, out, "events", "token string")
-        fresh = kept.join(seen.select("token"), "token", "left_anti")
-        rows = fresh.select(
-            destination(F.col("db"), F.col("coll"), prefix).alias("topic"), "token", "t", "i", "event"
-        ).repartitionByRange("t", "i").sortWithinPartitions("t", "i")
-        delivery.write_batch({"events": rows, "quarantine": bad}, out, batch_id)
-        parsed.unpersist()
-
-    return _start(events.writeStream.foreachBatch(ingest), checkpoint, trigger)
+        ordered = batch.repartitionByRange("t", "i").sortWithinPartitions("t", "i")
+        delivery.write_batch({"events": ordered}, out, batch_id)
+
+    return _start(rows.writeStream.foreachBatch(ingest), checkpoint, trigger)
+
+
+def start_change_quarantine(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Copy the rows of a change stream that are not events to a quarantine folder, exactly once."""
+    bad = settled(with_token(events)).where(F.col("token").isNull()).select("event")
+    return _start(bad.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
 # De-duplication of change events within a ten-minute event-time watermark.

@@ -182,8 +182,10 @@ def test_change_feed_ingest_stream_equals_batch(spark, sf001, run):
     got = delivery.read_batches(spark, out, "events", "topic string").drop("batch_id")
     want = changes.change_feed_ingest(spark, sf001)
     assert spark_rows(got) == spark_rows(want)
-    bad = delivery.read_batches(spark, out, "quarantine", "event string").drop("batch_id")
-    assert spark_rows(bad) == spark_rows(changes.change_quarantine(spark, sf001))
+    jobs.start_change_quarantine(
+        read_stream_folder(spark, folder, SCHEMAS["change_events"], max_files=1), f"{run}/bad", f"{run}/ck-bad"
+    ).awaitTermination()
+    assert spark_rows(spark.read.parquet(f"{run}/bad")) == spark_rows(changes.change_quarantine(spark, sf001))
 
 
 def test_text_folder_reader_reads_each_file_whole(spark, run):
