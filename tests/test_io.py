@@ -56,3 +56,17 @@ def test_writers(spark):
     assert spark.read.parquet(f"{out}/good").count() == 2 and spark.read.parquet(f"{out}/bad").count() == 1
     sinks.write_lines(df.select(F.col("topic").alias("line")), f"{out}/lines")
     assert sorted(r.value for r in spark.read.text(f"{out}/lines").collect()) == ["a", "b", "c"]
+
+
+def test_command_line_runner_splits_quarantine(spark, sf001):
+    from keyflow.__main__ import main
+    from keyflow.plans import sensors
+
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
+    main(["plans.sensors.decode_sensor_records", "--tables", sf001, "--out", f"{out}/good", "--quarantine", f"{out}/bad"])
+    good, bad = spark.read.parquet(f"{out}/good"), spark.read.parquet(f"{out}/bad")
+    total = sensors.decode_sensor_records(spark, sf001)
+    assert bad.where("valid").count() == 0 and good.where("not valid").count() == 0
+    assert good.count() + bad.count() == total.count()
+    main(["plans.changes.change_destinations", "--tables", sf001, "--out", f"{out}/dest", "--partition-by", "topic"])
+    assert any(d.startswith("topic=test.movies") for d in os.listdir(f"{out}/dest"))
