@@ -97,3 +97,20 @@ def test_versioned_and_unmatched_cover_every_rating(spark, sf001):
     eligible = movies.rating_records(spark, sf001).where(F.col("key").isNotNull() & F.col("valid"))
     assert matched.join(lost, ["partition", "offset"]).count() == 0
     assert matched.count() + lost.count() == eligible.count()
+
+
+def test_document_rules(spark):
+    from keyflow.functions.json import parse
+    from keyflow.operators.validation import document_errors
+
+    cases = [
+        ('{"id":"1"}', []),
+        ('{"id":"1","x":2}', []),
+        ("{}", ["missing_id"]),
+        ('{"id":1}', ["id_type"]),
+        ('{"id":"1","title":null}', ["title_type"]),
+        ('{"id":null,"releaseYear":1999}', ["id_type", "releaseYear_type"]),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "doc string")
+    got = [r.e for r in df.select(document_errors(parse("doc")).alias("e")).collect()]
+    assert got == [want for _, want in cases]

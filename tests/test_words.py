@@ -98,3 +98,14 @@ def test_unwrap_rules(spark):
     got = df.select("v", unwrap_envelope("v").alias("u")).collect()
     for r, (_, line, valid) in zip(got, rows):
         assert (r.u.line, r.u.valid) == (line, valid), r.v
+
+
+def test_batch_counts_restart_each_batch_while_running_count_carries(spark):
+    from keyflow.plans.words import batch_word_count, word_count
+
+    df = spark.createDataFrame(
+        [(0, bytearray(b"x x")), (1, bytearray(b"x X"))], "batch_id long, value binary"
+    )
+    per_batch = sorted((r.batch_id, r.word, r.n) for r in batch_word_count(df).collect())
+    assert per_batch == [(0, "x", 2), (1, "X", 1), (1, "x", 1)]
+    assert [(r.word, r.n) for r in word_count(df).collect()] == [("x", 4)]
