@@ -36,6 +36,7 @@ def _event(token, op, t, i, doc, full=None, db="test", coll="movies"):
 
 
 def test_current_state_ignores_file_order_and_redeliveries(spark):
+    # Events, tokens and document keys are made up for the test; the last row is deliberately broken.
     rows = [
         _event("b", "update", 10, 2, "d1", {"id": "1", "title": "new"}),
         _event("a", "insert", 10, 1, "d1", {"id": "1", "title": "old"}),

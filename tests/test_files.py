@@ -138,6 +138,7 @@ def test_meters_match_sql(spark, data_dir, job, sql):
 
 
 def test_keyed_line_split(spark):
+    # Made-up console lines, some deliberately malformed.
     df = spark.createDataFrame([('1,{"a":1,"b":2}',), ("nokey",), ("",), (" k ,v,w\r",)], "line string")
     got = [(r.key, r.value, r.valid) for r in meters.split_keyed_lines(df).collect()]
     assert got == [("1", '{"a":1,"b":2}', True), (None, None, False), (None, None, False), (" k ", "v,w\r", True)]

@@ -21,6 +21,7 @@ def _folder(files: dict[str, bytes]) -> str:
 
 
 def test_text_lines_and_keyed_lines(spark):
+    # Files made up for the test, including a line with no key.
     d = _folder({"a.txt": b"one\r\ntwo\rthree", "b.txt": b'1,{"meterId":1}\nnokey\n'})
     lines = {(os.path.basename(r.path), r.line_no): r.line for r in readers.read_file_lines(spark, d).collect()}
     assert lines == {("a.txt", 1): "one", ("a.txt", 2): "two", ("a.txt", 3): "three",
@@ -32,6 +33,7 @@ def test_text_lines_and_keyed_lines(spark):
 
 
 def test_json_array_files(spark):
+    # Made-up array files: one valid, one with an unknown field, one object, one empty.
     d = _folder({
         "movies-1.json": '﻿[{"id":"1","title":"A"},{"id":2,"releaseYear":1999}]'.encode(),
         "movies-2.json": b'[{"id":"3","genre":"x"}]',

@@ -33,6 +33,7 @@ def test_matches_sql(spark, data_dir, job, sql):
 
 
 def test_rating_decoder_rules(spark):
+    # Payloads made up for the test, several deliberately broken.
     rows = [
         ('{"id":"1","rating":"5"}', 5, True),
         ('{"id":"1","rating":5}', 5, True),

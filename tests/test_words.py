@@ -83,6 +83,7 @@ def test_envelope_round_trip(spark, data_dir):
 
 
 def test_unwrap_rules(spark):
+    # Envelopes made up for the test, several deliberately malformed.
     from keyflow.functions.json import unwrap_envelope
 
     rows = [
