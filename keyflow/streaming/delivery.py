@@ -52,10 +52,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def commit(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Record that batch ``batch_id`` of ``out`` is complete."""
-    row = [(int(batch_id), time.time_ns())]
-    spark.createDataFrame(row, "batch_id long, committed_ns long").write.mode("append").parquet(
-        f"{out}/{COMMITS}"
+    """Record that batch ``batch_id`` of ``out`` is complete, in its own commit folder."""
+    row = [(time.time_ns(),)]
+    spark.createDataFrame(row, "committed_ns long").write.mode("overwrite").parquet(
+        f"{out}/{COMMITS}/batch_id={int(batch_id)}"
     )
 
 
@@ -63,11 +63,13 @@ def committed(spark: SparkSession, out: str) -> DataFrame:
     """Committed batch ids of ``out``."""
     if not _exists(spark, f"{out}/{COMMITS}"):
         return spark.createDataFrame([], "batch_id long")
-    return spark.read.parquet(f"{out}/{COMMITS}").select("batch_id").distinct()
+    ids = spark.read.parquet(f"{out}/{COMMITS}").select(F.col("batch_id").cast("long").alias("batch_id"))
+    return ids.distinct()
 
 
 def is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
-    return committed(spark, out).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    """Whether batch ``batch_id`` was committed; reads only that batch's commit folder."""
+    return _exists(spark, f"{out}/{COMMITS}/batch_id={int(batch_id)}")
 
 
 def write_batch(parts: dict[str, DataFrame], out: str, batch_id: int) -> None:
@@ -89,8 +91,8 @@ def read_batches(spark: SparkSession, out: str, name: str, schema: str) -> DataF
     path = f"{out}/{name}"
     if not _exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id long")
-    data = spark.read.parquet(path)
-    return data.join(committed(spark, out), "batch_id", "left_semi")
+    data = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return data.join(F.broadcast(committed(spark, out)), "batch_id", "left_semi")
 
 
 def publish_snapshot(df: DataFrame, root: str) -> str:
