@@ -28,8 +28,6 @@ from keyflow.sources.tables import read_table
 
 DB, COLL = "test", "movies"
 MOVIE_STATE = ["id", "title", "releaseYear"]
-# Events per batch of the change source, as configured for the connector.
-MAX_BATCH_EVENTS = 1000
 # Cluster-time seconds per block of the per-document scan.
 DOC_BLOCK_SECONDS = 86_400
 

@@ -90,18 +90,30 @@ def read_records(
     return distinct_records(df, columns)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+# Events per micro-batch of a change-feed source, as its connector is configured.
+CHANGE_BATCH_EVENTS = 1000
+
+
+def kafka_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting: str = "earliest",
+    max_records_per_batch: int | None = None,
+) -> DataFrame:
     """A topic read through Spark's Kafka source, for deployments that have its connector.
 
     Gives the same envelope columns as the exports; ``isolation.level`` is set so only committed
-    transactional records are read.
+    transactional records are read. ``max_records_per_batch`` caps a micro-batch, e.g.
+    :data:`CHANGE_BATCH_EVENTS` for a change feed.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .option("kafka.isolation.level", "read_committed")
-        .load()
-        .select("key", "value", "topic", "partition", "offset", "timestamp")
     )
+    if max_records_per_batch:
+        reader = reader.option("maxOffsetsPerTrigger", max_records_per_batch)
+    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
