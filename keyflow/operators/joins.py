@@ -16,11 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.scans import Running, running, time_blocks
-
-# Event time per block of the as-of scan.
-VERSION_BLOCK_SECONDS = 3600
-
+from keyflow.operators.scans import RangeBlocks, Running, running, time_blocks
 
 def versioned_join(
     table: DataFrame,
@@ -31,7 +27,7 @@ def versioned_join(
     stream_order: Sequence[str],
     payload: Sequence[str],
     deleted: str,
-    block_seconds: int = VERSION_BLOCK_SECONDS,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Stream rows with ``version`` (the current table row as a struct, or null) and ``seen``.
 
@@ -39,6 +35,9 @@ def versioned_join(
     boolean ``deleted``. ``stream`` holds ``key``, ``time`` and its order columns plus anything
     else, which is kept. ``version`` is null when the key has no current version; ``seen`` tells
     whether any version was set before the row, so a caller can tell "not yet" from "deleted".
+
+    The scan is split into range-partitioned blocks of (key, time, side, ties), bounded in size
+    however hot a key or busy an hour is; ``block_seconds`` uses fixed event-time blocks instead.
     """
     if len(table_order) != len(stream_order):
         raise ValueError("both sides need the same number of order columns")
@@ -59,9 +58,8 @@ def versioned_join(
         both,
         keys=["_k"],
         order=[F.col("_t"), F.col("_side"), *[F.col(n) for n in ties]],
-        blocks=time_blocks("_t", block_seconds),
+        blocks=RangeBlocks() if block_seconds is None else time_blocks("_t", block_seconds),
         specs=[Running("_cur", "last", F.col("_ver")), Running("_sets", "sum", F.col("_set"))],
-        totals_from=t,
     )
     out = scanned.where(F.col("_side") == 1)
     current = F.when(~F.col("_cur.deleted"), F.col("_cur"))

@@ -31,6 +31,20 @@ from pyspark.sql import functions as F
 KINDS = ("sum", "max", "count", "last")
 
 
+class RangeBlocks:
+    """Blocks made by range partitioning on (key, order): each holds about ``1/n`` of the rows.
+
+    Range bounds come from a sample of the sort keys, so a key holding a third of the data spans
+    about a third of the ``n`` partitions, and every block stays near ``rows / n`` however the
+    data is skewed in key or in time. The partition number is the block. The blocked rows are
+    checkpointed to the shared checkpoint folder, so both passes of the scan see the same blocks
+    and the input is computed once.
+    """
+
+    def __init__(self, partitions: int | None = None):
+        self.partitions = partitions
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``out`` becomes ``kind`` of ``value`` over earlier rows of the key."""
@@ -51,20 +65,23 @@ def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    blocks: Sequence[Column],
+    blocks: Sequence[Column] | RangeBlocks,
     specs: Sequence[Running],
-    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the running aggregates ``specs`` to ``df``.
 
     ``order`` must be a total order of the rows of a key, and ``blocks`` columns whose tuple never
     decreases along it; rows with equal blocks form one task-sized piece.
 
-    ``totals_from`` may name the subset of ``df`` whose values are not neutral (not null for
-    ``last`` and ``max``, not zero for ``sum``); block totals are then computed from it alone.
-    An as-of join passes its table side here, so the large stream side is read only once.
+    ``blocks`` is either a list of block columns (offset ranges, time buckets) or
+    :class:`RangeBlocks`, which bounds every block whatever the skew. With block columns the
+    input is read twice (block totals, then rows); with :class:`RangeBlocks` it is computed once
+    and both passes read the checkpoint.
     """
     keys = list(keys)
+    if isinstance(blocks, RangeBlocks):
+        df = _range_blocked(df, keys, order, blocks)
+        blocks = [F.col("_rblk")]
     block_names = [f"_blk{i}" for i in range(len(blocks))]
     ord_name = "_ord"
 
@@ -81,7 +98,6 @@ def running(
 
     piece = keys + block_names
     base = prepare(df).repartition(*[F.col(c) for c in piece])
-    contributing = base if totals_from is None else prepare(totals_from)
 
     within = Window.partitionBy(*piece).orderBy(ord_name)
     local = base.select(
@@ -91,7 +107,8 @@ def running(
             for i, s in enumerate(specs)
         ],
     )
-    totals = contributing.groupBy(*piece).agg(
+    # Totals come from every row, so each (key, block) of the rows has its carry.
+    totals = base.groupBy(*piece).agg(
         *[_block_total(s, f"_val{i}", ord_name).alias(f"_tot{i}") for i, s in enumerate(specs)]
     )
     earlier = Window.partitionBy(*keys).orderBy(*block_names).rowsBetween(
@@ -105,9 +122,15 @@ def running(
     outs = [
         _combine(s, F.col(f"_loc{i}"), F.col(f"_car{i}")).alias(s.out) for i, s in enumerate(specs)
     ]
-    helper = block_names + [ord_name]
+    helper = block_names + [ord_name, "_rblk"]
     helper += [f"_{p}{i}" for p in ("val", "loc", "car") for i in range(len(specs))]
-    return joined.select("*", *outs).drop(*helper)
+    return joined.select("*", *outs).drop(*[h for h in helper if h in joined.columns])
+
+
+def _range_blocked(df: DataFrame, keys: list[str], order: Sequence[Column], blocks: RangeBlocks) -> DataFrame:
+    n = blocks.partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+    return ranged.withColumn("_rblk", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _block_total(s: Running, val: str, ord_name: str) -> Column:

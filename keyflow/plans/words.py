@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.codecs import decimal_text_bytes, is_utf8, utf8_bytes, utf8_text
 from keyflow.functions.json import wrap_envelope, unwrap_envelope
 from keyflow.functions.text import tokenize_spaces, tokenize_words
-from keyflow.operators.scans import Running, running, time_blocks
+from keyflow.operators.scans import RangeBlocks, Running, running
 from keyflow.operators.windows import window_bounds
 from keyflow.plans import sql_fragments as sqlf
 from keyflow.sources.tables import read_records
@@ -25,8 +25,6 @@ FILE_TOPIC = "file-content"
 # Records per transactional batch when a topic export is replayed: offsets [k*n, (k+1)*n) of every
 # partition form batch k.
 TX_BATCH_OFFSETS = 100
-# Event-time block for ordered scans over word occurrences.
-SCAN_BLOCK_SECONDS = 600
 
 
 def plain_records(spark: SparkSession, base: str, columns=("key", "value", "timestamp")) -> DataFrame:
@@ -91,7 +89,7 @@ def word_count_changelog(spark: SparkSession, base: str) -> DataFrame:
         occ,
         keys=["word"],
         order=[F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("pos")],
-        blocks=time_blocks("timestamp", SCAN_BLOCK_SECONDS),
+        blocks=RangeBlocks(),
         specs=[Running("n", "count")],
     )
     return out.select("partition", "offset", "pos", "word", "n")

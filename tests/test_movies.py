@@ -66,16 +66,22 @@ def test_versioned_join_fixture(spark):
     t0 = dt.datetime(2024, 1, 1)
     ts = lambda s: t0 + dt.timedelta(seconds=s)
     table = spark.createDataFrame(
-        [("1", ts(2), 0, 1, "A", False), ("1", ts(4), 0, 2, "B", False), ("1", ts(6), 0, 3, None, True)],
+        [("1", ts(2), 0, 1, "A", False), ("1", ts(4), 0, 2, "B", False), ("1", ts(6), 0, 3, None, True),
+         ("3", ts(1), 0, 4, "C", False)],
         "k string, t timestamp, p int, o long, title string, deleted boolean",
     )
     stream = spark.createDataFrame(
-        [("1", ts(1), 0, 10, 3), ("1", ts(2), 0, 11, 5), ("1", ts(5), 0, 12, 7), ("1", ts(7), 0, 13, 9), ("2", ts(8), 0, 14, 1)],
+        [("1", ts(1), 0, 10, 3), ("1", ts(2), 0, 11, 5), ("1", ts(5), 0, 12, 7), ("1", ts(7), 0, 13, 9), ("2", ts(8), 0, 14, 1),
+         ("3", ts(10), 0, 15, 2), ("1", ts(11), 0, 16, 4)],
         "k string, t timestamp, p int, o long, v long",
     )
-    out = versioned_join(table, stream, "k", "t", ["p", "o"], ["p", "o"], ["title"], "deleted", block_seconds=3)
-    got = {r.o: (r.version.title if r.version else None, r.seen) for r in out.collect()}
-    assert got == {10: (None, False), 11: ("A", True), 12: ("B", True), 13: (None, True), 14: (None, False)}
+    # Rows 15 and 16 sit in blocks that hold no table change, so their versions are carried.
+    want = {10: (None, False), 11: ("A", True), 12: ("B", True), 13: (None, True), 14: (None, False),
+            15: ("C", True), 16: (None, True)}
+    for seconds in (3, None):
+        out = versioned_join(table, stream, "k", "t", ["p", "o"], ["p", "o"], ["title"], "deleted", block_seconds=seconds)
+        got = {r.o: (r.version.title if r.version else None, r.seen) for r in out.collect()}
+        assert got == want
 
 
 def test_encoded_rated_movies_parse_back(spark, sf001):

@@ -75,3 +75,26 @@ def test_deliver_by_key_places_each_key_in_one_partition(spark):
         for dev in {d for d, _ in part}:
             seqs = [s for d, s in part if d == dev]
             assert seqs == sorted(seqs)
+
+
+def test_range_blocks_over_hot_key_match_plain_window(spark):
+    from pyspark.sql import Window
+    from keyflow.operators.scans import RangeBlocks
+
+    n = 4000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("k"), (F.col("id") % 5).cast("string"))).alias("k"),
+        ((F.col("id") * 7919) % 1000).alias("t"), F.col("id").alias("o"), (F.col("id") % 11).alias("v"),
+    )
+    got = running(
+        df, ["k"], [F.col("t"), F.col("o")], RangeBlocks(partitions=9),
+        [Running("seq", "count"), Running("total", "sum", F.col("v")), Running("prev_max", "max", F.col("v"), inclusive=False)],
+    )
+    w = Window.partitionBy("k").orderBy("t", "o")
+    want = df.select(
+        "*", F.row_number().over(w).alias("seq"), F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_max"),
+    )
+    cols = ["k", "t", "o", "v", "seq", "total", "prev_max"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.count() == n
