@@ -2,7 +2,8 @@
 
 A window ``partitionBy(key).orderBy(order)`` puts every row of a key into one task, so a hot key
 (one device, one movie, one topic partition) serializes the whole job. :func:`running` splits each
-key into blocks, given by columns that rise with the order (an offset range, a time bucket):
+key into blocks that rise with the order: columns such as an offset range, or
+:class:`RangeBlocks`, range partitions of (key, order) that stay bounded under any skew:
 
 1. rows are aggregated per (key, block) into a small table of block totals;
 2. a window over that small table gives, per block, the carry from all earlier blocks of the key;
