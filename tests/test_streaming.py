@@ -44,8 +44,8 @@ def run(spark):
     return delivery.run_folder(spark, "test")
 
 
-def test_word_count_equals_batch_across_batches_and_restart(spark, sf001, run):
-    _, names = _stage(sf001, "line_log", 5)
+def test_word_count_equals_batch_across_batches_and_restart(spark, data_dir, run):
+    _, names = _stage(data_dir, "line_log", 5)
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     out, ck = f"{run}/out", f"{run}/ck"
     for upto in (2, 5):
@@ -53,16 +53,16 @@ def test_word_count_equals_batch_across_batches_and_restart(spark, sf001, run):
         src = read_stream_folder(spark, landing, ENVELOPE_SCHEMA, max_files=1)
         jobs.start_word_count(src, out, ck).awaitTermination()
     got = jobs.word_count_result(spark, out)
-    assert spark_rows(got) == spark_rows(words.running_word_count(spark, sf001))
+    assert spark_rows(got) == spark_rows(words.running_word_count(spark, data_dir))
     assert delivery.committed(spark, out).count() == 5
 
 
-def test_sensor_totals_equal_batch(spark, sf001, run):
-    folder, _ = _stage(sf001, "readings", 4)
+def test_sensor_totals_equal_batch(spark, data_dir, run):
+    folder, _ = _stage(data_dir, "readings", 4)
     src = read_stream_folder(spark, folder, ENVELOPE_SCHEMA, max_files=1)
     jobs.start_sensor_totals(src, f"{run}/out", f"{run}/ck").awaitTermination()
     got = jobs.sensor_totals_result(spark, f"{run}/out")
-    assert spark_rows(got) == spark_rows(sensors.sensor_running_sum(spark, sf001))
+    assert spark_rows(got) == spark_rows(sensors.sensor_running_sum(spark, data_dir))
 
 
 def test_windowed_sum_within_bounds(spark, sf001, run):
@@ -79,15 +79,15 @@ def test_windowed_sum_within_bounds(spark, sf001, run):
         assert n <= full[k]
 
 
-def test_change_current_ignores_order_and_restarts(spark, sf001, run):
-    folder, names = _stage(sf001, "change_events", 4)
+def test_change_current_ignores_order_and_restarts(spark, data_dir, run):
+    folder, names = _stage(data_dir, "change_events", 4)
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     for upto in (1, 3, 4):
         _arrive(names[::-1], landing, upto)
         src = read_stream_folder(spark, landing, SCHEMAS["change_events"], max_files=1)
         jobs.start_change_current(src, f"{run}/out", f"{run}/ck").awaitTermination()
     got = jobs.change_current_result(spark, f"{run}/out")
-    assert spark_rows(got) == spark_rows(changes.change_feed_current_movies(spark, sf001))
+    assert spark_rows(got) == spark_rows(changes.change_feed_current_movies(spark, data_dir))
 
 
 def test_text_file_stream_equals_batch(spark, sf001, run):
