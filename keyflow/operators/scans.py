@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,9 +130,16 @@ def running(
 
 
 def _range_blocked(df: DataFrame, keys: list[str], order: Sequence[Column], blocks: RangeBlocks) -> DataFrame:
-    n = blocks.partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = blocks.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-    return ranged.withColumn("_rblk", F.spark_partition_id()).checkpoint(eager=True)
+    pinned = ranged.withColumn("_rblk", F.spark_partition_id())
+    if spark.sparkContext.getCheckpointDir():
+        return pinned.checkpoint(eager=True)
+    # Without a checkpoint folder the blocked rows are kept in executor storage instead: still
+    # computed once, so both passes see the same blocks; a lost partition is rebuilt from the
+    # range shuffle, which gives it the same rows.
+    return pinned.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _block_total(s: Running, val: str, ord_name: str) -> Column:
