@@ -65,3 +65,43 @@ def test_destination_prefix(spark):
     df = spark.createDataFrame([("test", "movies")], "db string, coll string")
     (r,) = df.select(destination(F.col("db"), F.col("coll")).alias("a"), destination(F.col("db"), F.col("coll"), "cdc").alias("b")).collect()
     assert (r.a, r.b) == ("test.movies", "cdc.test.movies")
+
+
+def _events(base):
+    import os
+
+    import pyarrow.parquet as pq
+
+    return [r["event"] for r in pq.read_table(os.path.join(base, "change_events.parquet")).to_pylist()]
+
+
+def test_schemaless_decode_parses_what_json_parses(spark, data_dir):
+    parsed = 0
+    for e in _events(data_dir):
+        try:
+            json.loads(e)
+            parsed += 1
+        except ValueError:
+            pass
+    df = changes.decode_schemaless_events(spark, data_dir)
+    assert df.count() == len(_events(data_dir))
+    assert df.where("doc IS NOT NULL").count() == parsed
+
+
+def test_stream_dedupe_within_allowed_error(spark, data_dir):
+    import collections
+
+    from keyflow.streaming import jobs
+
+    rows = collections.Counter()
+    for e in _events(data_dir):
+        try:
+            doc = json.loads(e)
+        except ValueError:
+            continue
+        token = doc.get("_id", {}).get("_data") if isinstance(doc, dict) and isinstance(doc.get("_id"), dict) else None
+        if isinstance(token, str):
+            rows[token] += 1
+    got = collections.Counter(r.token for r in jobs.stream_dedupe_changes(spark, data_dir).collect())
+    assert set(got) == set(rows)
+    assert all(1 <= got[t] <= rows[t] for t in rows)

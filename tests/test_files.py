@@ -85,6 +85,13 @@ def test_movie_and_rating_loads_match_brute_force(spark, load_dir):
                 want_r.append((f["path"], i, r["id"], r["id"], r["rating"]))
     assert spark_rows(files.movie_load_from_files(spark, load_dir)) == canon(want_m)
     assert spark_rows(files.rating_load_from_files(spark, load_dir)) == canon(want_r)
+    rejected = set()
+    for f in _table(load_dir, "array_files"):
+        if "/movies-" in f["path"] and brute_force_load(f["body"], files.MOVIE_FIELDS) is None:
+            rejected.add(f["path"])
+        if "/ratings-" in f["path"] and brute_force_load(f["body"], files.RATING_FIELDS) is None:
+            rejected.add(f["path"])
+    assert {r.path for r in files.rejected_array_files(spark, load_dir).collect()} == rejected
 
 
 def brute_force_lines(body: str):

@@ -72,14 +72,43 @@ def test_word_count_changelog_ends_at_running_count(spark, sf001):
     assert log.exceptAll(counts).count() == 0 and counts.exceptAll(log).count() == 0
 
 
+def _plain_values(base, topic):
+    import os
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(base, "line_log.parquet")).to_pylist()
+    return {(r["partition"], r["offset"]): r["value"] for r in rows if r["topic"] == topic}
+
+
 def test_envelope_round_trip(spark, data_dir):
+    """Parsing each envelope gives back exactly the record's text, decoded with replacement."""
+    values = _plain_values(data_dir, words.PLAIN_TOPIC)
     wrapped = words.wrap_schema_envelope(spark, data_dir).collect()
-    plain = {(r.partition, r.offset): r.words for r in words.word_lists(spark, data_dir).collect()}
-    assert len(wrapped) == len(plain)
+    assert len(wrapped) == len(values)
     for r in wrapped:
         env = json.loads(r.envelope)
         assert env["schema"] == {"type": "string", "optional": False}
         assert set(env) == {"schema", "payload"}
+        raw = values[(r.partition, r.offset)]
+        assert env["payload"] == (None if raw is None else raw.decode("utf-8", "replace"))
+
+
+def test_unwrap_matches_brute_force(spark, data_dir):
+    want = {}
+    for k, raw in _plain_values(data_dir, words.FILE_TOPIC).items():
+        if raw is None:
+            want[k] = (None, None)
+            continue
+        try:
+            doc = json.loads(raw.decode("utf-8"))
+        except ValueError:
+            want[k] = (None, False)
+            continue
+        ok = isinstance(doc, dict) and set(doc) == {"schema", "payload"} and (doc["payload"] is None or isinstance(doc["payload"], str))
+        want[k] = (doc["payload"] if ok else None, ok)
+    got = {(r.partition, r.offset): (r.line, r.valid) for r in words.unwrap_schema_envelope(spark, data_dir).collect()}
+    assert got == want
 
 
 def test_unwrap_rules(spark):
