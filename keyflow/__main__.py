@@ -35,9 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--order", help="comma-separated columns to order the output by")
     parser.add_argument("--partition-by", help="column to write one folder per value of")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the outputs")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"keyflow {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"keyflow {args.job}")
+    spark = builder.config("spark.ui.enabled", str(args.ui).lower()).getOrCreate()
     df = resolve(args.job)(spark, args.tables)
     if args.quarantine:
         if "valid" not in df.columns:
