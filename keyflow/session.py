@@ -33,6 +33,8 @@ def settings(shuffle_partitions: int, checkpoint_dir: str | None = None) -> dict
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Checkpoints written by the split scans are removed once no plan refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
