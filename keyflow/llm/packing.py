@@ -93,18 +93,20 @@ def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
+_BUCKET = np.arange(1 << 16) * 40503 % HASHED
 _PROJECTION = np.random.default_rng(11).standard_normal((HASHED, DIMENSIONS))
 
 
-def content_key(ids: np.ndarray) -> int:
-    """Hilbert place of one document's hashed and projected token counts."""
-    if not len(ids):
-        return 0
-    counts = np.sqrt(np.bincount(ids.astype(np.int64) * 40503 % HASHED, minlength=HASHED))
-    point = (counts / np.linalg.norm(counts)) @ _PROJECTION
+def content_keys(documents: list[np.ndarray]) -> np.ndarray:
+    """Hilbert places of documents' hashed and projected token counts."""
+    counts = np.zeros((len(documents), HASHED))
+    for row, ids in zip(counts, documents):
+        row += np.bincount(_BUCKET[ids], minlength=HASHED)
+    counts = np.sqrt(counts)
+    points = (counts @ _PROJECTION) / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     # Projections of unit vectors are about normal; this spreads them evenly over the grid.
-    even = 1 / (1 + np.exp(-1.702 * point))
-    return int(hilbert_index((even * (1 << BITS)).astype(np.int64)[None, :])[0])
+    even = 1 / (1 + np.exp(-1.702 * points))
+    return hilbert_index(np.minimum(even * (1 << BITS), (1 << BITS) - 1))
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -123,7 +125,7 @@ def _tokenised(docs: DataFrame, vocabulary: bytes, with_ids: bool) -> DataFrame:
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
                 texts = [encoder.encode(text.as_py()) for text in batch.column("text")]
-                keys = [content_key(ids) << 32 | tie.as_py() for ids, tie in zip(texts, batch.column("tie"))]
+                keys = content_keys(texts) << 32 | batch.column("tie").to_numpy()
                 ids = [x.tobytes() for x in texts] if with_ids else [None] * len(texts)
                 yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["doc", "key", "ids"])
 
