@@ -15,8 +15,10 @@ probability below 1e-13.
 
 Pairs are then verified on their whole shingle sets. Texts with equal sets count as one node
 throughout, so exact copies cost nothing. Each node is first compared with the smallest node of
-the buckets it shares most often, which joins a group of any size with one comparison a member;
-only bucket mates that are still apart afterwards are compared with each other.
+the buckets it shares most often, which joins a group of any size with one comparison a member. In
+buckets that still hold several groups, each node is then compared with its neighbours in
+:data:`SHUFFLES` random orders. A pair alone in a bucket is always compared; a member of a large
+group meets new members of it in every bucket they share. So the pairs of a bucket are never listed.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SMALL_BAND, SMALL_SEGMENTS = 64, 256
 #: Of a text's segments, one in so many, the most frequent ones, isn't looked up: similar texts
 #: agree in more segments than that, while unrelated texts that share a passage rarely do.
 COMMON_SHARE = 7
+#: Random orders in which neighbours in a bucket are compared.
+SHUFFLES = 3
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -168,19 +172,19 @@ def near_duplicate_groups(
     links = _linked(closest, sets, percent).checkpoint()
     first = connected_components(links)
 
-    placed = buckets.join(first, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")
-    )
+    placed = buckets.join(first, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("key"), "key").checkpoint()
-    apart = (
-        placed.select("key", F.col("node").alias("a"), F.col("component").alias("ca"))
-        .join(placed.select("key", F.col("node").alias("b"), F.col("component").alias("cb")), "key")
-        .where("ca < cb")
-        .select("a", "b")
+    placed = placed.join(mixed.select("key"), "key")
+    orders = [Window.partitionBy("key").orderBy(F.xxhash64("node", "key", F.lit(turn))) for turn in range(SHUFFLES)]
+    neighbours = [F.lead(F.struct("node", "component")).over(order).alias(f"next{turn}") for turn, order in enumerate(orders)]
+    beside = (
+        placed.select("node", "component", *neighbours)
+        .select("node", "component", F.explode(F.array(*[f"next{turn}" for turn in range(SHUFFLES)])).alias("next"))
+        .where("component != next.component")
+        .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
         .distinct()
     )
-    groups = connected_components(links.union(_linked(apart, sets, percent)))
+    groups = connected_components(links.union(_linked(beside, sets, percent)))
 
     # Rows of one id belong together even if their texts differ; only then are ids edges, too.
     grouped = known.join(groups, "node", "left").select(
