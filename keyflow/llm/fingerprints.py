@@ -24,19 +24,19 @@ PARAGRAPH = 5
 WRITTEN = 3
 
 _POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, dtype=np.uint64))
-_TABLE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: A random number per byte value, for the byte itself and the two before it.
+_NEAR = np.random.default_rng(7).integers(1, 1 << 63, (3, 256), dtype=np.uint64)
+#: Boundary strength by 16 hash bits: their trailing zeros, less one, so a fourth of all bytes end a piece.
+_STRENGTH = np.array([max(0, (x & -x).bit_length() - 2) if x else 15 for x in range(1 << 16)], dtype=np.int8)
 
 
-def _strengths(data: np.ndarray) -> np.ndarray:
-    """Boundary strength after each byte; 0 is no boundary."""
-    near = _TABLE[data]
-    near[1:] += _TABLE[data[:-1]] << np.uint64(1)
-    near[2:] += _TABLE[data[:-2]] << np.uint64(2)
-    near = (near * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
-    # Trailing zero bits of the hash, less one: about a fourth of all bytes end a piece.
-    low = near & (~near + np.uint64(1))
-    strength = np.where(near == 0, LEVELS, np.log2(np.maximum(low, 1).astype(np.float64))).astype(np.int64) - 1
-    return np.clip(strength, 0, None) + PARAGRAPH * (data == 10)
+def _boundaries(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each byte with the two before it, and the strength of the boundary after it."""
+    near = _NEAR[0][data]
+    near[1:] += _NEAR[1][data[:-1]]
+    near[2:] += _NEAR[2][data[:-2]]
+    near *= np.uint64(0xD6E8FEB86659FD93)
+    return near, _STRENGTH[near >> np.uint64(48)] + PARAGRAPH * (data == 10)
 
 
 def _join(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -51,14 +51,15 @@ def tree(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
     if not len(data):
         return []
-    strength = _strengths(data)
-    levels, hashes, offsets = [], _TABLE[data], np.arange(len(data))
-    ends = strength
+    hashes, ends = _boundaries(data)
+    levels, offsets = [], np.arange(len(data))
     for level in range(1, LEVELS):
         cuts = np.flatnonzero(ends[:-1] >= level) + 1
         starts = np.r_[0, cuts]
-        sizes = np.diff(np.r_[starts, len(hashes)])
-        hashes = _join(hashes, starts, sizes)
+        if levels:
+            hashes = _join(hashes, starts, np.diff(np.r_[starts, len(hashes)]))
+        else:  # overlapping triples of bytes keep the order without their places
+            hashes = np.add.reduceat(hashes, starts)
         offsets, ends = offsets[starts], ends[np.r_[cuts - 1, len(ends) - 1]]
         levels.append((offsets, hashes))
         if len(hashes) == 1:
