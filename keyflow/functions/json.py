@@ -34,8 +34,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to a variant; null when the text is not JSON."""
-    return F.try_parse_json(_col(text))
+    """JSON text to a variant; null when the text is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed as the
+    first element of an array whose second is a hash of the text: text after the value breaks the
+    array, or puts something else in the second place.
+    """
+    t = _col(text)
+    seal = F.xxhash64(t)
+    sealed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.filter(F.array(sealed), lambda v: F.try_variant_get(v, "$[1]", "bigint") == seal)
+    return F.variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def kind(v: Column, path: str) -> Column:
@@ -195,7 +204,10 @@ def decode_columns(
         if how == "text":
             scalar = (k == "STRING") | is_number_kind(k)
             ok = ok & (k.isNull() | (k == "VOID") | scalar)
-            values.append((n, F.when(scalar, s_)))
+            # The parser rewrites numbers such as 1.50 and 1e3; their own text is in the payload.
+            literal = F.regexp_extract(text, rf'"{n}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+            written = F.when(is_number_kind(k) & (literal != ""), literal).otherwise(s_)
+            values.append((n, F.when(scalar, written)))
         else:
             text_ok = (k == "STRING") & s_.rlike(INTEGER_TEXT)
             value = (

@@ -4,7 +4,7 @@ Two rules exist because the jobs they serve count differently:
 
 * words: lower-case with full Unicode case mapping, then take the runs of Unicode word
   characters (letters, marks, decimal digits, letter numbers, connector punctuation and join
-  controls). Java's ``(?U)\\w`` is exactly that class, so the split runs in the JVM regex engine.
+  controls). Java's own word class also has symbols made from letters, such as circled ones.
 * spaces: cut at each U+0020 only, keeping case, punctuation, tabs and carriage returns.
 
 Both drop empty pieces by default. ``keep_empty=True`` reproduces ``String.split`` of the JVM:
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode word characters of the JVM regex engine in Unicode mode.
-WORD_RUN = r"(?U)\w+"
-NON_WORD_RUN = r"(?U)\W+"
+# Letters, marks, decimal digits, letter numbers, connector punctuation and join controls.
+WORD_CLASS = r"\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}\x{200C}\x{200D}"
+WORD_RUN = f"[{WORD_CLASS}]+"
+NON_WORD_RUN = f"[^{WORD_CLASS}]+"
 # Trailing separators that String.split would discard.
-TRAILING_NON_WORD = r"(?U)(?<!\W)\W++\z"
+TRAILING_NON_WORD = rf"(?<![^{WORD_CLASS}])[^{WORD_CLASS}]++\z"
 
 
 def _col(c: Column | str) -> Column:

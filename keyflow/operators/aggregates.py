@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from keyflow.operators.scans import Running, running
 
 
+def exact_sum(value: Column | str) -> Column:
+    """Sum of whole numbers as a long.
+
+    Adds up as decimals, so only a total that doesn't fit raises, not a partial sum on the way to
+    it, which depends on how rows are split into tasks.
+    """
+    column = F.col(value) if isinstance(value, str) else value
+    return F.sum(column.cast("decimal(38,0)")).cast("long")
+
+
 def sum_by_key(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
     """Sum of ``value`` per key; totals never expire.
 
     Partial sums per task precede the shuffle, so a hot key costs one row per task. Overflow
     raises under ANSI mode rather than wrapping.
     """
-    return df.groupBy(key).agg(F.sum(value).alias(out))
+    return df.groupBy(key).agg(exact_sum(value).alias(out))
 
 
 def running_changelog(
@@ -27,8 +37,12 @@ def running_changelog(
     value: Column,
     out: str = "total",
 ) -> DataFrame:
-    """The series of totals each key passes through, one row per input row."""
-    return running(df, keys, order, blocks, [Running(out, "sum", value)])
+    """The series of totals each key passes through, one row per input row.
+
+    Totals are longs, added up as decimals: only a total that doesn't fit raises.
+    """
+    totals = running(df, keys, order, blocks, [Running(out, "sum", value.cast("decimal(38,0)"))])
+    return totals.withColumn(out, F.col(out).cast("long"))
 
 
 def latest_by_key(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.aggregates import exact_sum
 from keyflow.operators.scans import Running, offset_blocks, running
 
 # Offsets per block of the per-partition stream-time scan.
@@ -53,5 +54,5 @@ def flag_late(
 def windowed_sum(kept: DataFrame, key: str, value: str) -> DataFrame:
     """Sum and count of ``value`` per key and window over records already windowed."""
     return kept.groupBy(key, "window_start", "window_end").agg(
-        F.sum(value).alias("total"), F.count(F.lit(1)).alias("n")
+        exact_sum(value).alias("total"), F.count(F.lit(1)).alias("n")
     )
