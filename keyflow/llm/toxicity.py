@@ -9,6 +9,7 @@ of the whole chain at the cost of its marked words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -97,7 +98,7 @@ def fit(documents: Iterable[tuple[str | None, int]]) -> Model:
     """Fit a model to (text, toxic) pairs.
 
     Words are labelled first: toxic if they stand in a toxic document and have a feature that is
-    found in three or more toxic documents and at least ten times as often there as elsewhere.
+    found in more toxic documents than chance explains, and ten times as often there as elsewhere.
     """
     words = [(WORD.findall(text or ""), int(toxic)) for text, toxic in documents]
     number = Counter(toxic for _, toxic in words)
@@ -105,7 +106,11 @@ def fit(documents: Iterable[tuple[str | None, int]]) -> Model:
     for tokens, toxic in words:
         seen[toxic].update({f for w in set(tokens) for f in features(w)})
     rate = lambda f: (seen[1][f] / max(1, number[1])) / ((seen[0][f] + 0.5) / max(1, number[0]))
-    names = [f for f, n in seen[1].items() if n >= 3 and rate(f) >= 10]
+    # A feature found n times is in toxic documents only by chance with probability share ** n. From
+    # this n on, less than one of all features is.
+    share = (number[1] + 1) / (len(words) + 2)
+    least = max(3, math.ceil(math.log(len(seen[0] | seen[1]) + 1) / -math.log(share)))
+    names = [f for f, n in seen[1].items() if n >= least and rate(f) >= 10]
     index = {f: i for i, f in enumerate(sorted(names))}
     if not index:
         return Model({}, -8.0, np.zeros((2, 2)), (-4.0, 0.0, 0.0))

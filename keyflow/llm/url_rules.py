@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BAD = "label:bad"
+MIN_LIFT = 1.2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,6 +54,7 @@ def policy_match(host: Column, path: Column, policy: Sequence[tuple[str, str]])
 def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5) -> DataFrame:
     """Rules ``tokens, confidence, support`` from ``labelled (url, bad)``.
 
+    URLs with a rule's tokens are bad at least :data:`MIN_LIFT` times as often as all URLs.
     A rule is dropped if a part of it is a rule of at least the same confidence. Rows with a null
     url or label teach nothing; without labelled rows there are no rules.
     """
@@ -62,7 +64,9 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence:
         F.when(F.col("bad"), F.concat(items, F.array(F.lit(BAD)))).otherwise(items).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
+    rules = model.associationRules.where(
+        (F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= MIN_LIFT)
+    ).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", "support"
     )
     parts = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
