@@ -14,11 +14,13 @@ in a non-empty segment with a probability of 0.39 or more, so a pair escapes all
 probability below 1e-13.
 
 Pairs are then verified on their whole shingle sets. Texts with equal sets count as one node
-throughout, so exact copies cost nothing. Each node is first compared with the smallest node of
-the buckets it shares most often, which joins a group of any size with one comparison a member. In
-buckets that still hold several groups, each node is then compared with its neighbours in
-:data:`SHUFFLES` random orders. A pair alone in a bucket is always compared; a member of a large
-group meets new members of it in every bucket they share. So the pairs of a bucket are never listed.
+throughout, so exact copies cost nothing. Each bucket is led by the node whose other buckets are
+fullest, as a rule the text that a group's members were made from. Each node is first compared with
+the leader it meets most often, which joins a group of any size with one comparison a member. In
+buckets that still hold several groups, nodes are then sorted by what their sketches hold in the
+segments that follow, and each is compared with its neighbours. Similar texts agree there, too, so
+they lie side by side in some of the buckets they share, however many texts a common passage puts
+between them in others. So the pairs of a bucket are never listed.
 """
 
 from __future__ import annotations
@@ -39,18 +41,22 @@ SMALL_BAND, SMALL_SEGMENTS = 64, 256
 #: Of a text's segments, one in so many, the most frequent ones, isn't looked up: similar texts
 #: agree in more segments than that, while unrelated texts that share a passage rarely do.
 COMMON_SHARE = 7
-#: Random orders in which neighbours in a bucket are compared.
-SHUFFLES = 3
+#: Following segments that a bucket is sorted by, each first in one order, and the bits kept of each.
+FOLLOWING, BITS = 3, 21
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bucket keys of one text: a hash of (band, segment, parity of the segment) per segment."""
+def sketch(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys of one text and its place in each bucket.
+
+    A key is a hash of (band, segment, parity of the segment), a place holds some bits of the keys
+    of the next segments in the band.
+    """
     size = len(shingles)
     if not size:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     top = size.bit_length() - 1
     bands = [top, top - 1] if top and 3 * size < 4 << top else [top]
-    keys = []
+    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for band in bands:
         small = 1 << band < SMALL_BAND
         among = SMALL_SEGMENTS if small else max(SEGMENTS, int(0.89 * (1 << band)))
@@ -63,27 +69,32 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
             starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
             parity = np.bitwise_xor.reduceat(values, starts)
             keys.append(mix(parity + segment[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band + 1)))
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, dtype=np.int64)
+            place = np.zeros(len(starts), np.uint64)
+            for step in range(1, FOLLOWING + 1):
+                place = (place << np.uint64(BITS)) | (np.roll(keys[-1], -step) >> np.uint64(64 - BITS))
+            places.append(place)
+    return np.concatenate(keys).view(np.int64), np.concatenate(places).view(np.int64)
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """``id, n_shingles, node, keys`` per row of ``docs (id, text)``; no node without words."""
+    """``id, n_shingles, node, keys, places`` per row of ``docs (id, text)``; no node without words."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, sketches = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 nodes.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None)
-                keys.append(sketch(shingles))
+                sketches.append(sketch(shingles))
+            lists = [pa.array([s[i] for s in sketches], pa.list_(pa.int64())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "node", "keys"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *lists],
+                ["id", "n_shingles", "node", "keys", "places"],
             )
 
-    return docs.mapInArrow(work, f"id {kind}, n_shingles long, node long, keys array<long>")
+    return docs.mapInArrow(work, f"id {kind}, n_shingles long, node long, keys array<long>, places array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -139,7 +150,9 @@ def near_duplicate_groups(
     profiles = _profiles(docs, width).checkpoint()
     known = profiles.where("id is not null and node is not null")
 
-    keys = known.select(F.explode("keys").alias("key"), "node", F.size("keys").alias("n_keys"))
+    keys = known.select(F.explode(F.arrays_zip("keys", "places")).alias("at"), "node", F.size("keys").alias("n_keys")).select(
+        F.col("at.keys").alias("key"), F.col("at.places").alias("place"), "node", "n_keys"
+    )
     shared = (
         keys.groupBy("key")
         .agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("uses"))
@@ -151,8 +164,9 @@ def near_duplicate_groups(
         keys.join(shared, "key")
         .distinct()
         .withColumn("rank", F.row_number().over(rare_first))
+        .withColumn("weight", F.sum(F.log2("uses")).over(Window.partitionBy("node")))
         .where(F.col("rank") > F.floor(F.col("n_keys") / COMMON_SHARE))
-        .select("key", "node")
+        .select("key", "place", "node", "weight")
         .checkpoint()
     )
     sets = (
@@ -162,7 +176,7 @@ def near_duplicate_groups(
         .checkpoint()
     )
 
-    leaders = buckets.groupBy("key").agg(F.min("node").alias("leader"))
+    leaders = buckets.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
     closest = (
         buckets.join(leaders, "key").where("node != leader")
         .groupBy("node", "leader").count()
@@ -172,14 +186,17 @@ def near_duplicate_groups(
     links = _linked(closest, sets, percent).checkpoint()
     first = connected_components(links)
 
-    placed = buckets.join(first, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = buckets.join(first, "node", "left").select("key", "place", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(mixed.select("key"), "key")
-    orders = [Window.partitionBy("key").orderBy(F.xxhash64("node", "key", F.lit(turn))) for turn in range(SHUFFLES)]
-    neighbours = [F.lead(F.struct("node", "component")).over(order).alias(f"next{turn}") for turn, order in enumerate(orders)]
+    nexts = []
+    for turn in range(FOLLOWING):
+        turned = F.shiftleft("place", BITS * turn + 1).bitwiseOR(F.shiftrightunsigned("place", BITS * (FOLLOWING - turn)))
+        order = Window.partitionBy("key").orderBy(turned, F.xxhash64("node", "key"))
+        nexts.append(F.lead(F.struct("node", "component")).over(order))
     beside = (
-        placed.select("node", "component", *neighbours)
-        .select("node", "component", F.explode(F.array(*[f"next{turn}" for turn in range(SHUFFLES)])).alias("next"))
+        placed.select("node", "component", F.array(*nexts).alias("nexts"))
+        .select("node", "component", F.explode("nexts").alias("next"))
         .where("component != next.component")
         .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
         .distinct()
