@@ -19,11 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions.codecs import be_long, utf8_text
 from keyflow.functions.json import settled
 from keyflow.operators.changes import event_columns, in_namespace, with_token
+from keyflow.operators.joins import versioned_join
 from keyflow.operators.records import RECORD_ID
 from keyflow.plans import files, movies, words
 from keyflow.sources.tables import read_table_stream
 from keyflow.streaming import delivery
-from keyflow.streaming.state import JOINED, LATEST_STATE, LOOKED_UP, VERSION_STATE, join_versions, lookup_latest
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -234,58 +234,112 @@ def start_tx_word_count(records: DataFrame, out: str, checkpoint: str, trigger:
     return _start(tx.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
-# Versioned join on streams: one current movie per id in state.
+# Joins of a stream with a table that changes keep current.
+
+PLACE = ["movie_id", "timestamp", "partition", "offset"]
+#: Batches after which the current table is written whole again, so that a batch reads few folders.
+WHOLE_EVERY = 50
+#: A time before every record's.
+BEGINNING = "0001-01-01 00:00:00"
+
+
+def _latest_rows(changes: DataFrame) -> DataFrame:
+    """The last change per id, deletes included."""
+    last = F.max_by(F.struct(*changes.columns), F.struct("timestamp", "partition", "offset"))
+    return changes.groupBy("movie_id").agg(last.alias("last")).select("last.*")
+
+
+def _start_table_join(
+    changes: DataFrame, arrivals: DataFrame, result: list, out: str, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Join ``arrivals`` with the table that ``changes`` keep current, one micro-batch at a time.
+
+    Both hold the ``PLACE`` columns; ``changes`` also ``deleted`` and the table's columns. An arrival
+    meets the table as it stands at its time: the last change before it in the batch, else the row
+    kept from earlier batches. A change that is older than the kept row is ignored. Rows kept are
+    committed together with the batch's output, one per changed id. The scan within a batch is
+    split, so an id may have any number of rows.
+    """
+    fields = [c for c in changes.columns if c not in PLACE]
+    both = changes.select(*PLACE, F.struct(*fields).alias("change")).unionByName(
+        arrivals.select(*PLACE, F.struct(*[c for c in arrivals.columns if c not in PLACE]).alias("arrival")),
+        allowMissingColumns=True,
+    )
+    order = F.struct("timestamp", "partition", "offset")
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if delivery.is_committed(spark, out, batch_id):
+            return
+        batch = batch.persist()
+        new = batch.where("change is not null").select(*PLACE, "change.*")
+        rows = batch.where("arrival is not null").select(*PLACE, "arrival.*")
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
+        whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+        kept = delivery.read_batches(spark, out, "table", schema).where(F.col("batch_id").between(whole, batch_id - 1))
+        kept = kept.select(*new.columns)
+        current = _latest_rows(kept.join(batch.select("movie_id").distinct(), "movie_id", "left_semi"))
+        newer = new.join(current.select("movie_id", order.alias("held")), "movie_id", "left").where(
+            F.col("held").isNull() | (order > F.col("held"))
+        )
+        table = newer.select(*new.columns).union(
+            current.withColumn("timestamp", F.lit(BEGINNING).cast("timestamp")).select(*new.columns)
+        )
+        ties = ["partition", "offset"]
+        joined = versioned_join(
+            table, rows, "movie_id", "timestamp", ties, ties, [f for f in fields if f != "deleted"], "deleted"
+        )
+        joined = joined.where(F.col("version").isNotNull()).select(*result)
+        changed = _latest_rows(new if batch_id % WHOLE_EVERY else new.union(kept))
+        delivery.write_batch({"joined": joined, "table": changed}, out, batch_id)
+        batch.unpersist()
+
+    return _start(both.writeStream.foreachBatch(join), checkpoint, trigger)
+
+
+RATED = "partition int, offset long, id string, title string, releaseYear string, ratedMovie long"
+
+
+def joined_result(spark: SparkSession, out: str, schema: str = RATED) -> DataFrame:
+    """The joined rows of all committed batches."""
+    return delivery.read_batches(spark, out, "joined", schema).drop("batch_id")
+
 
 def start_versioned_join(
     movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Union both topics tagged by side, keyed by movie id, and join in state per key.
+    """Join ratings on arrival with the current movie of their key.
 
     Equals the batch join when micro-batches arrive in event-time order.
     """
-    m = movies.movie_changes(movies.decode_payloads(distinct_stream(movie_stream), movies.MOVIE_FIELDS)).select(
-        "movie_id", "timestamp", F.lit(0).alias("side"), "partition", "offset", "deleted", "title", "releaseYear",
-        F.lit(None).cast("long").alias("rating"),
-    )
+    m = movies.movie_changes(movies.decode_payloads(movie_stream, movies.MOVIE_FIELDS))
     r = movies.decode_payloads(distinct_stream(rating_stream), movies.RATING_FIELDS)
     r = r.where(F.col("key").isNotNull() & F.col("valid")).select(
-        utf8_text("key").alias("movie_id"), "timestamp", F.lit(1).alias("side"), "partition", "offset",
-        F.lit(None).cast("boolean").alias("deleted"), F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("releaseYear"), "rating",
-    )
-    joined = m.unionByName(r).groupBy("movie_id").applyInPandasWithState(
-        join_versions, JOINED, VERSION_STATE, "append", "NoTimeout"
+        utf8_text("key").alias("movie_id"), "timestamp", "partition", "offset", "rating"
     )
-    return _start(joined.writeStream.format("parquet").option("path", out), checkpoint, trigger)
-
+    result = [
+        "partition", "offset", F.col("movie_id").alias("id"), F.col("version.title").alias("title"),
+        F.col("version.releaseYear").alias("releaseYear"), F.col("rating").alias("ratedMovie"),
+    ]
+    return _start_table_join(m, r, result, out, checkpoint, trigger)
 
-# Latest-rating lookup while ratings keep changing.
 
 def start_latest_join(
     movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Join movie records on arrival with the latest rating of the id their payload names.
-
-    Ratings are keyed by movie id and movies look up by the id in their payload, so one stateful
-    operator keyed by id holds the latest rating per id. Each micro-batch costs its own rows, not
-    the size of the ratings table.
-    """
-    r = movies.rating_changes(movies.decode_payloads(distinct_stream(rating_stream), movies.RATING_FIELDS)).select(
-        F.col("rkey").alias("movie_id"), F.lit(0).alias("side"), F.unix_micros("timestamp").alias("ts"),
-        "partition", "offset", "deleted", "rating",
-        F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("releaseYear"),
+    """Join movie records on arrival with the latest rating of the id their payload names."""
+    r = movies.rating_changes(movies.decode_payloads(rating_stream, movies.RATING_FIELDS)).select(
+        F.col("rkey").alias("movie_id"), "timestamp", "partition", "offset", "deleted", "rating"
     )
     m = movies.decode_payloads(distinct_stream(movie_stream), movies.MOVIE_FIELDS)
     m = m.where(F.col("valid") & F.col("id").isNotNull()).select(
-        F.col("id").alias("movie_id"), F.lit(1).alias("side"), F.unix_micros("timestamp").alias("ts"),
-        "partition", "offset", F.lit(None).cast("boolean").alias("deleted"), F.lit(None).cast("long").alias("rating"),
-        utf8_text("key").alias("key"), "title", "releaseYear",
-    )
-    joined = r.unionByName(m).groupBy("movie_id").applyInPandasWithState(
-        lookup_latest, LOOKED_UP, LATEST_STATE, "append", "NoTimeout"
+        F.col("id").alias("movie_id"), "timestamp", "partition", "offset", utf8_text("key").alias("key"), "title", "releaseYear"
     )
-    return _start(joined.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    result = [
+        "key", "partition", "offset", F.col("movie_id").alias("id"), "title", "releaseYear",
+        F.col("version.rating").alias("ratedMovie"),
+    ]
+    return _start_table_join(r, m, result, out, checkpoint, trigger)
 
 
 # Named queries: replay a table folder as a stream and return what was committed.
@@ -369,7 +423,7 @@ def stream_versioned_join(spark: SparkSession, base: str) -> DataFrame:
         spark, "stream_versioned_join",
         lambda o, c: start_versioned_join(read_table_stream(spark, base, "movie_log"), read_table_stream(spark, base, "rating_log"), o, c),
     )
-    return spark.read.parquet(out)
+    return joined_result(spark, out)
 
 
 def stream_latest_join(spark: SparkSession, base: str) -> DataFrame:
@@ -378,4 +432,4 @@ def stream_latest_join(spark: SparkSession, base: str) -> DataFrame:
         spark, "stream_latest_join",
         lambda o, c: start_latest_join(read_table_stream(spark, base, "movie_log"), read_table_stream(spark, base, "rating_log"), o, c),
     )
-    return spark.read.parquet(out)
+    return joined_result(spark, out, f"key string, {RATED}")

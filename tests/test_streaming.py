@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -156,7 +159,45 @@ def test_stream_versioned_join_in_time_order_equals_batch(spark, sf001, run):
         read_stream_folder(spark, mfolder, ENVELOPE_SCHEMA), read_stream_folder(spark, rfolder, ENVELOPE_SCHEMA),
         f"{run}/out", f"{run}/ck",
     ).awaitTermination()
-    assert spark_rows(spark.read.parquet(f"{run}/out")) == spark_rows(movies.rated_movies_versioned_join(spark, sf001))
+    assert spark_rows(jobs.joined_result(spark, f"{run}/out")) == spark_rows(movies.rated_movies_versioned_join(spark, sf001))
+
+
+def _join_in_turns(spark, run: str, turns: list[tuple[pa.Table, pa.Table]]):
+    """Run the versioned join once per turn, restarted each time, on the (movies, ratings) added in it."""
+    folders = [tempfile.mkdtemp(prefix="turns-", dir="/tmp") for _ in range(2)]
+    for i, tables in enumerate(turns):
+        for folder, table in zip(folders, tables):
+            pq.write_table(table, os.path.join(folder, f"{i}.parquet"))
+        jobs.start_versioned_join(
+            *[read_stream_folder(spark, f, ENVELOPE_SCHEMA) for f in folders], f"{run}/out", f"{run}/ck"
+        ).awaitTermination()
+    return jobs.joined_result(spark, f"{run}/out")
+
+
+def test_stream_versioned_join_restarted_in_time_order_equals_batch(spark, sf001, run):
+    logs = [pq.read_table(table_path(sf001, name)) for name in ("movie_log", "rating_log")]
+    times = pc.drop_null(logs[1]["timestamp"])
+    cut = times.take(pc.sort_indices(times))[len(times) // 2]
+    turns = [tuple(t.filter(keep(t["timestamp"], cut)) for t in logs) for keep in (pc.less, pc.greater_equal)]
+    assert spark_rows(_join_in_turns(spark, run, turns)) == spark_rows(movies.rated_movies_versioned_join(spark, sf001))
+
+
+def test_late_older_movie_never_replaces_a_newer_one(spark, sf001, run):
+    schema = pq.read_schema(table_path(sf001, "movie_log"))
+
+    def log(*rows):  # records made up for the test: (offset, second, payload)
+        made = [
+            {"topic": "t", "partition": 0, "offset": o, "timestamp": dt.datetime(2024, 1, 1, 0, 0, s), "key": b"1", "value": v}
+            for o, s, v in rows
+        ]
+        return pa.Table.from_pylist(made, schema=schema)
+
+    got = _join_in_turns(spark, run, [
+        (log((0, 30, b'{"id":"1","title":"new"}')), log()),
+        (log((1, 10, b'{"id":"1","title":"old"}')), log((0, 20, b'{"id":"1","rating":4}'), (1, 50, b'{"id":"1","rating":5}'))),
+        (log((2, 55, None)), log((2, 52, b'{"id":"1","rating":6}'), (3, 58, b'{"id":"1","rating":7}'))),
+    ])
+    assert sorted((r.offset, r.title, r.ratedMovie) for r in got.collect()) == [(0, "new", 4), (1, "new", 5), (2, "new", 6)]
 
 
 def test_snapshot_failed_publish_keeps_previous(spark, sf001, run):
@@ -224,7 +265,7 @@ def test_stream_latest_join_in_one_batch_equals_batch_lookup(spark, sf001, run):
         read_stream_folder(spark, mfolder, ENVELOPE_SCHEMA), read_stream_folder(spark, rfolder, ENVELOPE_SCHEMA),
         f"{run}/out", f"{run}/ck",
     ).awaitTermination()
-    got = spark.read.parquet(f"{run}/out")
+    got = jobs.joined_result(spark, f"{run}/out")
     batch = movies.rated_movies_latest_join(spark, sf001)
     ratings = movies.rating_records(spark, sf001).where(F.col("key").isNotNull() & (F.col("valid") | F.col("value").isNull()))
     last_rating = ratings.groupBy(F.make_valid_utf8(F.col("key").cast("string")).alias("id")).agg(F.max("timestamp").alias("last"))
