@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.codecs import be_long, utf8_text
 from keyflow.functions.json import settled
+from keyflow.operators.aggregates import exact_sum
 from keyflow.operators.changes import event_columns, in_namespace, with_token
 from keyflow.operators.joins import versioned_join
 from keyflow.operators.records import RECORD_ID
+from keyflow.operators.windows import flag_late
 from keyflow.plans import files, movies, words
 from keyflow.sources.tables import read_table_stream
 from keyflow.streaming import delivery
@@ -72,7 +74,7 @@ def counted(records: DataFrame) -> DataFrame:
 
 
 def start_sensor_totals(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    totals = counted(distinct_stream(records)).groupBy("device").agg(F.sum("value").alias("total"))
+    totals = counted(distinct_stream(records)).groupBy("device").agg(exact_sum("value").alias("total"))
     return _start(totals.writeStream.outputMode("update").foreachBatch(_changelog_sink(out)), checkpoint, trigger)
 
 
@@ -80,27 +82,50 @@ def sensor_totals_result(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(delivery.read_batches(spark, out, "changes", "device string, total long"), ["device"], ["total"])
 
 
-# Windowed sum with a zero-delay watermark.
+# Windowed sum with a lateness cut-off per topic partition.
+
+SUMS = "device string, window_start timestamp, window_end timestamp, total decimal(38,0), n long"
+#: Per topic partition the highest timestamp so far and the first offset that has it.
+REACHED = "topic string, partition int, time timestamp, at long"
+
 
 def start_windowed_sum(
     records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, size: str = "20 seconds"
 ) -> StreamingQuery:
-    timed = records.withWatermark("timestamp", "0 seconds")
-    w = F.window("timestamp", size)
-    sums = (
-        counted(distinct_stream(timed))
-        .groupBy("device", w.alias("w"))
-        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
-        .select("device", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "n")
-    )
-    return _start(sums.writeStream.outputMode("update").foreachBatch(_changelog_sink(out)), checkpoint, trigger)
+    """Sum values per device and window, and drop records that arrive after their window closed.
+
+    A record is dropped only if one with a lower offset in its partition has reached the end of its
+    window, so a partition that runs ahead closes nothing in the others. In offset order this is
+    the batch rule; in any other order a few more records count. Each batch commits its own sums,
+    which are added up on reading, and one row per partition with the time reached.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if delivery.is_committed(spark, out, batch_id):
+            return
+        batch = batch.persist()
+        before = delivery.read_batches(spark, out, "reached", REACHED).where(F.col("batch_id") == batch_id - 1)
+        before = before.select("topic", "partition", "time", "at")
+        closed = (F.col("window_end") <= F.col("time")) & (F.col("at") < F.col("offset"))
+        kept = flag_late(batch, size).where(~F.col("late")).join(before, ["topic", "partition"], "left")
+        sums = kept.where(~F.coalesce(closed, F.lit(False))).groupBy("device", "window_start", "window_end").agg(
+            F.sum(F.col("value").cast("decimal(38,0)")).alias("total"), F.count(F.lit(1)).alias("n")
+        )
+        times = before.union(batch.select("topic", "partition", "timestamp", "offset"))
+        first = F.max_by(F.struct("time", "at"), F.struct("time", -F.col("at")))
+        reached = times.groupBy("topic", "partition").agg(first.alias("r")).select("topic", "partition", "r.*")
+        delivery.write_batch({"sums": sums, "reached": reached}, out, batch_id)
+        batch.unpersist()
+
+    return _start(counted(distinct_stream(records)).writeStream.foreachBatch(fold), checkpoint, trigger)
 
 
 def windowed_sum_result(spark: SparkSession, out: str) -> DataFrame:
-    schema = "device string, window_start timestamp, window_end timestamp, total long, n long"
-    return latest_per_key(
-        delivery.read_batches(spark, out, "changes", schema), ["device", "window_start"], ["window_end", "total", "n"]
-    ).select("device", "window_start", "window_end", "total", "n")
+    """The committed sums of all batches, added up per device and window."""
+    return delivery.read_batches(spark, out, "sums", SUMS).groupBy("device", "window_start", "window_end").agg(
+        F.sum("total").cast("long").alias("total"), F.sum("n").alias("n")
+    )
 
 
 # Current state of the movie collection, folded in streaming state.
@@ -364,7 +389,7 @@ def stream_sensor_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_windowed_sum(spark: SparkSession, base: str) -> DataFrame:
-    """Windowed sum per device with a watermark as the lateness cut-off."""
+    """Windowed sum per device, with the time each partition has reached as the lateness cut-off."""
     out = _run(spark, "stream_windowed_sum", lambda o, c: start_windowed_sum(read_table_stream(spark, base, "readings"), o, c))
     return windowed_sum_result(spark, out)
 

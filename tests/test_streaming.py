@@ -68,18 +68,25 @@ def test_sensor_totals_equal_batch(spark, data_dir, run):
     assert spark_rows(got) == spark_rows(sensors.sensor_running_sum(spark, data_dir))
 
 
-def test_windowed_sum_within_bounds(spark, sf001, run):
-    folder, _ = _stage(sf001, "readings", 4)
+@pytest.mark.parametrize("order", [None, "offset"])
+def test_windowed_sum_within_bounds(spark, data_dir, run, order):
+    """All that the batch rule keeps counts; of what it drops, some may. In offset order both agree."""
+    folder, _ = _stage(data_dir, "readings", 4, order)
     src = read_stream_folder(spark, folder, ENVELOPE_SCHEMA, max_files=1)
     jobs.start_windowed_sum(src, f"{run}/out", f"{run}/ck").awaitTermination()
     got = {(r.device, r.window_start): (r.total, r.n) for r in jobs.windowed_sum_result(spark, f"{run}/out").collect()}
-    strict = {(r.device, r.window_start): (r.total, r.n) for r in sensors.sensor_windowed_sum(spark, sf001).collect()}
-    w = sensors.windowed_readings(spark, sf001).groupBy("device", "window_start").agg(F.count(F.lit(1)).alias("full"))
-    full = {(r.device, r.window_start): r.full for r in w.collect()}
-    for k, (total, n) in strict.items():
-        assert k in got
-    for k, (total, n) in got.items():
-        assert n <= full[k]
+    late, value = F.col("late"), F.col("value")
+    bounds = sensors.windowed_readings(spark, data_dir).groupBy("device", "window_start").agg(
+        F.count_if(~late).alias("strict_n"), F.count("*").alias("full_n"),
+        F.sum(F.when(late, 0).otherwise(value).cast("decimal(38,0)")).alias("total"),
+        F.sum(F.when(late & (value < 0), value).otherwise(0).cast("decimal(38,0)")).alias("low"),
+        F.sum(F.when(late & (value > 0), value).otherwise(0).cast("decimal(38,0)")).alias("high"),
+    ).collect()
+    assert got.keys() <= {(r.device, r.window_start) for r in bounds}
+    for r in bounds:
+        total, n = got.get((r.device, r.window_start), (0, 0))
+        assert r.strict_n <= n <= (r.strict_n if order else r.full_n)
+        assert r.low <= total - r.total <= r.high
 
 
 def test_change_current_ignores_order_and_restarts(spark, data_dir, run):
