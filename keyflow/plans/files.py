@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import object_fields, object_ok, parse, settled, wrap_envelope
+from keyflow.functions.json import decode_columns, object_ok, parse, settled, wrap_envelope
 from keyflow.plans.movies import MOVIE_FIELDS, RATING_FIELDS
 from keyflow.sources.tables import read_table
 
@@ -21,15 +21,20 @@ RATING_FILES = "/ratings-"
 LINE_END = "\r\n|\r|\n"
 
 
-def _elements(body: Column) -> Column:
-    text = F.when(body.startswith(BOM), F.substring(body, 2, 1 << 30)).otherwise(body)
-    return F.try_variant_get(parse(text), "$", "array<variant>")
+# A JSON object without objects inside. Braces in strings don't count.
+FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+
 
+def _elements(body: Column) -> Column:
+    """The texts of an array's elements; null when ``body`` isn't an array of flat objects.
 
-def ok_of(arr: str, fields: dict[str, str]):
-    """True when the parsed array holds only elements meeting the field rules."""
-    a = F.col(arr)
-    return (a.isNotNull() & F.forall(a, lambda e: object_ok(e, fields))).alias("_ok")
+    Splitting the text keeps every parsed value small, as one parsed value can't hold a large file.
+    """
+    text = F.when(body.startswith(BOM), F.substring(body, 2, 1 << 30)).otherwise(body)
+    found = F.regexp_extract_all(text, F.lit(FLAT_OBJECT), F.lit(0))
+    frame = F.regexp_replace(F.regexp_replace(text, FLAT_OBJECT, "x"), r"[ \t\r\n]+", "")
+    expected = F.concat(F.lit("["), F.array_join(F.array_repeat(F.lit("x"), F.size(found)), ","), F.lit("]"))
+    return F.when(frame == expected, found)
 
 
 def load_array_files(files: DataFrame, fields: dict[str, str]) -> tuple[DataFrame, DataFrame]:
@@ -37,13 +42,13 @@ def load_array_files(files: DataFrame, fields: dict[str, str]) -> tuple[DataFram
 
     Elements carry ``path``, ``pos`` and the decoded ``fields``.
     """
-    arr = _elements(F.col("body"))
-    checked = settled(files.select("path", arr.alias("_arr")).select("path", "_arr", ok_of("_arr", fields)))
+    texts = settled(files.select("path", _elements(F.col("body")).alias("_texts")))
+    parsed = settled(texts.select("path", "_texts", F.transform("_texts", parse).alias("_docs")))
+    sound = F.forall("_docs", lambda doc: object_ok(doc, fields))
+    checked = settled(parsed.select("path", "_texts", F.coalesce(sound, F.lit(False)).alias("_ok")))
     rejected = checked.where(~F.col("_ok")).select("path")
-    rows = checked.where("_ok").select("path", F.posexplode("_arr").alias("pos", "_e"))
-    e = F.col("_e")
-    loaded = rows.select("path", F.col("pos").cast("int").alias("pos"), *object_fields(e, fields))
-    return loaded, rejected
+    rows = checked.where("_ok").select("path", F.posexplode("_texts").alias("pos", "_text"))
+    return decode_columns(rows, F.col("_text"), fields).select("path", "pos", *fields), rejected
 
 
 def movie_load_from_files(spark: SparkSession, base: str) -> DataFrame:

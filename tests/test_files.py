@@ -149,3 +149,22 @@ def test_keyed_line_split(spark):
     df = spark.createDataFrame([('1,{"a":1,"b":2}',), ("nokey",), ("",), (" k ,v,w\r",)], "line string")
     got = [(r.key, r.value, r.valid) for r in meters.split_keyed_lines(df).collect()]
     assert got == [("1", '{"a":1,"b":2}', True), (None, None, False), (None, None, False), (" k ", "v,w\r", True)]
+
+
+def test_array_files_load_whole_or_not_at_all(spark):
+    # File bodies made up for the test.
+    good = {
+        "numbers": '[{"id":1.50,"title":"a {b} \\" ]"} , {"id":"2","releaseYear":1e3}]',
+        "empty": "[]",
+        "marked": '﻿[{"id":"3"}]',
+    }
+    bad = {
+        "tail": '[{"id":"1"}] x', "string": '["{}"]', "nested": '[{"id":{"a":1}}]', "comma": '[{"id":"1"},]', "null": None,
+        "gap": '[{"id":"1"} {"id":"2"}]', "word": "[x]", "object": '{"id":"1"}', "broken": '[{"id":"1"},{"id":}]',
+    }
+    table = spark.createDataFrame([*good.items(), *bad.items()], "path string, body string")
+    loaded, rejected = files.load_array_files(table, files.MOVIE_FIELDS)
+    assert {r.path for r in rejected.collect()} == set(bad)
+    assert sorted((r.path, r.pos, r.id, r.title, r.releaseYear) for r in loaded.collect()) == [
+        ("marked", 0, "3", None, None), ("numbers", 0, "1.50", 'a {b} " ]', None), ("numbers", 1, "2", None, "1e3"),
+    ]
