@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.llm.batches import small
 from keyflow.llm.components import connected_components
 from keyflow.llm.shingles import mix, shingle_set
 
@@ -81,7 +82,7 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sizes, nodes, sketches = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
@@ -105,7 +106,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             nodes, sets = [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)

@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.batches import small
+
 DIMENSIONS, BITS, HASHED = 3, 10, 1024
 END_OF_DOCUMENT = 1
 #: Documents whose keys set the range bounds, about.
@@ -122,12 +124,11 @@ def _tokenised(docs: DataFrame, vocabulary: bytes, with_ids: bool) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for whole in batches:
-            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
-                texts = [encoder.encode(text.as_py()) for text in batch.column("text")]
-                keys = content_keys(texts) << 32 | batch.column("tie").to_numpy()
-                ids = [x.tobytes() for x in texts] if with_ids else [None] * len(texts)
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["doc", "key", "ids"])
+        for batch in small(batches):
+            texts = [encoder.encode(text.as_py()) for text in batch.column("text")]
+            keys = content_keys(texts) << 32 | batch.column("tie").to_numpy()
+            ids = [x.tobytes() for x in texts] if with_ids else [None] * len(texts)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["doc", "key", "ids"])
 
     return docs.withColumn("tie", F.pmod(F.xxhash64("doc"), F.lit(1 << 32))).mapInArrow(work, f"doc {kind}, key long, ids binary")
 

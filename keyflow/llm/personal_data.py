@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.batches import small
+
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 8
 #: Texts that are read to fit the field, at most.
@@ -55,7 +57,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by start, then kind, in code points; spans of one kind don't overlap."""
     spans = [(a, 0, b) for a, b in _emails(text)]
     for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split("."))):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
@@ -200,7 +202,7 @@ def find_personal_data(docs: DataFrame, field: SpanField, text_col: str = "text"
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
-        for batch in batches:
+        for batch in small(batches):
             found = [find_spans(text.as_py(), field) for text in batch.column(text_col)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array([named(x[i]) for x in found], kind) for i in (0, 1))], [*batch.schema.names, *added]

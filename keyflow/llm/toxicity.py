@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.batches import small
+
 WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 #: Labelled documents that are read to fit a model, at most.
@@ -27,7 +29,7 @@ TRAINING_DOCUMENTS = 8000
 #: Words on each side of a marked word that training looks at.
 CONTEXT = 4
 #: Distinct words whose weights a worker keeps.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 def features(word: str) -> list[str]:
@@ -81,6 +83,14 @@ class Model:
         return float(1 / (1 + np.exp(-x)))
 
 
+class _Features(dict):
+    """Word to its features, each word kept once."""
+
+    def __missing__(self, word: str) -> list[str]:
+        self[word] = found = features(word)
+        return found
+
+
 class _Emissions(dict):
     """Word to emission, filled as words appear."""
 
@@ -100,11 +110,13 @@ def fit(documents: Iterable[tuple[str | None, int]]) -> Model:
     Words are labelled first: toxic if they stand in a toxic document and have a feature that is
     found in more toxic documents than chance explains, and ten times as often there as elsewhere.
     """
-    words = [(WORD.findall(text or ""), int(toxic)) for text, toxic in documents]
+    same: dict[str, str] = {}  # texts repeat most words, which are held once
+    words = [([same.setdefault(w, w) for w in WORD.findall(text or "")], int(toxic)) for text, toxic in documents]
+    parts = _Features()
     number = Counter(toxic for _, toxic in words)
     seen = (Counter(), Counter())
     for tokens, toxic in words:
-        seen[toxic].update({f for w in set(tokens) for f in features(w)})
+        seen[toxic].update({f for w in set(tokens) for f in parts[w]})
     rate = lambda f: (seen[1][f] / max(1, number[1])) / ((seen[0][f] + 0.5) / max(1, number[0]))
     # A feature found n times is in toxic documents only by chance with probability share ** n. From
     # this n on, less than one of all features is.
@@ -117,9 +129,10 @@ def fit(documents: Iterable[tuple[str | None, int]]) -> Model:
 
     # Windows round every marked word: feature numbers and labels by place.
     width = 2 * CONTEXT + 1
+    numbered = {w: [index[f] for f in found if f in index] for w, found in parts.items()}
     cells, gold = [], []
     for tokens, toxic in words:
-        marks = [[index[f] for f in features(w) if f in index] for w in tokens]
+        marks = [numbered[w] for w in tokens]
         for at in (i for i, m in enumerate(marks) if m):
             window = range(at - CONTEXT, at + CONTEXT + 1)
             row = len(gold)
@@ -220,7 +233,7 @@ def score_documents(docs: DataFrame, model: Model, threshold: float = 0.5, text_
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         known = _Emissions(model)
-        for batch in batches:
+        for batch in small(batches):
             scores, spans = [], []
             for text in batch.column(text_col):
                 text = text.as_py() or ""
