@@ -65,9 +65,9 @@ def event_columns(doc: Column) -> dict[str, Column]:
 def flatten_changes(events: DataFrame, text: str = "event") -> DataFrame:
     """One typed row per distinct event of a change-event table."""
     good, _ = split_valid(events, text)
-    once = one_per_token(good, text)
-    doc = parse(F.col(text))
-    cols = event_columns(doc)
+    # A column of its own keeps the parse from being repeated in every field.
+    once = one_per_token(good, text).withColumn("_doc", parse(F.col(text)))
+    cols = event_columns(F.col("_doc"))
     flat = once.select("token", text, "copies", *[c.alias(n) for n, c in cols.items()]).withColumn(
         "cluster_time", F.timestamp_seconds("t")
     )

@@ -90,13 +90,13 @@ def from_positions(df: DataFrame, positions: dict[int, int]) -> DataFrame:
 
 
 def deliver_by_key(df: DataFrame, key: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Place all rows of a key in one partition, sorted by ``order`` within it.
+    """Lay out rows so that one consumer per key reads that key's rows in ``order``.
 
-    This is the delivery contract of a keyed topic: one consumer sees a key's records in order.
-    It is the point of the operator that a key is not split; compute anything heavy before it.
+    A key's rows fill consecutive partitions, written as consecutive files, in ``order``. A key that
+    holds much of the data spans several of them, so no task sorts it whole.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return df.repartition(int(n), key).sortWithinPartitions(key, *order)
+    return df.repartitionByRange(int(n), key, *order).sortWithinPartitions(key, *order)
 
 
 def dedupe_by_identity(df: DataFrame, ids: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.json import decode_columns, object_ok, parse, settled, wrap_envelope
+from keyflow.operators.aggregates import latest_by_key
 from keyflow.plans.movies import MOVIE_FIELDS, RATING_FIELDS
 from keyflow.sources.tables import read_table
 
@@ -65,6 +66,19 @@ def rating_load_from_files(spark: SparkSession, base: str) -> DataFrame:
     return loaded.select("path", "pos", F.col("id").alias("key"), "id", "rating")
 
 
+def rated_movies_from_files(spark: SparkSession, base: str) -> DataFrame:
+    """Each rating of the rating files with the movie that the movie files hold for its id.
+
+    Of movies with the same id, the last in (path, position) order counts.
+    """
+    catalogue = latest_by_key(
+        movie_load_from_files(spark, base).where("id is not null"), "id", F.struct("path", "pos"), ["title", "releaseYear"], F.lit(False)
+    )
+    return rating_load_from_files(spark, base).join(catalogue, "id").select(
+        "path", "pos", "id", "title", "releaseYear", F.col("rating").alias("ratedMovie")
+    )
+
+
 def rejected_array_files(spark: SparkSession, base: str) -> DataFrame:
     """Array files of either kind that were rejected whole."""
     files = read_table(spark, base, "array_files")

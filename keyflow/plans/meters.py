@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.json import decode_columns
 from keyflow.operators.aggregates import latest_by_key
+from keyflow.operators.windows import window_bounds, windowed_sum
 from keyflow.plans import sql_fragments as sqlf
 from keyflow.sources.tables import read_table
 
 SEPARATOR = ","
 METER_FIELDS = {"meterId": "int", "temperature": "int"}
+WINDOW = "20 seconds"
 
 
 def split_keyed_lines(lines: DataFrame, text: str = "line", sep: str = SEPARATOR) -> DataFrame:
@@ -52,6 +54,18 @@ def meter_latest_temperature(spark: SparkSession, base: str) -> DataFrame:
     ).select("key", "temperature", "meterId", "file", "line_no")
 
 
+def meter_readings_by_window(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of temperatures per meter key and 20-second window of the time a line was sent.
+
+    Lines without a known time don't count, and no line is late.
+    """
+    events = decode_meter_events(spark, base).where(F.col("valid") & F.col("temperature").isNotNull())
+    times = read_table(spark, base, "meter_line_times").where("timestamp is not null").select("file", "line_no", "timestamp").distinct()
+    start, end = window_bounds("timestamp", WINDOW)
+    timed = events.join(times, ["file", "line_no"]).select("key", "temperature", start.alias("window_start"), end.alias("window_end"))
+    return windowed_sum(timed, "key", "temperature")
+
+
 # Cross-check SQL (DuckDB) restating what the jobs above return.
 _SPLIT = """(SELECT file, line_no, line,
        CASE WHEN strpos(line, ',') > 0 THEN left(line, strpos(line, ',') - 1) END AS key,
@@ -74,3 +88,13 @@ SELECT key, temperature, meterId, file, line_no FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY file DESC, line_no DESC) AS rn
   FROM {_DECODED} WHERE valid AND temperature IS NOT NULL) WHERE rn = 1
 """
+
+METER_READINGS_BY_WINDOW_SQL = f"""
+SELECT key, window_start, window_start + INTERVAL 20 SECOND AS window_end,
+       CAST(sum(temperature) AS BIGINT) AS total, count(*) AS n
+FROM (SELECT key, temperature,
+             time_bucket(INTERVAL 20 SECOND, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start
+      FROM {_DECODED} JOIN (SELECT DISTINCT * FROM meter_line_times) USING (file, line_no)
+      WHERE valid AND temperature IS NOT NULL AND timestamp IS NOT NULL)
+GROUP BY key, window_start
+"""

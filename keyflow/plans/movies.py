@@ -192,6 +192,23 @@ def rated_movies_latest_join(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def movie_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Number of ratings and average rating of every movie in the current catalogue.
+
+    Every rating with the movie's id as its key counts, not only the latest one. Ratings are
+    aggregated before the join, so a popular movie costs one row a task.
+    """
+    ratings = rating_records(spark, base).where(F.col("key").isNotNull() & F.col("valid") & F.col("rating").isNotNull())
+    # Decimal sums are exact, so the mean doesn't depend on the order of ratings.
+    total = F.sum(F.col("rating").cast("decimal(38,0)")).cast("double")
+    means = ratings.groupBy(utf8_text("key").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), (total / F.count(F.lit(1))).alias("mean_rating")
+    )
+    return latest_movie_table(spark, base).join(means, "id", "left").select(
+        "id", "title", "releaseYear", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "mean_rating"
+    )
+
+
 # Cross-check SQL (DuckDB) restating what the jobs above return.
 _MOVIES = sqlf.decoded("movie_log", MOVIE_FIELDS)
 _RATINGS = sqlf.decoded("rating_log", RATING_FIELDS)
@@ -294,3 +311,10 @@ SELECT {_KEY} AS key, m.partition, m."offset", m.id, m.title, m.releaseYear, r.r
 FROM {_MOVIES} m JOIN {_LATEST_RATINGS} r ON m.id = r.rkey
 WHERE m.valid AND m.id IS NOT NULL
 """
+
+MOVIE_RATING_SUMMARY_SQL = f"""
+SELECT m.id, m.title, m.releaseYear, count(r.rating) AS n, avg(r.rating) AS mean_rating
+FROM ({LATEST_MOVIE_TABLE_SQL}) m
+LEFT JOIN (SELECT {_KEY} AS rkey, rating FROM {_RATINGS} WHERE key IS NOT NULL AND valid) r ON m.id = r.rkey
+GROUP BY m.id, m.title, m.releaseYear
+"""

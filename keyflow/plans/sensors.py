@@ -146,10 +146,10 @@ def device_sequence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def device_ordered_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Each device's readings numbered in log order and delivered to one worker, sorted.
+    """Each device's readings numbered in log order, laid out for one consumer per device.
 
-    The numbering is a split scan; only the final placement puts a device in one partition,
-    which is what a per-device sequential consumer asks for.
+    A device's readings are consecutive in the output, in log order, so its consumer reads them
+    from start to end; neither the numbering nor the layout brings a busy device to one task.
     """
     return deliver_by_key(device_sequence(spark, base), "device", ["seq"])
 

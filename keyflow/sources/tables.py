@@ -24,6 +24,7 @@ SCHEMAS = {
     "rating_log": ENVELOPE_SCHEMA,
     "change_events": "event string",
     "meter_lines": "file string, line_no long, line string",
+    "meter_line_times": "file string, line_no long, timestamp timestamp",
     "array_files": "path string, body string",
     "text_files": "path string, body string",
 }

@@ -16,6 +16,7 @@ time.tzset()
 
 TABLES = (
     "readings", "line_log", "movie_log", "rating_log", "change_events", "meter_lines",
+    "meter_line_times",
     "array_files", "text_files",
 )
 

@@ -94,6 +94,32 @@ def test_movie_and_rating_loads_match_brute_force(spark, load_dir):
     assert {r.path for r in files.rejected_array_files(spark, load_dir).collect()} == rejected
 
 
+def test_rated_movies_match_brute_force(spark, load_dir):
+    catalogue, want = {}, []
+    table = sorted(_table(load_dir, "array_files"), key=lambda f: f["path"] or "")
+    for f in (f for f in table if "/movies-" in (f["path"] or "")):
+        catalogue.update({r["id"]: r for r in brute_force_load(f["body"], files.MOVIE_FIELDS) or [] if r["id"] is not None})
+    for f in (f for f in table if "/ratings-" in (f["path"] or "")):
+        for i, r in enumerate(brute_force_load(f["body"], files.RATING_FIELDS) or []):
+            if r["id"] in catalogue:
+                m = catalogue[r["id"]]
+                want.append((f["path"], i, m["id"], m["title"], m["releaseYear"], r["rating"]))
+    assert spark_rows(files.rated_movies_from_files(spark, load_dir)) == canon(want)
+
+
+def test_rated_movies_take_the_last_movie_of_an_id(spark, tmp_path):
+    # File bodies made up for the test; the third is deliberately broken.
+    rows = [
+        ("x/movies-2.json", '[{"id":"1","title":"new"},{"id":null,"title":"none"}]'),
+        ("x/movies-1.json", '[{"id":"1","title":"old"},{"id":2,"title":"two"}]'),
+        ("x/movies-3.json", '[{"id":"1","title":"broken"}'),
+        ("x/ratings-1.json", '[{"id":"1","rating":"5"},{"id":"1","rating":5},{"id":"2"},{"id":null,"rating":1},{"id":"9","rating":1}]'),
+    ]
+    spark.createDataFrame(rows, "path string, body string").write.parquet(f"{tmp_path}/array_files.parquet")
+    got = sorted((r.pos, r.id, r.title, r.ratedMovie) for r in files.rated_movies_from_files(spark, str(tmp_path)).collect())
+    assert got == [(0, "1", "new", 5), (1, "1", "new", 5), (2, "2", "two", None)]
+
+
 def brute_force_lines(body: str):
     return re.split(r"\r\n|\r|\n", body)[:-1] if re.search(r"(\r\n|\r|\n)\Z", body) else (
         re.split(r"\r\n|\r|\n", body) if body else []
@@ -137,8 +163,9 @@ def test_line_split_edges(spark):
         (meters.meter_line_ingest, meters.METER_LINE_INGEST_SQL),
         (meters.decode_meter_events, meters.DECODE_METER_EVENTS_SQL),
         (meters.meter_latest_temperature, meters.METER_LATEST_TEMPERATURE_SQL),
+        (meters.meter_readings_by_window, meters.METER_READINGS_BY_WINDOW_SQL),
     ],
-    ids=["meter_line_ingest", "decode_meter_events", "meter_latest_temperature"],
+    ids=["meter_line_ingest", "decode_meter_events", "meter_latest_temperature", "meter_readings_by_window"],
 )
 def test_meters_match_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)

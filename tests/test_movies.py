@@ -24,6 +24,7 @@ CASES = [
     (movies.rated_movies_versioned_join, movies.RATED_MOVIES_VERSIONED_JOIN_SQL),
     (movies.unmatched_ratings, movies.UNMATCHED_RATINGS_SQL),
     (movies.rated_movies_latest_join, movies.RATED_MOVIES_LATEST_JOIN_SQL),
+    (movies.movie_rating_summary, movies.MOVIE_RATING_SUMMARY_SQL),
 ]
 
 

@@ -64,17 +64,12 @@ def test_sequence_over_hot_key_matches_plain_window(spark):
     assert got.count() == n
 
 
-def test_deliver_by_key_places_each_key_in_one_partition(spark):
-    df = spark.createDataFrame([(f"d{i % 5}", i) for i in range(100)], "device string, seq long")
-    placed = deliver_by_key(df, "device", ["seq"], partitions=3)
-    per_part = placed.rdd.mapPartitions(lambda it: [sorted({r.device for r in it})]).collect()
-    seen = [d for part in per_part for d in part]
-    assert len(seen) == len(set(seen)) == 5
-    rows = placed.rdd.mapPartitions(lambda it: [[(r.device, r.seq) for r in it]]).collect()
-    for part in rows:
-        for dev in {d for d, _ in part}:
-            seqs = [s for d, s in part if d == dev]
-            assert seqs == sorted(seqs)
+def test_deliver_by_key_reads_in_order_and_splits_a_hot_key(spark):
+    df = spark.createDataFrame([("hot" if i % 2 else f"d{i % 5}", i) for i in range(400)], "device string, seq long")
+    placed = deliver_by_key(df, "device", ["seq"], partitions=6).withColumn("part", F.spark_partition_id())
+    rows = [(r.device, r.seq) for r in placed.collect()]
+    assert rows == sorted((r.device, r.seq) for r in df.collect())
+    assert placed.where("device = 'hot'").select("part").distinct().count() > 1
 
 
 def test_range_blocks_over_hot_key_match_plain_window(spark):
