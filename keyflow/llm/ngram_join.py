@@ -18,9 +18,11 @@ throughout, so exact copies cost nothing. Each bucket is led by the node whose o
 fullest, as a rule the text that a group's members were made from. Each node is first compared with
 the leader it meets most often, which joins a group of any size with one comparison a member. In
 buckets that still hold several groups, nodes are then sorted by what their sketches hold in the
-segments that follow, and each is compared with its neighbours. Similar texts agree there, too, so
-they lie side by side in some of the buckets they share, however many texts a common passage puts
-between them in others. So the pairs of a bucket are never listed.
+segments that follow, and each is compared with its neighbours, which joins most similar texts that
+have no leader in common. Last, buckets that hold several groups even then are compared whole: their
+nodes are dealt into blocks of bounded size, and each pair of blocks is one matrix product, so a
+crowded bucket is spread over many tasks. Of the similar pairs, only links that join groups leave a
+task, so the pairs of a bucket are never listed.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ SMALL_BAND, SMALL_SEGMENTS = 64, 256
 COMMON_SHARE = 7
 #: Following segments that a bucket is sorted by, each first in one order, and the bits kept of each.
 FOLLOWING, BITS = 3, 21
+#: Nodes and shingles in a block, about, and shingles that a matrix product covers at a time.
+BLOCK, BLOCK_SHINGLES, COLUMNS = 1500, 500_000, 4096
 
 
 def sketch(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +138,90 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _overlaps(shingles: pa.ListArray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets at ``one`` with those at ``other``."""
+    _, column, uses = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy())
+    shared = uses > 1
+    kept = shared[column]
+    row, column = row[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(one), len(other)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(shingles), min(COLUMNS, int(shared.sum()) - start)), np.float32)
+        holds[row[part], column[part] - start] = 1
+        both += holds[one] @ holds[other].T
+    return both
+
+
+def _joining(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Components of one pair of blocks that similar texts join, each with the smallest it is joined to."""
+    block, low, high = (rows.column(c).to_numpy() for c in ("block", "low", "high"))
+    one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    names, component = np.unique(rows.column("component").to_numpy(), return_inverse=True)
+    if len(names) < 2 or not len(one) or not len(other):
+        return names[:0], names[:0]
+    sizes = rows.column("shingles").value_lengths().to_numpy().astype(np.int64)
+    both = _overlaps(rows.column("shingles"), one, other).astype(np.int64)
+    similar = 100 * both >= percent * (sizes[one][:, None] + sizes[other] - both)
+    i, j = np.nonzero(similar & (component[one][:, None] != component[other]))
+    i, j = component[one[i]], component[other[j]]
+    root, before = np.arange(len(names)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, i, before[j])
+        np.minimum.at(root, j, root[i])
+        root = root[root]
+    joined = root != np.arange(len(names))
+    return names[joined], names[root[joined]]
+
+
+def _compared_whole(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components that similar texts join in any bucket of ``placed (key, node, component)``."""
+    # Buckets with the same smallest node make one crowd. Those that hold nearly the same nodes, as a
+    # common passage or a base text gives, mostly do, so their pairs are compared once or a few times.
+    mixed = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min("node").alias("crowd"))
+        .where("least < most")
+    )
+    members = (
+        placed.join(mixed.select("key", "crowd"), "key").select("crowd", "node", "component").distinct()
+        .join(sets.select("node", F.size("shingles").alias("size")), "node")
+        .checkpoint()
+    )
+    blocks = members.groupBy("crowd").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    dealt = (
+        members.join(blocks, "crowd")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("crowd", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "node", "component")
+    )
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in small(batches):
+            rows = pa.concat_batches([held, batch]) if held else batch
+            place = np.stack([rows.column(c).to_numpy() for c in ("crowd", "low", "high")])
+            cuts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1).tolist()]
+            held = rows.slice(cuts[-1])
+            links = [_joining(rows.slice(a, b - a), percent) for a, b in zip(cuts, cuts[1:])]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*links)], ["a", "b"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _joining(held, percent)], ["a", "b"])
+
+    return (
+        dealt.join(sets, "node")
+        .repartition("crowd", "low", "high").sortWithinPartitions("crowd", "low", "high")
+        .mapInArrow(work, "a long, b long")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -202,7 +290,9 @@ def near_duplicate_groups(
         .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
         .distinct()
     )
-    groups = connected_components(links.union(_linked(beside, sets, percent)))
+    second = connected_components(links.union(_linked(beside, sets, percent)))
+    placed = placed.select("key", "node").join(second, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    groups = connected_components(second.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_compared_whole(placed, sets, percent)))
 
     # Rows of one id belong together even if their texts differ; only then are ids edges, too.
     grouped = known.join(groups, "node", "left").select(

@@ -52,6 +52,27 @@ def test_similar_texts_match_brute_force(docs, empty):
     assert ngram_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_variants_without_their_original_match_brute_force(spark):
+    rng, base, texts = random.Random(8), _text(8, 304).split(), []
+    for i in range(900):
+        words = list(base)
+        for at in rng.sample(range(len(words)), 6):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    sets = [shingle_set(t, 5) for t in texts]
+    names, column = np.unique(np.concatenate(sets), return_inverse=True)
+    holds = np.zeros((len(sets), len(names)), np.float32)
+    holds[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), column] = 1
+    both, sizes = holds @ holds.T, holds.sum(1)
+    similar = 100 * both >= 75 * (sizes[:, None] + sizes - both)
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before, group = group, np.where(similar, group, len(sets)).min(1)
+    assert 1 < len(set(group.tolist())) < len(sets)
+    got = ngram_join.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group.tolist()))
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((12, 16))
