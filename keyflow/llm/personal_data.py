@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +138,16 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
                     yield groups[i : i + 6 * LONGEST]
 
 
+def _between(groups: list[tuple[int, int]], spans: list[tuple[str, int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """What ``spans`` leave of a stretch of digit groups, in pieces of eight digits or more."""
+    near = [(a, b) for _, a, b in spans if a < groups[-1][1] and b > groups[0][0]]
+    # Groups with the same spans before them lie in one piece.
+    for _, piece in groupby(groups, lambda g: (any(a < g[1] and b > g[0] for a, b in near), sum(b <= g[0] for _, b in near))):
+        piece = [g for g in piece if not any(a < g[1] and b > g[0] for a, b in near)]
+        if sum(b - a for a, b in piece) >= 8:
+            yield piece
+
+
 def fit(texts: Iterable[str | None], rounds: int = 20) -> SpanField:
     """Learn from the spans that the patterns find, and from numbers that aren't any.
 
@@ -174,9 +185,8 @@ def find_spans(text: str | None, field: SpanField, least: float = 0.9) -> tuple[
     base = pattern_spans(text)
     more = set()
     for groups in _runs(text):
-        if any(a < groups[-1][1] and b > groups[0][0] for _, a, b in base):
-            continue
-        more.update(field.best(text, groups, least))
+        for free in _between(groups, base):
+            more.update(field.best(text, free, least))
     return base, sorted([*base, *more], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

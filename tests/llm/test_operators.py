@@ -184,3 +184,8 @@ def test_personal_data(spark):
     masked = {r.doc_id: r for r in personal_data.mask_personal_data(rows, field).collect()}
     assert masked[1].text == "é [email], [ip] 999.1.1.1, [card] [phone] @x a@b" and masked[1].spans == 7
     assert masked[2].text is None and masked[3].text == ""
+    # Numbers made up for the test.
+    for before in ("192.0.2.7 ", "4111 1111 1111 1111 "):
+        start = len(before)
+        assert ("phone", start, start + 14) in personal_data.find_spans(before + "(988) 555-2485", field)[1]
+        assert ("phone", 0, 14) in personal_data.find_spans("(988) 555-2485 " + before, field)[1]
