@@ -2,8 +2,9 @@
 
 A node's density is its characters per tag, lowered the more of its text and tags belong to links.
 Summing the densities of a node's children favours the element that holds many dense blocks, the
-article, over single dense blocks and over the whole page. The least density between that element
-and the body is the threshold for neighbours that belong to the article, too.
+article, over single dense blocks and over the whole page. Titles, leads and further parts often lie
+beside that element or its wrappers. What does belongs to the article, too, if it isn't mostly links
+or is as dense as the least dense element between the article and the body.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -127,8 +129,19 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.total += node.density
 
 
-def _article(root: Node, nodes: list[Node]) -> list[Node]:
-    """The element with the highest sum of densities, with neighbours as dense as its path."""
+def _beside(children: list[Node | str], inner: Node, threshold: float) -> Iterator[Node | str]:
+    """``inner`` and those of its siblings that belong to the article; text and inline elements in a row are judged as one."""
+    loose = lambda c: c is not inner and (isinstance(c, str) or c.tag in INLINE)
+    for together, run in groupby(children, loose):
+        for part in [list(run)] if together else ([c] for c in run):
+            chars = sum(len(c.strip()) if isinstance(c, str) else c.chars for c in part)
+            links = sum(c.link_chars for c in part if isinstance(c, Node))
+            if part[0] is inner or 2 * links <= chars or (not together and part[0].density >= threshold):
+                yield from part
+
+
+def _article(root: Node, nodes: list[Node]) -> Node:
+    """The element marked as the article, or the body, reduced to the densest element and what belongs to it."""
     body = next((n for n in nodes if n.tag == "body"), root)
     best = max((n for n in nodes if not n.chrome), key=lambda n: n.total, default=root)
     if not best.total:
@@ -139,12 +152,11 @@ def _article(root: Node, nodes: list[Node]) -> list[Node]:
         path.append(node)
     marked = [n for n in path if n.tag in ("article", "main")]
     if marked:
-        return [marked[0]]
+        return marked[0]
     threshold = min(n.density for n in path)
-    if len(path) == 1:
-        return [best]
-    beside = path[1].children
-    return [n for n in beside if isinstance(n, Node) and (n is best or (not n.chrome and n.total and n.density >= threshold))]
+    for inner, outer in zip(path, path[1:]):
+        outer.children = list(_beside(outer.children, inner, threshold))
+    return path[-1]
 
 
 def _blocks(node: Node) -> Iterator[str]:
@@ -178,7 +190,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     _measure(tree.nodes)
-    lines = (" ".join(block.split()) for node in _article(tree.root, tree.nodes) for block in _blocks(node))
+    lines = (" ".join(block.split()) for block in _blocks(_article(tree.root, tree.nodes)))
     return "\n".join(line for line in lines if line)
 
 

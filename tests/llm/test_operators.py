@@ -160,6 +160,14 @@ def test_page_text():
     assert [html_text.main_text(x) for x in (None, "", "plain  text")] == ["", "", "plain text"]
 
 
+def test_page_text_without_article_or_main():
+    long = "".join(f"<p>{_text(i, 20)}</p>" for i in range(5))
+    menu = "<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><a href=/c>One</a> | <a href=/d>Two</a>"
+    page = f"<body>{menu}<h2>Section</h2><div><h1>Title</h1><p>Lead</p>bare <a href=/x>in</a> text<div>{long}</div><p>End</p></div><div><p>Further part</p></div></body>"
+    want = ["Section", "Title", "Lead", "bare in text", *(_text(i, 20) for i in range(5)), "End", "Further part"]
+    assert html_text.main_text(page).split("\n") == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     make = lambda i, toxic: " ".join([_text(i, 40), *(rng.choice(["nastyword", "vileterm", "foulish"]) for _ in range(3 * toxic)), _text(i + 999, 40)])
