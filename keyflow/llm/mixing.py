@@ -77,6 +77,11 @@ def _quotas(rows: DataFrame, weights: Sequence[float], share: float, repeats: fl
     )
 
 
+def _draws() -> Column:
+    """How often a block is drawn, the last, partial pass included."""
+    return F.col("passes") + F.when(F.col("rest") > 0, 1).otherwise(0)
+
+
 def _in_block(source: str = "source", block: str = "block") -> Column:
     return F.col(source).eqNullSafe(F.col("s")) & (F.col(block) == F.col("b"))
 
@@ -98,19 +103,24 @@ def _cut(rows: DataFrame, quotas: DataFrame) -> DataFrame:
 
 def plan_mix(
     docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-    weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: float = 2, seed: int = 17,
+    weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: float = 2, seed: int = 17, shards: int = 64,
 ) -> DataFrame:
     """``id, source, size, source_size, target, taken`` per row of ``docs``.
 
-    ``taken`` is the number of words the mix takes from the row, with repeats; it never exceeds
+    ``taken`` is the number of words that all shards together take from the row, with repeats; it never exceeds
     ``repeats`` times its ``size``. The result depends on the rows and ``seed`` only. Null texts
     have no words, null sources form a source of their own, and rows that repeat an id are each
     taken.
     """
     rows = _rows(docs, id_col, source_col, text_col, seed)
-    quotas = _quotas(rows, weights, share, repeats)
-    whole = rows.join(quotas.where("not in_part"), _in_block()).withColumn("extra", F.when(F.col("rest") > 0, F.col("size")).otherwise(0))
-    return whole.unionByName(_cut(rows, quotas)).select(
+    quotas = _quotas(rows, weights, share, repeats).checkpoint()
+    dealt = deal_blocks(quotas.withColumn("draws", _draws()), shards, seed).groupBy(F.col("s").alias("s2"), F.col("b").alias("b2")).count()
+    # The last draw of a block taken in part is the one that is cut.
+    drawn = quotas.join(dealt, F.col("s").eqNullSafe(F.col("s2")) & (F.col("b") == F.col("b2")), "left").withColumn(
+        "passes", F.coalesce("count", F.lit(0)) - F.col("in_part").cast("int")
+    ).select(quotas.columns)
+    whole = rows.join(drawn.where("not in_part"), _in_block()).withColumn("extra", F.lit(0))
+    return whole.unionByName(_cut(rows, drawn)).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
         (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"),
     )
@@ -149,8 +159,7 @@ def mix_sources(
     """
     rows = _rows(docs, id_col, source_col, text_col, seed)
     quotas = _quotas(rows, weights, share, repeats).checkpoint()
-    draws = F.col("passes") + F.when(F.col("rest") > 0, 1).otherwise(0)
-    dealt = deal_blocks(quotas.withColumn("draws", draws), shards, seed)
+    dealt = deal_blocks(quotas.withColumn("draws", _draws()), shards, seed)
     last = quotas.where("in_part").select(F.col("s").alias("s2"), F.col("b").alias("b2"), (F.col("passes") + 1).alias("last"))
     dealt = dealt.join(last, F.col("s").eqNullSafe(F.col("s2")) & (F.col("b") == F.col("b2")) & (F.col("pass") == F.col("last")), "left").select(
         F.col("s"), "b", F.col("pass").alias("_pass"), F.col("shard").alias("_shard"), F.col("last").isNotNull().alias("_partial")

@@ -119,6 +119,14 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.plan_mix(empty).count() == 0
 
 
+def test_mix_plan_counts_what_the_shards_are_dealt(docs, monkeypatch):
+    deal = mixing.deal_blocks
+    monkeypatch.setattr(mixing, "deal_blocks", lambda *a: deal(*a).where("pass > 1"))
+    fewer = sum(r.taken for r in mixing.plan_mix(docs).collect())
+    monkeypatch.undo()
+    assert fewer < sum(r.taken for r in mixing.plan_mix(docs).collect())
+
+
 def test_urls(spark):
     urls = ["http://a.net/x", "https://B.example.NET/en/1?q#f", "http://example.com/de/2", "http://x.org/fr/", "nothing", None, "http://bad.com/spam/1", "http://good.com/1"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")
