@@ -146,6 +146,20 @@ def test_licenses(spark, docs):
     assert license_scan.scan_licenses(docs).count() == 0
 
 
+def test_usual_license_wordings(spark):
+    gnu = "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    wanted = [
+        ("mit", "This project is licensed under the MIT License."),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights"),
+        ("gpl-2.0", gnu.format("General Public License", "2")), ("gpl-3.0", gnu.format("General Public License", "3")),
+        ("lgpl-3.0", gnu.format("Lesser General Public License", "3")), ("agpl-3.0", gnu.format("Affero General Public License", "3")),
+        ("apache-2.0", "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/"), ("isc", "// SPDX-License-Identifier: ISC"),
+    ]
+    rows = [(i, f"{_text(i, 30 + i)} {text} {_text(i + 50, 60)}") for i, (_, text) in enumerate(wanted)]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(wanted)]
+
+
 def test_fingerprints_show_edits():
     text = "\n".join(_text(i, 40) for i in range(30))
     edited = text.replace(_text(10, 40), "another paragraph")
