@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (
-    embedding_dedup, fingerprints, html_text, license_scan, mixing, neighbours, ngram_join, packing, personal_data,
-    toxicity, url_rules,
+    embedding_dedup, fingerprints, hard_negatives, html_text, importance, license_scan, mixing, neighbours, ngram_join,
+    packing, personal_data, secret_scan, toxicity, url_rules,
 )
 from keyflow.sources.tables import read_table
 
@@ -120,14 +120,37 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs, model).drop("text").withColumn("held_out", held_out(F.col("doc_id")))
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts and a checksum of the pattern spans, and all spans."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    field = personal_data.fit(personal_data.training_sample(docs))
-    found = personal_data.find_personal_data(docs, field)
+def _span_columns(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of each kind and a checksum of the pattern spans, and all spans as text."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s.kind == kind)).cast("long")
     return found.select(
-        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed("base_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the pattern spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    field = personal_data.fit(personal_data.training_sample(docs))
+    return _span_columns(personal_data.find_personal_data(docs, field), personal_data.KINDS)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark texts."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a checksum of the pattern spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    formats = secret_scan.Formats(secret_scan.example_credentials(docs))
+    return _span_columns(secret_scan.find_secrets(docs, formats), secret_scan.KINDS)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with a seventh of the labels moved on by one."""
+    vectors = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
