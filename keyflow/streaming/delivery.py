@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+#: Batches after which a kept table is written whole again, so that a batch reads few folders.
+WHOLE_EVERY = 50
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -92,7 +94,42 @@ def read_batches(spark: SparkSession, out: str, name: str, schema: str) -> DataF
     if not _exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id long")
     data = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
-    return data.join(F.broadcast(committed(spark, out)), "batch_id", "left_semi")
+    return data.join(committed(spark, out), "batch_id", "left_semi")
+
+
+# Tables that a job keeps beside its output. Batches follow each other without gaps, and each runs
+# only after the one before it was committed, so the folders to read are known without a look-up.
+
+def _read_folders(spark: SparkSession, out: str, name: str, schema: str, batches: range) -> DataFrame:
+    if not batches:
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+    root = f"{out}/{name}"
+    read = spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/batch_id={b}" for b in batches])
+    return read.withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def read_previous(spark: SparkSession, out: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """Part ``name`` as the batch before ``batch_id`` wrote it; empty before the first batch."""
+    return _read_folders(spark, out, name, schema, range(max(batch_id - 1, 0), batch_id)).drop("batch_id")
+
+
+def kept_rows(spark: SparkSession, out: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows of a kept table before ``batch_id``: those of its last whole version and all changes since."""
+    whole = max(batch_id - 1, 0) // WHOLE_EVERY * WHOLE_EVERY
+    return _read_folders(spark, out, name, schema, range(whole, batch_id))
+
+
+def table_rows(changed: DataFrame, kept: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` writes of a kept table: changed rows, and every so often all others, too."""
+    if batch_id % WHOLE_EVERY:
+        return changed
+    return changed.unionByName(kept.join(changed, keys, "left_anti").select(*changed.columns))
+
+
+def current_table(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """Rows of a kept table after the last committed batch, with their ``batch_id``; several per key."""
+    last = last_committed(spark, out)
+    return kept_rows(spark, out, name, schema, 0 if last is None else last + 1)
 
 
 def publish_snapshot(df: DataFrame, root: str) -> str:
@@ -117,9 +154,3 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def last_committed(spark: SparkSession, out: str) -> int | None:
     """The highest committed batch id of ``out``, or None before the first commit."""
     return committed(spark, out).agg(F.max("batch_id")).first()[0]
-
-
-def read_latest(spark: SparkSession, out: str, name: str) -> DataFrame | None:
-    """Part ``name`` of the last committed batch, for outputs that hold a full version per batch."""
-    b = last_committed(spark, out)
-    return None if b is None else spark.read.parquet(f"{out}/{name}/batch_id={b}")

@@ -5,29 +5,31 @@ running query, and a ``*_result`` function that reads what the sink has committe
 queries at the end replay a table folder as a stream into a fresh run folder under
 ``spark.checkpoint.dir`` and return the committed result.
 
-Stateful operators keep their state in the checkpoint (use the RocksDB state store provider on a
-cluster). Records are de-duplicated by (topic, partition, offset) in state, because an exported
-copy may arrive in any later batch.
+Jobs on topic records process each record once, whatever copies arrive later: they keep the ranges of
+offsets read from every topic partition, committed with each batch's output
+(:mod:`keyflow.streaming.offsets`). Jobs on change events keep their state in the checkpoint (use the
+RocksDB state store provider on a cluster).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.codecs import be_long, utf8_text
-from keyflow.functions.json import settled
-from keyflow.operators.aggregates import exact_sum
+from keyflow.functions.codecs import be_long, long_be, utf8_bytes, utf8_text
+from keyflow.functions.json import encode_object, settled
 from keyflow.operators.changes import event_columns, in_namespace, with_token
 from keyflow.operators.joins import versioned_join
-from keyflow.operators.records import RECORD_ID
-from keyflow.operators.windows import flag_late
+from keyflow.operators.records import deliver_by_key
+from keyflow.operators.scans import Running, offset_blocks, running
+from keyflow.operators.windows import STREAM_TIME_BLOCK_OFFSETS, flag_late
 from keyflow.plans import files, movies, words
 from keyflow.sources.tables import read_table_stream
-from keyflow.streaming import delivery
-
-DEFAULT_TRIGGER = {"availableNow": True}
+from keyflow.streaming import delivery, publishing
+from keyflow.streaming.offsets import DEFAULT_TRIGGER, ranges_read, start_once
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -47,24 +49,52 @@ def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> Da
     return changes.groupBy(*keys).agg(last.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def distinct_stream(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(list(RECORD_ID))
+def add_to_totals(delta: DataFrame, key: str, value: str, schema: str, out: str, name: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Add one batch's sums to the totals in the kept table ``name``.
+
+    Returns the new totals of the keys in ``delta``, with the total ``before`` the batch, and the rows
+    to write of the table.
+    """
+    held = latest_per_key(delivery.kept_rows(delta.sparkSession, out, name, schema, batch_id), [key], [value])
+    before = F.coalesce("before", F.lit(0)).cast(held.schema[value].dataType)
+    changed = delta.join(held.withColumnRenamed(value, "before"), key, "left").select(
+        key, (F.col(value) + before).cast(held.schema[value].dataType).alias(value), before.alias("before")
+    )
+    return changed, delivery.table_rows(changed.drop("before"), held, [key], batch_id)
+
+
+def _total_records(totals: DataFrame, topic: str, key: str, value: str, batch_id: int) -> DataFrame:
+    """New totals as records: the key as text, the total as an 8-byte big-endian integer."""
+    place = F.array(F.lit(batch_id).cast("long"))
+    return publishing.to_records(totals, topic, utf8_bytes(key), long_be(F.col(value).cast("long")), place)
+
+
+# Running word count: the totals of each batch's words, written as upserts.
 
+WORDS = "word string, n long"
+
+
+def start_word_count(
+    records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, topic: str | None = None
+) -> StreamingQuery:
+    """Keep a count per word; with ``topic``, every changed count is also published as a record."""
 
-# Running word count: update-mode aggregate, changed totals appended per batch.
+    def work(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        changed, table = add_to_totals(words.word_count(fresh), "word", "n", WORDS, out, "changes", batch_id)
+        return {"changes": table} | ({"records": _total_records(changed, topic, "word", "n", batch_id)} if topic else {})
 
-def start_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    plain = distinct_stream(records.where(F.col("topic") == words.PLAIN_TOPIC))
-    counts = words.word_count(plain)
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(out)), checkpoint, trigger)
+    return start_once(records.where(F.col("topic") == words.PLAIN_TOPIC), out, checkpoint, trigger, work)
 
 
 def word_count_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(delivery.read_batches(spark, out, "changes", "word string, n long"), ["word"], ["n"])
+    return latest_per_key(delivery.current_table(spark, out, "changes", WORDS), ["word"], ["n"])
 
 
 # Running sum per device.
 
+TOTALS = "device string, total decimal(38,0)"
+
+
 def counted(records: DataFrame) -> DataFrame:
     keyed = records.where(F.col("key").isNotNull() & (F.octet_length("value") == 8))
     return keyed.select(
@@ -73,13 +103,26 @@ def counted(records: DataFrame) -> DataFrame:
     )
 
 
-def start_sensor_totals(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    totals = counted(distinct_stream(records)).groupBy("device").agg(exact_sum("value").alias("total"))
-    return _start(totals.writeStream.outputMode("update").foreachBatch(_changelog_sink(out)), checkpoint, trigger)
+def device_sums(fresh: DataFrame) -> DataFrame:
+    """Sum per device of one batch, as a decimal: only a final total has to fit a long."""
+    return counted(fresh).groupBy("device").agg(F.sum(F.col("value").cast("decimal(38,0)")).alias("total"))
+
+
+def start_sensor_totals(
+    records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, topic: str | None = None
+) -> StreamingQuery:
+    """Keep a total per device; with ``topic``, every changed total is also published as a record."""
+
+    def work(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        changed, table = add_to_totals(device_sums(fresh), "device", "total", TOTALS, out, "changes", batch_id)
+        return {"changes": table} | ({"records": _total_records(changed, topic, "device", "total", batch_id)} if topic else {})
+
+    return start_once(records, out, checkpoint, trigger, work)
 
 
 def sensor_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(delivery.read_batches(spark, out, "changes", "device string, total long"), ["device"], ["total"])
+    totals = latest_per_key(delivery.current_table(spark, out, "changes", TOTALS), ["device"], ["total"])
+    return totals.withColumn("total", F.col("total").cast("long"))
 
 
 # Windowed sum with a lateness cut-off per topic partition.
@@ -100,13 +143,8 @@ def start_windowed_sum(
     which are added up on reading, and one row per partition with the time reached.
     """
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if delivery.is_committed(spark, out, batch_id):
-            return
-        batch = batch.persist()
-        before = delivery.read_batches(spark, out, "reached", REACHED).where(F.col("batch_id") == batch_id - 1)
-        before = before.select("topic", "partition", "time", "at")
+    def fold(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        before = delivery.read_previous(batch.sparkSession, out, "reached", REACHED, batch_id)
         closed = (F.col("window_end") <= F.col("time")) & (F.col("at") < F.col("offset"))
         kept = flag_late(batch, size).where(~F.col("late")).join(before, ["topic", "partition"], "left")
         sums = kept.where(~F.coalesce(closed, F.lit(False))).groupBy("device", "window_start", "window_end").agg(
@@ -115,10 +153,9 @@ def start_windowed_sum(
         times = before.union(batch.select("topic", "partition", "timestamp", "offset"))
         first = F.max_by(F.struct("time", "at"), F.struct("time", -F.col("at")))
         reached = times.groupBy("topic", "partition").agg(first.alias("r")).select("topic", "partition", "r.*")
-        delivery.write_batch({"sums": sums, "reached": reached}, out, batch_id)
-        batch.unpersist()
+        return {"sums": sums, "reached": reached}
 
-    return _start(counted(distinct_stream(records)).writeStream.foreachBatch(fold), checkpoint, trigger)
+    return start_once(records, out, checkpoint, trigger, fold, counted)
 
 
 def windowed_sum_result(spark: SparkSession, out: str) -> DataFrame:
@@ -225,45 +262,99 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 # Exactly-once archive of decoded readings.
 
+ARCHIVED = "partition int, offset long, timestamp timestamp, device string, temperature long"
+
+
 def start_sensor_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    decoded = distinct_stream(records).select(
-        "partition", "offset", "timestamp", utf8_text("key").alias("device"), be_long("value").alias("temperature")
-    )
-    return _start(decoded.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    def decode(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"records": fresh.select(
+            "partition", "offset", "timestamp", utf8_text("key").alias("device"), be_long("value").alias("temperature")
+        )}
+
+    return start_once(records, out, checkpoint, trigger, decode)
+
+
+def archive_result(spark: SparkSession, out: str) -> DataFrame:
+    """The archived readings of all committed batches."""
+    return delivery.read_batches(spark, out, "records", ARCHIVED).drop("batch_id")
 
 
 # Named readers with their own positions.
 
 def start_reader(records: DataFrame, reader: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """One named reader: its checkpoint is its saved position, its folder its output."""
-    rows = distinct_stream(records).select(F.lit(reader).alias("reader"), "partition", "offset")
-    sink = rows.writeStream.format("parquet").option("path", f"{out}/reader={reader}")
-    return _start(sink, f"{checkpoint}/{reader}", trigger)
+    def read(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"records": fresh.select("partition", "offset")}
+
+    return start_once(records, f"{out}/reader={reader}", f"{checkpoint}/{reader}", trigger, read)
+
+
+def reader_result(spark: SparkSession, reader: str, out: str) -> DataFrame:
+    """What the named reader has received: ``reader``, ``partition`` and ``offset``."""
+    read = delivery.read_batches(spark, f"{out}/reader={reader}", "records", "partition int, offset long")
+    return read.select(F.lit(reader).alias("reader"), "partition", "offset")
+
+
+# Delivery of each device's readings to one of several consumers.
+
+DELIVERED = "device string, seq long, partition int, offset long, temperature long"
+
+
+def start_device_consumer(
+    records: DataFrame, consumer: int, consumers: int, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Hand one of ``consumers`` the readings of its devices, numbered per device in log order.
+
+    Consumers share out the topic's partitions, so a consumer reads only its own ones, and a device,
+    whose records lie in one partition, always keeps its consumer. A device's numbers go on across
+    micro-batches: its count so far is committed with each batch. Records without a key are skipped.
+    Rows are written by device and number; a busy device fills several files, and no task alone.
+    """
+    out = f"{out}/consumer={consumer}"
+
+    def deliver(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        rows = fresh.where(F.col("key").isNotNull()).select(
+            utf8_text("key").alias("device"), "partition", "offset", be_long("value").alias("temperature")
+        )
+        counts = rows.groupBy("device").agg(F.count(F.lit(1)).alias("n"))
+        changed, table = add_to_totals(counts, "device", "n", "device string, n long", out, "counts", batch_id)
+        blocks = offset_blocks("partition", "offset", STREAM_TIME_BLOCK_OFFSETS)
+        numbered = running(rows, ["device"], [F.col("partition"), F.col("offset")], blocks, [Running("_place", "count")])
+        placed = numbered.join(changed.select("device", "before"), "device").select(
+            "device", (F.col("before") + F.col("_place")).alias("seq"), "partition", "offset", "temperature"
+        )
+        return {"deliveries": deliver_by_key(placed, "device", ["seq"]), "counts": table}
+
+    own = records.where(F.pmod("partition", F.lit(consumers)) == consumer)
+    return start_once(own, out, f"{checkpoint}/{consumer}", trigger, deliver)
+
+
+def deliveries(spark: SparkSession, consumer: int, out: str, after_batch: int = -1) -> DataFrame:
+    """What a consumer was handed, with the ``batch_id``; ``after_batch`` is the last one it has handled."""
+    rows = delivery.read_batches(spark, f"{out}/consumer={consumer}", "deliveries", DELIVERED)
+    return rows.where(F.col("batch_id") > after_batch).select(F.lit(consumer).alias("consumer"), *rows.columns)
+
+
+# Every record of any topics passed on once, with the ranges of offsets read.
+
+def start_record_archive(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Pass records on unchanged, each once; :func:`offsets.ranges_read` tells what was read."""
+    return start_once(records, out, checkpoint, trigger, lambda fresh, batch_id: {"records": fresh})
 
 
 # Transactional word count: counts and positions of a batch in one commit.
 
 def start_tx_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    tx = distinct_stream(records.where(F.col("topic") == words.TX_TOPIC)).select("topic", "partition", "offset", "value")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if delivery.is_committed(spark, out, batch_id):
-            return
-        batched = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        counts = words.batch_word_count(batched).drop("batch_id")
-        offsets = words.batch_next_offsets(batched).drop("batch_id")
-        delivery.write_batch({"counts": counts, "offsets": offsets}, out, batch_id)
-        batched.unpersist()
+    def publish(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        batched = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return {"counts": words.batch_word_count(batched).drop("batch_id"), "offsets": words.batch_next_offsets(batched).drop("batch_id")}
 
-    return _start(tx.writeStream.foreachBatch(publish), checkpoint, trigger)
+    return start_once(records.where(F.col("topic") == words.TX_TOPIC), out, checkpoint, trigger, publish)
 
 
 # Joins of a stream with a table that changes keep current.
 
 PLACE = ["movie_id", "timestamp", "partition", "offset"]
-#: Batches after which the current table is written whole again, so that a batch reads few folders.
-WHOLE_EVERY = 50
 #: A time before every record's.
 BEGINNING = "0001-01-01 00:00:00"
 
@@ -274,52 +365,43 @@ def _latest_rows(changes: DataFrame) -> DataFrame:
     return changes.groupBy("movie_id").agg(last.alias("last")).select("last.*")
 
 
-def _start_table_join(
-    changes: DataFrame, arrivals: DataFrame, result: list, out: str, checkpoint: str, trigger: dict | None
-) -> StreamingQuery:
-    """Join ``arrivals`` with the table that ``changes`` keep current, one micro-batch at a time.
+def both_sides(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Table changes and arriving rows in one DataFrame: ``PLACE``, ``change`` and ``arrival``."""
+    fields = lambda df: F.struct(*[c for c in df.columns if c not in PLACE])
+    return changes.select(*PLACE, fields(changes).alias("change")).unionByName(
+        arrivals.select(*PLACE, fields(arrivals).alias("arrival")), allowMissingColumns=True
+    )
+
 
-    Both hold the ``PLACE`` columns; ``changes`` also ``deleted`` and the table's columns. An arrival
-    meets the table as it stands at its time: the last change before it in the batch, else the row
-    kept from earlier batches. A change that is older than the kept row is ignored. Rows kept are
-    committed together with the batch's output, one per changed id. The scan within a batch is
-    split, so an id may have any number of rows.
+def join_kept_table(both: DataFrame, out: str, name: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Join one batch's arrivals with the table that its changes keep current in part ``name``.
+
+    Returns the arrivals with the ``version`` they met, and the rows to write of the table. Changes
+    also hold ``deleted``. An arrival meets the table as it stands at its time: the last change before
+    it in the batch, else the row kept from earlier batches. A change that is older than the kept row
+    is ignored. The scan within a batch is split, so an id may have any number of rows.
     """
-    fields = [c for c in changes.columns if c not in PLACE]
-    both = changes.select(*PLACE, F.struct(*fields).alias("change")).unionByName(
-        arrivals.select(*PLACE, F.struct(*[c for c in arrivals.columns if c not in PLACE]).alias("arrival")),
-        allowMissingColumns=True,
-    )
     order = F.struct("timestamp", "partition", "offset")
+    new = both.where("change is not null").select(*PLACE, "change.*")
+    rows = both.where("arrival is not null").select(*PLACE, "arrival.*")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
+    kept = delivery.kept_rows(both.sparkSession, out, name, schema, batch_id).select(*new.columns)
+    current = _latest_rows(kept.join(both.select("movie_id").distinct(), "movie_id", "left_semi"))
+    newer = new.join(current.select("movie_id", order.alias("held")), "movie_id", "left").where(
+        F.col("held").isNull() | (order > F.col("held"))
+    )
+    table = newer.select(*new.columns).union(
+        current.withColumn("timestamp", F.lit(BEGINNING).cast("timestamp")).select(*new.columns)
+    )
+    ties, fields = ["partition", "offset"], [c for c in new.columns if c not in (*PLACE, "deleted")]
+    joined = versioned_join(table, rows, "movie_id", "timestamp", ties, ties, fields, "deleted")
+    changed = _latest_rows(new if batch_id % delivery.WHOLE_EVERY else new.union(kept))
+    return joined.where(F.col("version").isNotNull()), changed
 
-    def join(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if delivery.is_committed(spark, out, batch_id):
-            return
-        batch = batch.persist()
-        new = batch.where("change is not null").select(*PLACE, "change.*")
-        rows = batch.where("arrival is not null").select(*PLACE, "arrival.*")
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema)
-        whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
-        kept = delivery.read_batches(spark, out, "table", schema).where(F.col("batch_id").between(whole, batch_id - 1))
-        kept = kept.select(*new.columns)
-        current = _latest_rows(kept.join(batch.select("movie_id").distinct(), "movie_id", "left_semi"))
-        newer = new.join(current.select("movie_id", order.alias("held")), "movie_id", "left").where(
-            F.col("held").isNull() | (order > F.col("held"))
-        )
-        table = newer.select(*new.columns).union(
-            current.withColumn("timestamp", F.lit(BEGINNING).cast("timestamp")).select(*new.columns)
-        )
-        ties = ["partition", "offset"]
-        joined = versioned_join(
-            table, rows, "movie_id", "timestamp", ties, ties, [f for f in fields if f != "deleted"], "deleted"
-        )
-        joined = joined.where(F.col("version").isNotNull()).select(*result)
-        changed = _latest_rows(new if batch_id % WHOLE_EVERY else new.union(kept))
-        delivery.write_batch({"joined": joined, "table": changed}, out, batch_id)
-        batch.unpersist()
 
-    return _start(both.writeStream.foreachBatch(join), checkpoint, trigger)
+def two_streams(table_stream: DataFrame, row_stream: DataFrame) -> DataFrame:
+    """Records of two topics as one stream; ``of_table`` tells them apart."""
+    return table_stream.withColumn("of_table", F.lit(True)).unionByName(row_stream.withColumn("of_table", F.lit(False)))
 
 
 RATED = "partition int, offset long, id string, title string, releaseYear string, ratedMovie long"
@@ -330,41 +412,70 @@ def joined_result(spark: SparkSession, out: str, schema: str = RATED) -> DataFra
     return delivery.read_batches(spark, out, "joined", schema).drop("batch_id")
 
 
+def rated_movies(joined: DataFrame) -> DataFrame:
+    """Ratings joined with their movie version, as the batch join returns them."""
+    return joined.select(
+        "partition", "offset", F.col("movie_id").alias("id"), F.col("version.title").alias("title"),
+        F.col("version.releaseYear").alias("releaseYear"), F.col("rating").alias("ratedMovie"),
+    )
+
+
+def movies_and_ratings(records: DataFrame) -> DataFrame:
+    """New records of :func:`two_streams` decoded as catalogue changes and arriving ratings."""
+    changes = movies.movie_changes(movies.decode_payloads(records.where("of_table"), movies.MOVIE_FIELDS))
+    ratings = movies.decode_payloads(records.where("not of_table"), movies.RATING_FIELDS)
+    return both_sides(changes, ratings.where(F.col("key").isNotNull() & F.col("valid")).select(
+        utf8_text("key").alias("movie_id"), "timestamp", "partition", "offset", "rating"
+    ))
+
+
 def start_versioned_join(
-    movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+    topic: str | None = None,
 ) -> StreamingQuery:
     """Join ratings on arrival with the current movie of their key.
 
-    Equals the batch join when micro-batches arrive in event-time order.
+    Equals the batch join when micro-batches arrive in event-time order. With ``topic``, every rated
+    movie is also published as a record: its id, and the row as JSON.
     """
-    m = movies.movie_changes(movies.decode_payloads(movie_stream, movies.MOVIE_FIELDS))
-    r = movies.decode_payloads(distinct_stream(rating_stream), movies.RATING_FIELDS)
-    r = r.where(F.col("key").isNotNull() & F.col("valid")).select(
-        utf8_text("key").alias("movie_id"), "timestamp", "partition", "offset", "rating"
-    )
-    result = [
-        "partition", "offset", F.col("movie_id").alias("id"), F.col("version.title").alias("title"),
-        F.col("version.releaseYear").alias("releaseYear"), F.col("rating").alias("ratedMovie"),
-    ]
-    return _start_table_join(m, r, result, out, checkpoint, trigger)
+
+    def join(both: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        joined, table = join_kept_table(both, out, "table", batch_id)
+        place = F.array(F.unix_micros("timestamp"), F.col("partition").cast("long"), "offset")
+        row = encode_object(
+            F.col("movie_id").alias("id"), F.col("version.title").alias("title"),
+            F.col("version.releaseYear").alias("releaseYear"), F.col("rating").alias("ratedMovie"),
+        )
+        records = publishing.to_records(joined, topic or "", utf8_bytes("movie_id"), utf8_bytes(row), place)
+        return {"joined": rated_movies(joined), "table": table} | ({"records": records} if topic else {})
+
+    return start_once(two_streams(movie_stream, rating_stream), out, checkpoint, trigger, join, movies_and_ratings)
 
 
 def start_latest_join(
     movie_stream: DataFrame, rating_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Join movie records on arrival with the latest rating of the id their payload names."""
-    r = movies.rating_changes(movies.decode_payloads(rating_stream, movies.RATING_FIELDS)).select(
-        F.col("rkey").alias("movie_id"), "timestamp", "partition", "offset", "deleted", "rating"
-    )
-    m = movies.decode_payloads(distinct_stream(movie_stream), movies.MOVIE_FIELDS)
-    m = m.where(F.col("valid") & F.col("id").isNotNull()).select(
-        F.col("id").alias("movie_id"), "timestamp", "partition", "offset", utf8_text("key").alias("key"), "title", "releaseYear"
-    )
     result = [
         "key", "partition", "offset", F.col("movie_id").alias("id"), "title", "releaseYear",
         F.col("version.rating").alias("ratedMovie"),
     ]
-    return _start_table_join(r, m, result, out, checkpoint, trigger)
+
+    def decode(records: DataFrame) -> DataFrame:
+        changes = movies.rating_changes(movies.decode_payloads(records.where("of_table"), movies.RATING_FIELDS))
+        arrivals = movies.decode_payloads(records.where("not of_table"), movies.MOVIE_FIELDS)
+        return both_sides(
+            changes.select(F.col("rkey").alias("movie_id"), "timestamp", "partition", "offset", "deleted", "rating"),
+            arrivals.where(F.col("valid") & F.col("id").isNotNull()).select(
+                F.col("id").alias("movie_id"), "timestamp", "partition", "offset", utf8_text("key").alias("key"), "title", "releaseYear"
+            ),
+        )
+
+    def join(both: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        joined, table = join_kept_table(both, out, "table", batch_id)
+        return {"joined": joined.select(*result), "table": table}
+
+    return start_once(two_streams(rating_stream, movie_stream), out, checkpoint, trigger, join, decode)
 
 
 # Named queries: replay a table folder as a stream and return what was committed.
@@ -419,9 +530,9 @@ def stream_text_file_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exactly_once_sensor_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded readings archived through an exactly-once file sink."""
+    """Decoded readings archived exactly once, read back from the committed batches."""
     out = _run(spark, "exactly_once_sensor_archive", lambda o, c: start_sensor_archive(read_table_stream(spark, base, "readings"), o, c))
-    return spark.read.parquet(out)
+    return archive_result(spark, out)
 
 
 READERS = ("alerts", "archive")
@@ -432,8 +543,42 @@ def resumable_readers(spark: SparkSession, base: str) -> DataFrame:
     run = delivery.run_folder(spark, "resumable_readers")
     for name in READERS:
         start_reader(read_table_stream(spark, base, "readings"), name, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    parts = [spark.read.parquet(f"{run}/out/reader={name}").select(F.lit(name).alias("reader"), "partition", "offset") for name in READERS]
-    return parts[0].unionByName(parts[1])
+    alerts, archive = (reader_result(spark, name, f"{run}/out") for name in READERS)
+    return alerts.unionByName(archive)
+
+
+CONSUMERS = 3
+
+
+def stream_device_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's readings delivered to one of three consumers, numbered in log order."""
+    run = delivery.run_folder(spark, "stream_device_delivery")
+    parts = []
+    for consumer in range(CONSUMERS):
+        readings = read_table_stream(spark, base, "readings")
+        start_device_consumer(readings, consumer, CONSUMERS, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+        parts.append(deliveries(spark, consumer, f"{run}/out").drop("batch_id"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stream_offset_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The unbroken ranges of offsets read from every partition of the four topics, with repeated rows."""
+    logs = [read_table_stream(spark, base, name) for name in ("readings", "line_log", "movie_log", "rating_log")]
+    out = _run(spark, "stream_offset_ledger", lambda o, c: start_record_archive(reduce(DataFrame.unionByName, logs), o, c))
+    return ranges_read(spark, out)
+
+
+def stream_publish_results(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts, device totals and rated movies published as records; the last one of every key."""
+    lines, readings, movie_log, rating_log = (
+        read_table_stream(spark, base, name) for name in ("line_log", "readings", "movie_log", "rating_log")
+    )
+    outs = [
+        _run(spark, "publish_words", lambda o, c: start_word_count(lines, o, c, topic=publishing.COUNTS_TOPIC)),
+        _run(spark, "publish_totals", lambda o, c: start_sensor_totals(readings, o, c, topic=publishing.TOTALS_TOPIC)),
+        _run(spark, "publish_rated", lambda o, c: start_versioned_join(movie_log, rating_log, o, c, topic=publishing.RATED_TOPIC)),
+    ]
+    return publishing.last_values(reduce(DataFrame.unionByName, [publishing.published(spark, out) for out in outs]))
 
 
 def stream_tx_word_count(spark: SparkSession, base: str) -> DataFrame:

@@ -123,7 +123,7 @@ def test_archive_exactly_once_after_failed_batch(spark, sf001, run):
     if os.path.exists(crc):
         os.remove(crc)
     jobs.start_sensor_archive(read_stream_folder(spark, folder, ENVELOPE_SCHEMA, max_files=1), out, ck).awaitTermination()
-    got = spark.read.parquet(out)
+    got = jobs.archive_result(spark, out)
     want = sensors.decode_sensor_records(spark, sf001).drop("valid")
     assert got.count() == want.count()
     assert spark_rows(got) == spark_rows(want)
@@ -140,7 +140,7 @@ def test_readers_resume_independently(spark, sf001, run):
         jobs.start_reader(read_stream_folder(spark, landing, ENVELOPE_SCHEMA), name, out, ck).awaitTermination()
     want = sensors.read_records_from_position(spark, sf001).select("partition", "offset")
     for name in ("alerts", "archive"):
-        got = spark.read.parquet(f"{out}/reader={name}").select("partition", "offset")
+        got = jobs.reader_result(spark, name, out).select("partition", "offset")
         assert got.count() == want.count()
         assert spark_rows(got) == spark_rows(want)
 
@@ -192,17 +192,17 @@ def test_stream_versioned_join_restarted_in_time_order_equals_batch(spark, sf001
 def test_late_older_movie_never_replaces_a_newer_one(spark, sf001, run):
     schema = pq.read_schema(table_path(sf001, "movie_log"))
 
-    def log(*rows):  # records made up for the test: (offset, second, payload)
+    def log(topic, *rows):  # records made up for the test: (offset, second, payload)
         made = [
-            {"topic": "t", "partition": 0, "offset": o, "timestamp": dt.datetime(2024, 1, 1, 0, 0, s), "key": b"1", "value": v}
+            {"topic": topic, "partition": 0, "offset": o, "timestamp": dt.datetime(2024, 1, 1, 0, 0, s), "key": b"1", "value": v}
             for o, s, v in rows
         ]
         return pa.Table.from_pylist(made, schema=schema)
 
     got = _join_in_turns(spark, run, [
-        (log((0, 30, b'{"id":"1","title":"new"}')), log()),
-        (log((1, 10, b'{"id":"1","title":"old"}')), log((0, 20, b'{"id":"1","rating":4}'), (1, 50, b'{"id":"1","rating":5}'))),
-        (log((2, 55, None)), log((2, 52, b'{"id":"1","rating":6}'), (3, 58, b'{"id":"1","rating":7}'))),
+        (log("movies", (0, 30, b'{"id":"1","title":"new"}')), log("ratings")),
+        (log("movies", (1, 10, b'{"id":"1","title":"old"}')), log("ratings", (0, 20, b'{"id":"1","rating":4}'), (1, 50, b'{"id":"1","rating":5}'))),
+        (log("movies", (2, 55, None)), log("ratings", (2, 52, b'{"id":"1","rating":6}'), (3, 58, b'{"id":"1","rating":7}'))),
     ])
     assert sorted((r.offset, r.title, r.ratedMovie) for r in got.collect()) == [(0, "new", 4), (1, "new", 5), (2, "new", 6)]
 
