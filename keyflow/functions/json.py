@@ -6,7 +6,7 @@ and reject unknown fields. Spark's ``from_json`` cannot make those distinctions:
 into text for string fields, silently nulls quoted numbers for integer fields and ignores extra
 fields.
 
-Field kinds accepted by :func:`decode_object`:
+Field kinds accepted by :func:`decode_columns`:
 
 * ``"text"``: a JSON string (taken as decoded) or number (taken as its text); null or missing give
   null.
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # An optionally signed decimal integer between ASCII white space.
 INTEGER_TEXT = r"^[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*$"
+# What lies between two numbers of a JSON text, strings included, and the second number.
+NUMBERS = r'''(?s)\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'''
 # The schema a worker with embedded schemas writes for a plain string value.
 STRING_SCHEMA = {"type": "string", "optional": False}
 
@@ -65,12 +67,22 @@ def object_keys(v: Column) -> Column:
     return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
 
 
-def text_at(v: Column, path: str) -> tuple[Column, Column]:
-    """(value, ok) for a text field: strings as decoded, numbers as their text."""
+def number_text(text: Column, path: str) -> Column:
+    """The number at ``path`` as the JSON text has it.
+
+    The parser rewrites numbers such as 1.50 and 1e3, so all numbers are put in quotes before it reads
+    the text again. Use it behind a condition: few fields that hold text arrive as numbers.
+    """
+    return F.try_variant_get(parse(F.regexp_replace(text, NUMBERS, '$1"$2"')), path, "string")
+
+
+def text_at(v: Column, path: str, text: Column | None = None) -> tuple[Column, Column]:
+    """(value, ok) for a text field: strings as decoded, numbers as the JSON ``text`` has them."""
     k = kind(v, path)
-    scalar = (k == "STRING") | is_number_kind(k)
-    ok = k.isNull() | (k == "VOID") | scalar
-    return F.when(scalar, F.try_variant_get(v, path, "string")), ok
+    value = F.when(k == "STRING", F.try_variant_get(v, path, "string")).when(
+        is_number_kind(k), F.try_variant_get(v, path, "string") if text is None else number_text(text, path)
+    )
+    return value, k.isNull() | (k == "VOID") | (k == "STRING") | is_number_kind(k)
 
 
 def int_at(v: Column, path: str) -> tuple[Column, Column]:
@@ -95,7 +107,7 @@ _READERS = {"text": text_at, "int": int_at}
 
 
 def object_ok(v: Column, fields: Mapping[str, str], strict: bool = True) -> Column:
-    """True when variant ``v`` is an object meeting the field rules of :func:`decode_object`."""
+    """True when variant ``v`` is an object meeting the field rules of :func:`decode_columns`."""
     keys = object_keys(v)
     ok = v.isNotNull() & keys.isNotNull()
     if strict:
@@ -111,30 +123,6 @@ def object_fields(v: Column, fields: Mapping[str, str]) -> list[Column]:
     return [_READERS[how](v, f"$.{name}")[0].alias(name) for name, how in fields.items()]
 
 
-def decode_object(text: Column | str, fields: Mapping[str, str], strict: bool = True) -> Column:
-    """Decode a JSON object into a struct of ``fields`` plus a ``valid`` flag.
-
-    The value is valid when it parses as a JSON object, every listed field present has an accepted
-    kind, and (with ``strict``) no other field exists. Invalid values give null fields. A null
-    input gives null fields and a null flag, since a missing payload is not a decoding error.
-    """
-    t = _col(text)
-    v = parse(t)
-    keys = object_keys(v)
-    ok = v.isNotNull() & keys.isNotNull()
-    if strict:
-        allowed = F.array(*[F.lit(n) for n in fields])
-        ok = ok & (F.size(F.array_except(keys, allowed)) == 0)
-    values = {}
-    for name, how in fields.items():
-        value, field_ok = _READERS[how](v, f"$.{name}")
-        values[name] = value
-        ok = ok & field_ok
-    ok = F.coalesce(ok, F.lit(False))
-    members = [F.when(ok, values[n]).alias(n) for n in fields]
-    return F.struct(*members, F.when(t.isNotNull(), ok).alias("valid"))
-
-
 def encode_object(*cols: Column | str) -> Column:
     """Columns as one JSON object, null fields written as ``null``."""
     return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
@@ -183,7 +171,11 @@ def decode_columns(
 ) -> DataFrame:
     """Add the decoded ``fields`` and a ``valid`` flag to ``df``, parsing ``text`` once.
 
-    Same rules as :func:`decode_object`. The work is staged: the text is parsed into one variant
+    The value is valid when it parses as a JSON object, every listed field present has an accepted
+    kind, and (with ``strict``) no other field exists. Invalid values give null fields. A null text
+    gives null fields and a null flag, since a missing payload is not a decoding error.
+
+    The work is staged: the text is parsed into one variant
     column, field types are read from it into columns, and only then are values and the verdict
     built, so no parse or type lookup is repeated inside one expression. The optimizer keeps the
     stages apart because the parse is not cheap to duplicate.
@@ -204,10 +196,7 @@ def decode_columns(
         if how == "text":
             scalar = (k == "STRING") | is_number_kind(k)
             ok = ok & (k.isNull() | (k == "VOID") | scalar)
-            # The parser rewrites numbers such as 1.50 and 1e3; their own text is in the payload.
-            literal = F.regexp_extract(text, rf'"{n}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-            written = F.when(is_number_kind(k) & (literal != ""), literal).otherwise(s_)
-            values.append((n, F.when(scalar, written)))
+            values.append((n, F.when(is_number_kind(k), number_text(text, f"$.{n}")).when(scalar, s_)))
         else:
             text_ok = (k == "STRING") & s_.rlike(INTEGER_TEXT)
             value = (

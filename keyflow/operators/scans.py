@@ -18,7 +18,8 @@ before it with ``inclusive=False``):
 
 * ``"sum"`` and ``"max"`` of a value column;
 * ``"count"`` of rows (a 1-based sequence number when inclusive);
-* ``"last"``: the latest non-null value, for as-of lookups.
+* ``"last"``: the latest non-null value, for as-of lookups;
+* ``"next"``: the value of the row after the current one, for intervals.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("sum", "max", "count", "last")
+KINDS = ("sum", "max", "count", "last", "next")
 
 
 class RangeBlocks:
@@ -81,7 +82,7 @@ def running(
     """
     keys = list(keys)
     if isinstance(blocks, RangeBlocks):
-        df = _range_blocked(df, keys, order, blocks)
+        df = block_by_range(df, keys, order, "_rblk", blocks.partitions)
         blocks = [F.col("_rblk")]
     block_names = [f"_blk{i}" for i in range(len(blocks))]
     ord_name = "_ord"
@@ -104,7 +105,7 @@ def running(
     local = base.select(
         "*",
         *[
-            _local(s, F.col(f"_val{i}"), within.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)).alias(f"_loc{i}")
+            _local(s, F.col(f"_val{i}"), within).alias(f"_loc{i}")
             for i, s in enumerate(specs)
         ],
     )
@@ -112,12 +113,10 @@ def running(
     totals = base.groupBy(*piece).agg(
         *[_block_total(s, f"_val{i}", ord_name).alias(f"_tot{i}") for i, s in enumerate(specs)]
     )
-    earlier = Window.partitionBy(*keys).orderBy(*block_names).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    across = Window.partitionBy(*keys).orderBy(*block_names)
     carries = totals.select(
         *piece,
-        *[_carry(s, F.col(f"_tot{i}"), earlier).alias(f"_car{i}") for i, s in enumerate(specs)],
+        *[_carry(s, F.col(f"_tot{i}"), across).alias(f"_car{i}") for i, s in enumerate(specs)],
     )
     joined = local.join(carries, piece, "left")
     outs = [
@@ -128,11 +127,15 @@ def running(
     return joined.select("*", *outs).drop(*[h for h in helper if h in joined.columns])
 
 
-def _range_blocked(df: DataFrame, keys: list[str], order: Sequence[Column], blocks: RangeBlocks) -> DataFrame:
+def block_by_range(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Add the column ``name``: the row's block among range partitions of (key, order).
+
+    Scans that follow each other over the same order can share the blocks: pass ``F.col(name)``.
+    """
     spark = df.sparkSession
-    n = blocks.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-    pinned = ranged.withColumn("_rblk", F.spark_partition_id())
+    pinned = ranged.withColumn(name, F.spark_partition_id())
     if not spark.sparkContext.getCheckpointDir():
         raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return pinned.checkpoint(eager=True)
@@ -144,10 +147,16 @@ def _block_total(s: Running, val: str, ord_name: str) -> Column:
         return F.sum(v)
     if s.kind == "max":
         return F.max(v)
+    if s.kind == "next":
+        return F.min_by(F.struct(v.alias("v")), F.col(ord_name))
     return F.max_by(v, F.when(v.isNotNull(), F.col(ord_name)))
 
 
-def _carry(s: Running, tot: Column, earlier: Window) -> Column:
+def _carry(s: Running, tot: Column, across: Window) -> Column:
+    """What a block takes over from the blocks before it, or from the one after it."""
+    if s.kind == "next":
+        return F.lead(tot).over(across)["v"]
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     if s.kind in ("sum", "count"):
         return F.sum(tot).over(earlier)
     if s.kind == "max":
@@ -155,7 +164,10 @@ def _carry(s: Running, tot: Column, earlier: Window) -> Column:
     return F.last(tot, ignorenulls=True).over(earlier)
 
 
-def _local(s: Running, v: Column, frame: Window) -> Column:
+def _local(s: Running, v: Column, within: Window) -> Column:
+    if s.kind == "next":
+        return F.lead(F.struct(v.alias("v"))).over(within)
+    frame = within.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)
     if s.kind in ("sum", "count"):
         return F.sum(v).over(frame)
     if s.kind == "max":
@@ -171,6 +183,8 @@ def _combine(s: Running, local: Column, carry: Column) -> Column:
         return F.when(local.isNotNull() | carry.isNotNull(), total)
     if s.kind == "max":
         return F.greatest(local, carry)
+    if s.kind == "next":
+        return F.when(local.isNotNull(), local["v"]).otherwise(carry)
     return F.coalesce(local, carry)
 
 

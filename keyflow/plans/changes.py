@@ -15,6 +15,7 @@ from keyflow.operators.changes import (
     DOC_KEY,
     current_state,
     destination,
+    document_versions,
     flatten_changes,
     in_namespace,
     split_valid,
@@ -120,6 +121,11 @@ def decode_schemaless_events(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def movie_document_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each movie document, rebuilt from its change events, with when it ended."""
+    return document_versions(movie_changes(spark, base), MOVIE_STATE)
+
+
 def movie_versions(ev: DataFrame) -> DataFrame:
     """Movie versions from change events: sets by string id, removals of a document's last id.
 

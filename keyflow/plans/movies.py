@@ -14,6 +14,7 @@ from keyflow.functions.codecs import is_utf8, utf8_bytes, utf8_text
 from keyflow.functions.json import decode_columns, encode_object, parse
 from keyflow.operators.aggregates import latest_by_key
 from keyflow.operators.joins import lookup_join, versioned_join
+from keyflow.operators.scans import Running, block_by_range, running
 from keyflow.operators.validation import NOT_JSON, document_errors
 from keyflow.plans import sql_fragments as sqlf
 from keyflow.sources.tables import read_records, read_table
@@ -192,6 +193,43 @@ def rated_movies_latest_join(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rated_movie_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """Every revision of the join of the catalogue with the latest ratings, as either of them changes.
+
+    Records of both topics apply by time, movies first. A movie record that sets a rated movie, a
+    rating of a movie in the catalogue, and a delete that ends a rated movie make a row each. Rows
+    belong to the movie record that last set the movie, and ``revision`` numbers them.
+    """
+    movies_ = movie_changes(movie_records(spark, base)).withColumn("_rating", F.lit(False))
+    ratings = rating_changes(rating_records(spark, base)).select(
+        F.col("rkey").alias("movie_id"), "deleted", F.col("rating").alias("ratedMovie"), "timestamp", "partition", "offset",
+        F.lit(True).alias("_rating"),
+    )
+    return _join_revisions(movies_.unionByName(ratings, allowMissingColumns=True))
+
+
+def _join_revisions(changes: DataFrame) -> DataFrame:
+    order = [F.col(c) for c in ("timestamp", "_rating", "partition", "offset")]
+    is_rating, gone = F.col("_rating"), F.col("deleted")
+    blocked = block_by_range(changes, ["movie_id"], order, "_piece")
+    # Each change meets the state of the other table, and a delete also the row that it removes.
+    met = running(blocked, ["movie_id"], order, [F.col("_piece")], [
+        Running("_movie", "last", F.when(~is_rating, F.struct("deleted", "title", "releaseYear", "partition", "offset")), inclusive=False),
+        Running("_rated", "last", F.when(is_rating, F.struct("deleted", "ratedMovie")), inclusive=False),
+    ])
+    there = lambda state: F.coalesce(~F.col(f"{state}.deleted"), F.lit(False))
+    sets_movie = ~is_rating & ~gone
+    revises = F.when(gone, there("_movie") & there("_rated")).when(is_rating, there("_movie")).otherwise(there("_rated"))
+    of = lambda c: F.when(sets_movie, F.col(c)).otherwise(F.col(f"_movie.{c}")).alias(c)
+    rows = met.where(revises).select(
+        of("partition"), of("offset"), "timestamp", F.col("movie_id").alias("id"), of("title"), of("releaseYear"),
+        F.when(gone, F.lit(None)).when(is_rating, F.col("ratedMovie")).otherwise(F.col("_rated.ratedMovie")).alias("ratedMovie"),
+        "deleted", "_piece", F.struct(*order).alias("_order"),
+    )
+    numbered = running(rows, ["partition", "offset"], [F.col("_order")], [F.col("_piece")], [Running("revision", "count")])
+    return numbered.select("partition", "offset", "revision", "timestamp", "id", "title", "releaseYear", "ratedMovie", "deleted")
+
+
 def movie_rating_summary(spark: SparkSession, base: str) -> DataFrame:
     """Number of ratings and average rating of every movie in the current catalogue.
 

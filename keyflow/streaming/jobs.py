@@ -173,7 +173,7 @@ STATE_COLS = ["op", "full_doc_null", "t", "i", "token", "id", "title", "releaseY
 def typed_changes(events: DataFrame) -> DataFrame:
     """Valid change events of a stream as typed columns (redeliveries still present)."""
     parsed = settled(with_token(events)).where(F.col("token").isNotNull())
-    cols = event_columns(F.col("doc"))
+    cols = event_columns(F.col("doc"), F.col("event"))
     return parsed.select("token", "event", *[c.alias(n) for n, c in cols.items()])
 
 

@@ -21,7 +21,7 @@ DEFAULT_TRIGGER = {"availableNow": True}
 #: One row per unbroken range read, and how many rows in it came again.
 RANGES = "topic string, partition int, first_offset long, last_offset long, repeats long"
 #: Offsets of one topic partition that a task compares with the ranges at once.
-BLOCK = 1 << 16
+BLOCK = 1 << 12
 PARTITION = ["topic", "partition"]
 
 

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import decode_object
+from keyflow.functions.json import decode_columns
 from keyflow.operators.joins import versioned_join
 from keyflow.plans import movies
 from conftest import assert_same, duck
@@ -51,16 +51,17 @@ def test_rating_decoder_rules(spark):
         (None, None, None),
     ]
     df = spark.createDataFrame([(r[0],) for r in rows], "v string")
-    got = df.select(decode_object("v", movies.RATING_FIELDS).alias("d")).collect()
+    got = decode_columns(df, F.col("v"), movies.RATING_FIELDS).collect()
     for r, (text, rating, valid) in zip(got, rows):
-        assert (r.d.rating, r.d.valid) == (rating, valid), text
+        assert (r.v, r.rating, r.valid) == (text, rating, valid), text
 
 
 def test_movie_decoder_numbers_as_text(spark):
-    df = spark.createDataFrame([('{"id":7,"title":null,"releaseYear":1994}',), ('{"id":"1","title":{"a":1}}',)], "v string")
-    a, b = df.select(decode_object("v", movies.MOVIE_FIELDS).alias("d")).collect()
-    assert (a.d.id, a.d.title, a.d.releaseYear, a.d.valid) == ("7", None, "1994", True)
-    assert (b.d.id, b.d.valid) == (None, False)
+    rows = ['{"id":7,"title":null,"releaseYear":1994}', '{"id":"1","title":{"a":1}}', r'{"i\u0064" : 1.50,"title":"id: 3, \"id\":4","releaseYear":1e3}']
+    a, b, c = decode_columns(spark.createDataFrame([(r,) for r in rows], "v string"), F.col("v"), movies.MOVIE_FIELDS).collect()
+    assert (a.id, a.title, a.releaseYear, a.valid) == ("7", None, "1994", True)
+    assert (b.id, b.valid) == (None, False)
+    assert (c.id, c.title, c.releaseYear) == ("1.50", 'id: 3, "id":4', "1e3")
 
 
 def test_versioned_join_fixture(spark):
