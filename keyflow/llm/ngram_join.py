@@ -3,26 +3,23 @@
 The join works on parity sketches. A sketch deals a text's shingles into segments by hash and
 keeps, per segment, the XOR of the shingles in it. One shingle that only one of two texts has
 changes one segment at most, so the number of differing segments never exceeds the size of the
-symmetric difference, and two similar texts agree in the other segments. Texts that agree in no
-segment are never compared.
+symmetric difference, and two similar texts agree in the other segments. Texts are looked up by
+pairs of segments, each filled one with the next and the next but one. Similar texts agree in a third
+of these pairs, while texts that share nothing but a passage agree in few.
 
 Sketches are comparable only if both texts use as many segments, so texts are dealt into size
 bands that double; a text close above a band's lower end also takes part in the band below, which
 brings every pair of sizes within the similarity's ratio together in some band. Bands of long
-texts keep a fixed number of segments, :data:`SEGMENTS`. At a similarity of 0.75, two texts agree
-in a non-empty segment with a probability of 0.39 or more, so a pair escapes all 64 with a
-probability below 1e-13.
+texts keep a fixed number of segments, :data:`SEGMENTS`.
 
 Pairs are then verified on their whole shingle sets. Texts with equal sets count as one node
 throughout, so exact copies cost nothing. Each bucket is led by the node whose other buckets are
 fullest, as a rule the text that a group's members were made from. Each node is first compared with
-the leader it meets most often, which joins a group of any size with one comparison a member. In
-buckets that still hold several groups, nodes are then sorted by what their sketches hold in the
-segments that follow, and each is compared with its neighbours, which joins most similar texts that
-have no leader in common. Last, buckets that hold several groups even then are compared whole: their
-nodes are dealt into blocks of bounded size, and each pair of blocks is one matrix product, so a
-crowded bucket is spread over many tasks. Of the similar pairs, only links that join groups leave a
-task, so the pairs of a bucket are never listed.
+the leader it meets most often, which joins a group of any size with one comparison a member.
+Buckets that hold several groups even then are compared whole: their nodes are dealt into blocks of
+bounded size, and each pair of blocks is one matrix product, so a crowded bucket is spread over many
+tasks. Of the similar pairs, only links that join groups leave a task, so the pairs of a bucket are
+never listed.
 """
 
 from __future__ import annotations
@@ -41,27 +38,24 @@ from keyflow.llm.shingles import mix, shingle_set
 SEGMENTS = 64
 #: Bands below this many shingles use so many segments that nearly every shingle has its own.
 SMALL_BAND, SMALL_SEGMENTS = 64, 256
-#: Of a text's segments, one in so many, the most frequent ones, isn't looked up: similar texts
-#: agree in more segments than that, while unrelated texts that share a passage rarely do.
-COMMON_SHARE = 7
-#: Following segments that a bucket is sorted by, each first in one order, and the bits kept of each.
-FOLLOWING, BITS = 3, 21
+#: Of a text's keys, one in so many, the most frequent ones, isn't looked up: similar texts agree in
+#: more keys than that, while unrelated texts that share a passage rarely do.
+COMMON_SHARE = 20
 #: Nodes and shingles in a block, about, and shingles that a matrix product covers at a time.
 BLOCK, BLOCK_SHINGLES, COLUMNS = 1500, 500_000, 4096
 
 
-def sketch(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys of one text and its place in each bucket.
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bucket keys of one text: hashes of (band, segment, parity) of two segments that follow each other.
 
-    A key is a hash of (band, segment, parity of the segment), a place holds some bits of the keys
-    of the next segments in the band.
+    Empty segments are passed over, and the last ones are followed by the first.
     """
     size = len(shingles)
     if not size:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64)
     top = size.bit_length() - 1
     bands = [top, top - 1] if top and 3 * size < 4 << top else [top]
-    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    keys = [np.zeros(0, np.uint64)]
     for band in bands:
         small = 1 << band < SMALL_BAND
         among = SMALL_SEGMENTS if small else max(SEGMENTS, int(0.89 * (1 << band)))
@@ -73,16 +67,13 @@ def sketch(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(segment):
             starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
             parity = np.bitwise_xor.reduceat(values, starts)
-            keys.append(mix(parity + segment[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band + 1)))
-            place = np.zeros(len(starts), np.uint64)
-            for step in range(1, FOLLOWING + 1):
-                place = (place << np.uint64(BITS)) | (np.roll(keys[-1], -step) >> np.uint64(64 - BITS))
-            places.append(place)
-    return np.concatenate(keys).view(np.int64), np.concatenate(places).view(np.int64)
+            one = mix(parity + segment[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band + 1))
+            keys += [mix(one + np.roll(one, -step) * np.uint64(2 * step + 1)) for step in (1, 2)]
+    return np.unique(np.concatenate(keys)).view(np.int64)
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """``id, n_shingles, node, keys, places`` per row of ``docs (id, text)``; no node without words."""
+    """``id, n_shingles, node, keys`` per row of ``docs (id, text)``; no node without words."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +84,12 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(shingles))
                 nodes.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None)
                 sketches.append(sketch(shingles))
-            lists = [pa.array([s[i] for s in sketches], pa.list_(pa.int64())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *lists],
-                ["id", "n_shingles", "node", "keys", "places"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "node", "keys"],
             )
 
-    return docs.mapInArrow(work, f"id {kind}, n_shingles long, node long, keys array<long>, places array<long>")
+    return docs.mapInArrow(work, f"id {kind}, n_shingles long, node long, keys array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -239,9 +229,7 @@ def near_duplicate_groups(
     profiles = _profiles(docs, width).checkpoint()
     known = profiles.where("id is not null and node is not null")
 
-    keys = known.select(F.explode(F.arrays_zip("keys", "places")).alias("at"), "node", F.size("keys").alias("n_keys")).select(
-        F.col("at.keys").alias("key"), F.col("at.places").alias("place"), "node", "n_keys"
-    )
+    keys = known.select(F.explode("keys").alias("key"), "node", F.size("keys").alias("n_keys"))
     shared = (
         keys.groupBy("key")
         .agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("uses"))
@@ -255,7 +243,7 @@ def near_duplicate_groups(
         .withColumn("rank", F.row_number().over(rare_first))
         .withColumn("weight", F.sum(F.log2("uses")).over(Window.partitionBy("node")))
         .where(F.col("rank") > F.floor(F.col("n_keys") / COMMON_SHARE))
-        .select("key", "place", "node", "weight")
+        .select("key", "node", "weight")
         .checkpoint()
     )
     sets = (
@@ -275,24 +263,8 @@ def near_duplicate_groups(
     links = _linked(closest, sets, percent).checkpoint()
     first = connected_components(links)
 
-    placed = buckets.join(first, "node", "left").select("key", "place", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("key"), "key")
-    nexts = []
-    for turn in range(FOLLOWING):
-        turned = F.shiftleft("place", BITS * turn + 1).bitwiseOR(F.shiftrightunsigned("place", BITS * (FOLLOWING - turn)))
-        order = Window.partitionBy("key").orderBy(turned, F.xxhash64("node", "key"))
-        nexts.append(F.lead(F.struct("node", "component")).over(order))
-    beside = (
-        placed.select("node", "component", F.array(*nexts).alias("nexts"))
-        .select("node", "component", F.explode("nexts").alias("next"))
-        .where("component != next.component")
-        .select(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))
-        .distinct()
-    )
-    second = connected_components(links.union(_linked(beside, sets, percent)))
-    placed = placed.select("key", "node").join(second, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    groups = connected_components(second.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_compared_whole(placed, sets, percent)))
+    placed = buckets.join(first, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    groups = connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_compared_whole(placed, sets, percent)))
 
     # Rows of one id belong together even if their texts differ; only then are ids edges, too.
     grouped = known.join(groups, "node", "left").select(
