@@ -134,7 +134,8 @@ def scan_licenses(
     )
     retrieved = (
         windows.select("*", F.posexplode(F.array(*[_minhash(F.col("window"), b) for b in range(BANDS)])).alias("band", "value"))
-        .join(signed, ["span", "band", "value"])
+        # The library is a parameter of bounded size; windows with their shingles aren't shuffled for it.
+        .join(F.broadcast(signed), ["span", "band", "value"])
         .withColumn("containment", F.size(F.array_intersect("template", "window")) / F.size("template"))
         .where(F.col("containment") >= containment)
         .withColumn("found", F.array_intersect("window", "template"))
