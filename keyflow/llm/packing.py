@@ -9,9 +9,10 @@ Documents are dealt into ranges of the key, laid end to end in its order, and cu
 from __future__ import annotations
 
 import base64
+import json
 import os
-import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,41 +26,29 @@ DIMENSIONS, BITS, HASHED = 3, 10, 1024
 END_OF_DOCUMENT = 1
 #: Documents whose keys set the range bounds, about.
 BOUND_SAMPLE = 10_000
-KNOWN_WORDS = 300_000
 
 #: How the byte-level vocabulary splits texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A single space between two other characters always begins a new piece of SPLIT.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"\s | \s|^ | $")
 
 
-class Encoder(dict):
-    """Token ids of texts, as little-endian 16-bit numbers; frequent words are encoded once."""
+class Vocabulary(NamedTuple):
+    ranks: bytes
+    """Byte pairs and their ids, one a line."""
+    added: dict[str, int]
+    """Tokens beside the byte pairs; a text is cut at them before it is split into pieces."""
 
-    def __init__(self, ranks: bytes):
-        pairs = (line.split() for line in ranks.splitlines() if line)
+
+class Encoder:
+    """Token ids of texts, as little-endian 16-bit numbers."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        pairs = (line.split() for line in vocabulary.ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding(
-            "bytes", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+            "bytes", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=vocabulary.added
         )
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(word), dtype="<u2").tobytes()
-        if len(word) <= 64:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.zeros(0, dtype="<u2")
-        if OTHER_SPACE.search(text):
-            words = BETWEEN_WORDS.split(text)
-        else:
-            words = text.split(" ")
-        first, rest = words[0], words[1:]
-        return np.frombuffer(b"".join([self[first], *map(self.__getitem__, [" " + w for w in rest])]), dtype="<u2")
+        return self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u2")
 
 
 def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -111,13 +100,14 @@ def content_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_index(np.minimum(even * (1 << BITS), (1 << BITS) - 1))
 
 
-def read_vocabulary(folder: str | None = None) -> bytes:
-    """The byte-pair ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as described:
+        return Vocabulary(ranks.read(), {t["content"]: t["id"] for t in json.load(described)["added_tokens"]})
 
 
-def _tokenised(docs: DataFrame, vocabulary: bytes, with_ids: bool) -> DataFrame:
+def _tokenised(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool) -> DataFrame:
     """``doc, key, ids`` per row of ``docs (doc, text)``; equal content is told apart by a hash of ``doc``."""
     kind = docs.schema["doc"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -169,7 +159,7 @@ class _Sequences:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: bytes, length: int = 2048, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary: Vocabulary, length: int = 2048, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per piece: the id, ``start, length, doc_tokens, sequence_id, offset, ids``.
 
