@@ -12,15 +12,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.batches import small
+from keyflow.llm.batches import by_length, small
 
 WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
@@ -104,61 +105,93 @@ class _Emissions(dict):
         return value
 
 
-def fit(documents: Iterable[tuple[str | None, int]]) -> Model:
-    """Fit a model to (text, toxic) pairs.
-
-    Words are labelled first: toxic if they stand in a toxic document and have a feature that is
-    found in more toxic documents than chance explains, and ten times as often there as elsewhere.
-    """
-    same: dict[str, str] = {}  # texts repeat most words, which are held once
-    words = [([same.setdefault(w, w) for w in WORD.findall(text or "")], int(toxic)) for text, toxic in documents]
-    parts = _Features()
-    number = Counter(toxic for _, toxic in words)
-    seen = (Counter(), Counter())
-    for tokens, toxic in words:
-        seen[toxic].update({f for w in set(tokens) for f in parts[w]})
-    rate = lambda f: (seen[1][f] / max(1, number[1])) / ((seen[0][f] + 0.5) / max(1, number[0]))
+def _toxic_features(sample: DataFrame) -> list[str]:
+    """Features found in more toxic documents than chance explains, and ten times as often there as elsewhere."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = _Features()
+        for batch in by_length(batches, "text"):
+            seen: Counter = Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                seen.update((f, toxic) for f in {f for w in set(WORD.findall(text or "")) for f in parts[w]})
+            if seen:
+                names, labels = zip(*seen)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(labels, pa.int32()), pa.array(seen.values(), pa.int64())], ["feature", "toxic", "n"])
+
+    number = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    toxic, clean = number.get(1, 0), number.get(0, 0)
+    counts = sample.mapInArrow(count, "feature string, toxic int, n long").groupBy("feature").agg(
+        F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")
+    ).checkpoint()
     # A feature found n times is in toxic documents only by chance with probability share ** n. From
     # this n on, less than one of all features is.
-    share = (number[1] + 1) / (len(words) + 2)
-    least = max(3, math.ceil(math.log(len(seen[0] | seen[1]) + 1) / -math.log(share)))
-    names = [f for f, n in seen[1].items() if n >= least and rate(f) >= 10]
-    index = {f: i for i, f in enumerate(sorted(names))}
-    if not index:
-        return Model({}, -8.0, np.zeros((2, 2)), (-4.0, 0.0, 0.0))
+    share = (toxic + 1) / (toxic + clean + 2)
+    least = max(3, math.ceil(math.log(counts.count() + 1) / -math.log(share)))
+    often = F.col("bad") / max(1, toxic) >= 10 * (F.col("good") + 0.5) / max(1, clean)
+    return sorted(r.feature for r in counts.where((F.col("bad") >= least) & often).select("feature").collect())
 
-    # Windows round every marked word: feature numbers and labels by place.
+
+def _windows(sample: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Labels of the words round every marked word, and (window, place, feature number) of the marks in them."""
+    index = {f: i for i, f in enumerate(names)}
     width = 2 * CONTEXT + 1
-    numbered = {w: [index[f] for f in found if f in index] for w, found in parts.items()}
-    cells, gold = [], []
-    for tokens, toxic in words:
-        marks = [numbered[w] for w in tokens]
-        for at in (i for i, m in enumerate(marks) if m):
-            window = range(at - CONTEXT, at + CONTEXT + 1)
-            row = len(gold)
-            gold.append([int(bool(toxic and 0 <= i < len(marks) and marks[i])) for i in window])
-            cells += [(row, k, f) for k, i in enumerate(window) if 0 <= i < len(marks) for f in marks[i]]
-    rows, places, numbers = np.array(cells).T
-    truth = np.array(gold)
-    flat = rows * width + places
-    weights, bias, pair = np.zeros(len(index)), -3.0, np.zeros((2, 2))
-    memory = [np.full(len(index), 1e-8), 1e-8, np.full((2, 2), 1e-8)]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = _Features()
+        for batch in by_length(batches, "text"):
+            gold, cells = [], []
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                marks = [[index[f] for f in parts[w] if f in index] for w in WORD.findall(text or "")]
+                for at in (i for i, m in enumerate(marks) if m):
+                    window = range(at - CONTEXT, at + CONTEXT + 1)
+                    gold.append([int(bool(toxic and 0 <= i < len(marks) and marks[i])) for i in window])
+                    cells.append([k * len(index) + f for k, i in enumerate(window) if 0 <= i < len(marks) for f in marks[i]])
+            yield pa.RecordBatch.from_arrays([pa.array(gold, pa.list_(pa.int8())), pa.array(cells, pa.list_(pa.int32()))], ["gold", "cells"])
+
+    found = sample.mapInArrow(work, "gold array<tinyint>, cells array<int>").toArrow()
+    cells = found["cells"].combine_chunks()
+    rows = np.repeat(np.arange(len(cells)), pc.list_value_length(cells).to_numpy())
+    places, numbers = np.divmod(pc.list_flatten(cells).to_numpy(), len(index))
+    return pc.list_flatten(found["gold"]).to_numpy().reshape(-1, width), np.array([rows, places, numbers])
+
+
+def fit(sample: DataFrame) -> Model:
+    """Fit a model to ``sample (text, toxic)``, a bounded number of labelled documents.
+
+    Words are labelled first: toxic if they stand in a toxic document and have a feature of toxic
+    documents. Texts stay on the executors: the driver receives those features, the windows of
+    labels round the words that have one, and two numbers a document.
+    """
+    sample = sample.select("text", F.col("toxic").cast("int").alias("toxic")).checkpoint()
+    names = _toxic_features(sample)
+    if not names:
+        return Model({}, -8.0, np.zeros((2, 2)), (-4.0, 0.0, 0.0))
+    truth, (rows, places, numbers) = _windows(sample, names)
+    flat = rows * truth.shape[1] + places
+    weights, bias, pair = np.zeros(len(names)), -3.0, np.zeros((2, 2))
+    memory = [np.full(len(names), 1e-8), 1e-8, np.full((2, 2), 1e-8)]
+    observed = np.array([[np.mean((truth[:, :-1] == a) & (truth[:, 1:] == b)) for b in (0, 1)] for a in (0, 1)])
     for _ in range(150):
         emission = np.bincount(flat, weights[numbers], truth.size).reshape(truth.shape) + bias
         single, double = _expected(emission, pair)
         gap = truth - single
-        observed = np.array([[np.mean((truth[:, :-1] == a) & (truth[:, 1:] == b)) for b in (0, 1)] for a in (0, 1)])
         slopes = [
-            np.bincount(numbers, gap.ravel()[flat], len(index)) / len(truth) - 1e-5 * weights,
+            np.bincount(numbers, gap.ravel()[flat], len(names)) / len(truth) - 1e-5 * weights,
             gap.sum() / len(truth) - 1e-4 * bias,
-            (observed - double) * (width - 1) - 1e-2 * pair,
+            (observed - double) * (truth.shape[1] - 1) - 1e-2 * pair,
         ]
         memory = [m + s * s for m, s in zip(memory, slopes)]
         weights, bias, pair = (v + 0.5 * s / np.sqrt(m) for v, s, m in zip((weights, bias, pair), slopes, memory))
-    model = Model(dict(zip(sorted(names), weights.tolist())), float(bias), pair)
-    known = _Emissions(model)
-    summary = np.array([_summary(_mark(tokens, known, model)[1]) for tokens, _ in words])
-    model.document = _logistic(summary, np.array([toxic for _, toxic in words]))
+    model = Model(dict(zip(names, weights.tolist())), float(bias), pair)
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Emissions(model)
+        for batch in by_length(batches, "text"):
+            found = [_summary(_mark(WORD.findall(text or ""), known, model)[1]) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found)), batch.column("toxic")], ["most", "sum", "toxic"])
+
+    summary = sample.mapInArrow(summaries, "most double, sum double, toxic int").toArrow()
+    model.document = _logistic(np.c_[summary["most"].to_numpy(), summary["sum"].to_numpy()], summary["toxic"].to_numpy())
     return model
 
 
@@ -204,18 +237,16 @@ def _mark(tokens: list[str], known: _Emissions, model: Model) -> tuple[np.ndarra
     return places, model.marginals(places, emissions[places], len(tokens)) if len(places) else np.zeros(0)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> list[tuple[str | None, int]]:
-    """Texts and labels of up to ``documents`` rows of ``labels (doc_id, toxic)``.
+def training_sample(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``documents`` rows of ``labels (doc_id, toxic)``, all if there are fewer.
 
-    The rows are the first in order of a hash of their id, so every run takes the same ones. Null
-    ids and labels are left out, and of rows that repeat an id one is taken.
+    Rows are chosen by a hash of their id, so every run takes the same ones. Null ids and labels are
+    left out, and of rows that repeat an id one is taken.
     """
-    chosen = (
-        labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    )
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    return [(r.text, r.toxic) for r in found.collect()]
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, documents / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def score_documents(docs: DataFrame, model: Model, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
