@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import groupby
@@ -24,12 +25,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CHROME = frozenset(
     "nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu head title".split()
 )
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
-CHROME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|comments?|"
+#: Words that mark menus, adverts, notices and comments.
+MARKS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|comments?|"
     r"replies|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|"
-    r"recommend\w*|widget|toolbar|pagination|complementary|contentinfo|search)(?:$|[\s_-])", re.I,
+    r"recommend\w*|widget|toolbar|pagination|complementary|contentinfo|search)"
 )
+#: Such a word anywhere in a class, id or role, which counts outside the article.
+CHROME_WORDS = re.compile(rf"(?:^|[\s_-]){MARKS}(?:$|[\s_-])", re.I)
+#: A whole name made of such a word and words for parts of a page. Within the article only these
+#: count, since ids are made from titles there: side-effects, related-work.
+CHROME_NAME = re.compile(rf"{MARKS}(?:[_-](?:area|articles?|bar|block|box|buttons?|container|form|inner|links?|list|panel|posts?|section|slot|thread|wrapper))*", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
     "time tt u var wbr".split()
@@ -56,6 +63,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.nodes = [self.root]
+        self.open: Counter = Counter()  # open elements by tag
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
@@ -64,45 +72,50 @@ class _Tree(HTMLParser):
             self._end({"p"}, {"td", "th", "li", "div", "article", "section", "body"})
         if tag in ENDS:
             self._end(ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-        inside_article = tag == "header" and self._inside({"article", "main"})
+        within = bool(self.open["article"] or self.open["main"])
+        chrome = self.at.chrome or tag in CHROME or (tag == "header" and not within)
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        chrome = self.at.chrome or tag in CHROME or (tag == "header" and not inside_article)
-        if marks and tag not in ("body", "article", "main") and not inside_article:
-            chrome = chrome or bool(CHROME_WORDS.search(marks))
+        if marks and not chrome and tag not in ("body", "article", "main"):
+            if not within:
+                chrome = bool(CHROME_WORDS.search(marks))
+            elif tag != "header" and tag not in HEADINGS:
+                chrome = any(map(CHROME_NAME.fullmatch, marks.split()))
         node = Node(tag, self.at, chrome or any(k == "hidden" for k, _ in attrs))
         self.at.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an HTML element
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.at
-        while node is not self.root and node.tag != tag:
-            node = node.parent
-        if node is not self.root:
-            self.at = node.parent
+        if self.open[tag]:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self._close(node)
 
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
-    def _inside(self, tags: set[str]) -> bool:
-        node = self.at
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
+    def _close(self, node: Node) -> None:
+        """End an open element and all that it holds."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags`` unless one of ``within`` is nearer."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
-        while node is not self.root and node.tag not in tags:
+        while node.tag not in tags:
             if node.tag in within:
                 return
             node = node.parent
-        if node is not self.root:
-            self.at = node.parent
+        self._close(node)
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -150,9 +163,11 @@ def _article(root: Node, nodes: list[Node]) -> Node:
     while node is not body and node.parent:
         node = node.parent
         path.append(node)
-    marked = [n for n in path if n.tag in ("article", "main")]
+    # Within the innermost element that is marked as the article everything counts, and around it, up to
+    # the outermost one, what belongs to it.
+    marked = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
     if marked:
-        return marked[0]
+        path = path[marked[0] : marked[-1] + 1]
     threshold = min(n.density for n in path)
     for inner, outer in zip(path, path[1:]):
         outer.children = list(_beside(outer.children, inner, threshold))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -91,7 +92,8 @@ def test_packing_is_a_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    odd = ["a  b", " a", "a ", "a \n b\tc  d", "it's 10 % é 漢字 🙂", "x" * 5000]
+    odd = ["a  b", " a", "a ", "a \n b\tc  d", "it's 10 % é 漢字 🙂", "x" * 5000,
+           "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "<|endoftext|", " <|endoftext|><|endoftext|>\n"]
     encoder = packing.Encoder(packing.read_vocabulary())
     assert all(encoder.encode(t).tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in odd)
     rows = packing.pack_documents(docs, packing.read_vocabulary(), 256).collect()
@@ -182,6 +184,28 @@ def test_page_text():
     assert [html_text.main_text(x) for x in (None, "", "plain  text")] == ["", "", "plain text"]
 
 
+def test_page_text_keeps_all_of_the_article():
+    text = lambda i: _text(i, 20)
+    page = (
+        f"<body><nav><a href=/>Home</a></nav><main><h1>Title</h1><p>Lead</p><article><h2 id='side-effects'>Effects</h2><p>{text(1)}</p>"
+        f"<section id='related-work'><p>{text(2)}</p></section><h2 id='share-capital'>Capital</h2><p>{text(3)}</p><div class='share-buttons'>Tweet</div>"
+        f"<section class='comments-area' id='comments'><p>Nice</p></section></article><article><p>{text(4)}</p></article><p>After</p>"
+        "<ul><li><a href=/1>One more</a><li><a href=/2>And another</a></ul></main><footer>End</footer></body>"
+    )
+    want = ["Title", "Lead", "Effects", text(1), text(2), "Capital", text(3), text(4), "After"]
+    assert html_text.main_text(page).split("\n") == want
+
+
+def test_stray_tags_take_linear_time():
+    seconds = []
+    for n in (10_000, 40_000):
+        page = "<article>" + "<b>x" * n + "</i>" * n + "<p>text</article>"
+        start = time.process_time()
+        assert html_text.main_text(page).endswith("text")
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_page_text_without_article_or_main():
     long = "".join(f"<p>{_text(i, 20)}</p>" for i in range(5))
     menu = "<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><a href=/c>One</a> | <a href=/d>Two</a>"
@@ -193,13 +217,14 @@ def test_page_text_without_article_or_main():
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     make = lambda i, toxic: " ".join([_text(i, 40), *(rng.choice(["nastyword", "vileterm", "foulish"]) for _ in range(3 * toxic)), _text(i + 999, 40)])
-    model = toxicity.fit([(make(i, i % 4 == 0), int(i % 4 == 0)) for i in range(200)])
+    sample = lambda pairs: spark.createDataFrame(pairs, "text string, toxic int")
+    model = toxicity.fit(sample([(make(i, i % 4 == 0), int(i % 4 == 0)) for i in range(200)] + [(None, 0), ("", 1)]))
     rows = spark.createDataFrame([(i, make(i, i % 4 == 0), "clash") for i in range(1000, 1040)] + [(1, None, ""), (2, "", "")], "doc_id long, text string, score string")
     got = {r.doc_id: r for r in toxicity.score_documents(rows, model).collect()}
     assert all(got[i].predicted == int(i % 4 == 0) for i in range(1000, 1040)) and got[1].predicted == got[2].predicted == 0
     span = got[1000].toxic_spans[0]
     assert make(1000, True) and rows.where("doc_id = 1000").first().text[span.start : span.end] in ("nastyword", "vileterm", "foulish")
-    assert toxicity.fit([]).score(np.zeros(0)) < 0.5
+    assert toxicity.fit(sample([])).score(np.zeros(0)) < 0.5
 
 
 def test_personal_data(spark):
