@@ -4,8 +4,8 @@ The join works on parity sketches. A sketch deals a text's shingles into segment
 keeps, per segment, the XOR of the shingles in it. One shingle that only one of two texts has
 changes one segment at most, so the number of differing segments never exceeds the size of the
 symmetric difference, and two similar texts agree in the other segments. Texts are looked up by
-pairs of segments, each filled one with the next and the next but one. Similar texts agree in a third
-of these pairs, while texts that share nothing but a passage agree in few.
+pairs of segments, each filled one with the next. Similar texts agree in a quarter of these pairs or
+so, while texts that share nothing but a passage agree in few.
 
 Sketches are comparable only if both texts use as many segments, so texts are dealt into size
 bands that double; a text close above a band's lower end also takes part in the band below, which
@@ -35,7 +35,7 @@ from keyflow.llm.batches import small
 from keyflow.llm.components import connected_components
 from keyflow.llm.shingles import mix, shingle_set
 
-SEGMENTS = 64
+SEGMENTS = 80
 #: Bands below this many shingles use so many segments that nearly every shingle has its own.
 SMALL_BAND, SMALL_SEGMENTS = 64, 256
 #: Of a text's keys, one in so many, the most frequent ones, isn't looked up: similar texts agree in
@@ -68,7 +68,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
             starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
             parity = np.bitwise_xor.reduceat(values, starts)
             one = mix(parity + segment[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band + 1))
-            keys += [mix(one + np.roll(one, -step) * np.uint64(2 * step + 1)) for step in (1, 2)]
+            keys.append(mix(one + np.roll(one, -1) * np.uint64(3)))
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 

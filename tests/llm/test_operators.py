@@ -53,6 +53,19 @@ def test_similar_texts_match_brute_force(docs, empty):
     assert ngram_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_similar_texts_share_more_keys_than_are_left_out():
+    """Pairs exactly at the threshold, with differing shingles on both sides or on one."""
+    rng = np.random.default_rng(6)
+    for size in (8, 50, 130, 200, 500, 3000):
+        both = -(-3 * size // 4)
+        for n in range(600):
+            values = rng.integers(0, 2**64, size, dtype=np.uint64)
+            cut = both + (size - both) // (1 + n % 2)
+            one, other = (ngram_join.sketch(np.unique(x)) for x in (values[:cut], np.r_[values[:both], values[cut:]]))
+            left_out = max(len(one), len(other)) // ngram_join.COMMON_SHARE
+            assert len(np.intersect1d(one, other)) > left_out
+
+
 def test_variants_without_their_original_match_brute_force(spark):
     rng, base, texts = random.Random(8), _text(8, 304).split(), []
     for i in range(900):
