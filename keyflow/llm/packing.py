@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.batches import small
+from keyflow.llm.batches import by_length
 
 DIMENSIONS, BITS, HASHED = 3, 10, 1024
 END_OF_DOCUMENT = 1
@@ -114,7 +114,7 @@ def _tokenised(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool) -> DataF
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in small(batches):
+        for batch in by_length(batches, "text"):
             texts = [encoder.encode(text.as_py()) for text in batch.column("text")]
             keys = content_keys(texts) << 32 | batch.column("tie").to_numpy()
             ids = [x.tobytes() for x in texts] if with_ids else [None] * len(texts)
@@ -197,7 +197,7 @@ def pack_documents(
                     sequences = _Sequences(current, length)
                 tokens = np.append(np.frombuffer(ids.as_py(), dtype="<u2"), np.uint16(END_OF_DOCUMENT))
                 rows += sequences.add(doc.as_py(), tokens)
-                if len(rows) >= 2000:
+                if len(rows) >= 500:
                     yield batch_of(rows)
                     rows = []
         rows += sequences.end() if sequences else ()
