@@ -2,12 +2,13 @@
 
 FP-growth finds combinations of URL tokens that go with a bad label. A combination becomes a rule
 if enough labelled URLs hold it (support) and most of those are bad (confidence). The rules form an
-inverted index on one token each, their rarest; a URL meets only the rules listed under its own
-tokens, and a rule applies if the URL has all its tokens.
+inverted index on their rarest tokens; a URL meets only the rules listed under its own tokens, and a
+rule applies if the URL has all that it combines.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -48,37 +49,64 @@ def policy_match(host: Column, path: Column, policy: Sequence[tuple[str, str]])
         domain, start = rule[:cut].lower(), rule[cut:]
         inside = ((host == domain) | host.endswith("." + domain)) & path.startswith(start)
         fits.append(F.when(inside, F.struct(F.lit(len(rule)).alias("size"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.array_max(F.array(*fits))
+    return F.array_max(F.array(*fits).cast("array<struct<size:int,rule:string,verdict:string>>"))
+
+
+def token_groups(baskets: DataFrame, least: int) -> DataFrame:
+    """``token, item, alike`` of the tokens that ``least`` or more bad URLs hold.
+
+    ``alike`` lists the tokens that occur in exactly the same URLs, and ``item`` is the first of them.
+    Occurrence is compared by count and two sums of hashes of the URLs' token sets.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "tokens").cast("decimal(38,0)") for seed in (1, 2)]
+    held = baskets.select(F.explode("tokens").alias("token"), "bad", *[h.alias(n) for h, n in zip(hashes, "ab")])
+    counts = held.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"), F.sum("a").alias("a"), F.sum("b").alias("b")
+    ).where(F.col("n_bad") >= least)
+    # Tokens that are alike stand in one URL together, so a list is no longer than a URL.
+    alike = counts.groupBy("n", "a", "b").agg(F.array_sort(F.collect_list("token")).alias("alike"))
+    return alike.select(F.explode("alike").alias("token"), F.col("alike")[0].alias("item"), "alike")
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5) -> DataFrame:
     """Rules ``tokens, confidence, support`` from ``labelled (url, bad)``.
 
-    URLs with a rule's tokens are bad at least :data:`MIN_LIFT` times as often as all URLs.
+    ``tokens`` is an array of lists; a URL fits the rule if it has a token of each list. Tokens that
+    always occur together are mined as one, so a long path that many URLs share adds one item.
+    URLs that fit a rule are bad at least :data:`MIN_LIFT` times as often as all URLs.
     A rule is dropped if a part of it is a rule of at least the same confidence. Rows with a null
     url or label teach nothing; without labelled rows there are no rules.
     """
     url = F.col("url")
-    items = tokens_of(host_of(url), path_of(url))
     baskets = labelled.where("url is not null and bad is not null").select(
-        F.when(F.col("bad"), F.concat(items, F.array(F.lit(BAD)))).otherwise(items).alias("items")
+        tokens_of(host_of(url), path_of(url)).alias("tokens"), F.col("bad").cast("boolean").alias("bad")
+    )
+    groups = token_groups(baskets, max(1, math.ceil(min_support * baskets.count())))
+    named = baskets.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(groups, "token")
+    items = named.groupBy("tokens").agg(F.collect_set("item").alias("items"))
+    found = F.coalesce("items", F.array().cast("array<string>"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
+        baskets.join(items, "tokens", "left").select(F.when(F.col("bad"), F.concat(found, F.array(F.lit(BAD)))).otherwise(found).alias("items"))
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(
         (F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= MIN_LIFT)
     ).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support"
+        F.array_sort("antecedent").alias("items"), "confidence", "support"
     )
-    parts = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
-    narrower = (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
-    # A part shares its first token with the rule, so the search for parts is a join, too.
+    parts = rules.select(F.col("items").alias("part"), F.col("confidence").alias("part_confidence"))
+    narrower = (F.size("part") < F.size("items")) & (F.size(F.array_except("part", "items")) == 0)
+    # A part shares its first item with the rule, so the search for parts is a join, too.
     inside = (
-        rules.withColumn("token", F.explode("tokens"))
-        .join(parts.withColumn("token", F.col("part")[0]), "token")
+        rules.withColumn("item", F.explode("items"))
+        .join(parts.withColumn("item", F.col("part")[0]), "item")
         .where(narrower & (F.col("part_confidence") >= F.col("confidence")))
-        .select("tokens").distinct()
+        .select("items").distinct()
     )
-    return rules.join(inside, "tokens", "left_anti")
+    kept = rules.join(inside, "items", "left_anti").withColumn("item", F.explode("items"))
+    lists = groups.where("token = item").select("item", "alike")
+    return kept.join(lists, "item").groupBy("items", "confidence", "support").agg(
+        F.array_sort(F.collect_list("alike")).alias("tokens")
+    ).select("tokens", "confidence", "support")
 
 
 def judge_urls(
@@ -88,7 +116,8 @@ def judge_urls(
     """Add ``host, path, rule, verdict, mined_rule, confidence`` to ``pages``.
 
     The longest policy rule that fits decides; elsewhere a URL is blocked if a mined rule applies
-    and allowed if none does. ``mined_rule`` is the most confident one. Null urls and urls without
+    and allowed if none does. ``mined_rule`` is the most confident one, with ``|`` between tokens
+    of which one is enough. Null urls and urls without
     ``://`` have an empty host and path and are allowed. Columns of ``pages`` with the added names
     are replaced.
     """
@@ -98,15 +127,17 @@ def judge_urls(
 
     # Many URLs have the same tokens, numbers aside, so each distinct token set is judged once.
     sets = parsed.select("_tokens").distinct()
-    rarity = rules.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    # A rule is listed under the rarest of its lists: every fitting URL has one of that list's tokens.
+    lists = rules.withColumn("alike", F.explode("tokens"))
+    rarity = lists.groupBy("alike").count()
     index = (
-        rules.withColumn("token", F.explode("tokens")).join(rarity, "token")
-        .groupBy("tokens", "confidence")
-        .agg(F.min_by("token", F.struct("count", "token")).alias("token"))
+        lists.join(rarity, "alike").groupBy("tokens", "confidence")
+        .agg(F.min_by("alike", F.struct("count", "alike")).alias("alike"))
+        .withColumn("token", F.explode("alike"))
     )
     found = (
         sets.withColumn("token", F.explode("_tokens")).join(index, "token")
-        .where(F.size(F.array_except("tokens", "_tokens")) == 0)
+        .where(F.forall("tokens", lambda alike: F.arrays_overlap(alike, "_tokens")))
         .groupBy("_tokens")
         .agg(F.max(F.struct("confidence", "tokens")).alias("_mined"))
     )
@@ -117,7 +148,7 @@ def judge_urls(
         .withColumns({
             "rule": F.col("_ruled.rule"),
             "verdict": F.coalesce("_ruled.verdict", F.when(F.col("_mined").isNotNull(), "block").otherwise("allow")),
-            "mined_rule": F.array_join("_mined.tokens", " "),
+            "mined_rule": F.array_join(F.transform("_mined.tokens", lambda alike: F.array_join(alike, "|")), " "),
             "confidence": F.col("_mined.confidence"),
         })
         .drop("_tokens", "_mined", "_ruled")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import os
 import random
 import time
@@ -153,6 +155,41 @@ def test_urls(spark):
     assert url_rules.judge_urls(pages, labelled.limit(0), policy).where("verdict = 'block'").count() == 2
 
 
+def test_mined_rules_equal_brute_force(spark):
+    """Rules over single tokens: combinations of which no part is a rule at least as confident."""
+    rng = random.Random(3)
+    words = ["alpha", "bravo", "carol", "delta"]
+    urls = []
+    for i in range(120):
+        some = [w for w in words if rng.random() < 0.5]
+        if "alpha" in some:
+            some.append("always")  # stands wherever alpha does
+        urls.append((f"http://h{i % 3}.net/" + "/".join(some), bool(some) and rng.random() < 0.3 + 0.2 * len(some)))
+    baskets = [({t for t in url.replace("://", "/").replace("-", "/").split("/")[2:] if t}, bad) for url, bad in urls]
+    overall = sum(bad for _, bad in baskets) / len(baskets)
+    rules = {}
+    for size in range(1, 6):
+        for combination in itertools.combinations([*words, "always"], size):
+            fits = [bad for tokens, bad in baskets if tokens >= set(combination)]
+            if sum(fits) >= 0.05 * len(baskets) and sum(fits) / len(fits) >= max(0.5, url_rules.MIN_LIFT * overall):
+                rules[frozenset(combination)] = sum(fits) / len(fits)
+    want = {r: round(c, 9) for r, c in rules.items() if not any(p < r and rules[p] >= c for p in rules)}
+    got = {}
+    for rule in url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"), 0.05).collect():
+        if not any(t.startswith("host:") for alike in rule.tokens for t in alike):
+            for one_each in itertools.product(*rule.tokens):
+                got[frozenset(t.removeprefix("path:") for t in one_each)] = round(rule.confidence, 9)
+    assert got == want and len(want) > 3
+
+
+def test_urls_with_a_long_shared_path(spark):
+    path = "/".join("".join(pair) * 2 for pair in itertools.islice(itertools.product("abcdefg", repeat=2), 40))
+    rows = [(f"http://a.net/{path}/{i}", True) for i in range(20)] + [(f"http://b.net/{i}", False) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    got = url_rules.judge_urls(labelled, labelled, [])
+    assert got.where("bad = (verdict = 'block')").count() == len(rows)
+
+
 def test_licenses(spark, docs):
     notice = license_scan.NOTICES["apache-2.0"]
     rows = spark.createDataFrame([(1, _text(5, 70) + "\n" + notice + ".\n" + _text(6, 90)), (2, notice), (3, None), (4, _text(7, 50))], "doc_id long, text string")
@@ -257,3 +294,21 @@ def test_personal_data(spark):
         start = len(before)
         assert ("phone", start, start + 14) in personal_data.find_spans(before + "(988) 555-2485", field)[1]
         assert ("phone", 0, 14) in personal_data.find_spans("(988) 555-2485 " + before, field)[1]
+
+
+def test_numbers_of_a_log_file():
+    """Every line keeps its phone number, however many spans the text holds. Numbers made up for the test."""
+    field = personal_data.fit([f"call +1 ({200 + i}) 555-{2000 + i} now" for i in range(50)])
+    line = "192.0.2.7 (988) 555-2485 a@b.example\n"
+    base, spans = personal_data.find_spans(line * 3000, field)
+    assert len(base) == 6000
+    assert [s for s in spans if s[0] == "phone"] == [("phone", i * len(line) + 10, i * len(line) + 24) for i in range(3000)]
+
+
+def test_fingerprint_root_is_the_root_of_its_tree():
+    root = lambda text: fingerprints.fingerprint(text).split("|")[0]
+    long = "\n".join(_text(i, 40) for i in range(200))
+    assert root(None) == root("") and root(long) == root(str(long))
+    changed = {root(long[:i] + "#" + long[i + 1 :]) for i in range(0, len(long), 997)}
+    assert root(long) not in changed and len(changed) == len(range(0, len(long), 997))
+    assert root(long) != hashlib.sha256(long.encode()).hexdigest()[:32]
