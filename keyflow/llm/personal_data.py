@@ -10,6 +10,7 @@ dynamic program over boundaries and kinds takes time in proportion to the text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -138,13 +139,25 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
                     yield groups[i : i + 6 * LONGEST]
 
 
-def _between(groups: list[tuple[int, int]], spans: list[tuple[str, int, int]]) -> Iterator[list[tuple[int, int]]]:
-    """What ``spans`` leave of a stretch of digit groups, in pieces of eight digits or more."""
-    near = [(a, b) for _, a, b in spans if a < groups[-1][1] and b > groups[0][0]]
-    # Groups with the same spans before them lie in one piece.
-    for _, piece in groupby(groups, lambda g: (any(a < g[1] and b > g[0] for a, b in near), sum(b <= g[0] for _, b in near))):
-        piece = [g for g in piece if not any(a < g[1] and b > g[0] for a, b in near)]
-        if sum(b - a for a, b in piece) >= 8:
+def _covered(spans: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover, in order and apart from each other."""
+    starts, ends = [], []
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _between(groups: list[tuple[int, int]], covered: tuple[list[int], list[int]]) -> Iterator[list[tuple[int, int]]]:
+    """What the covered stretches leave of a run of digit groups, in pieces of eight digits or more."""
+    starts, ends = covered
+    # Groups with the same covered stretches before them lie in one piece.
+    for (inside, _), piece in groupby(groups, lambda g: (bisect_right(ends, g[0]) < bisect_left(starts, g[1]), bisect_right(ends, g[0]))):
+        piece = list(piece)
+        if not inside and sum(b - a for a, b in piece) >= 8:
             yield piece
 
 
@@ -183,9 +196,9 @@ def find_spans(text: str | None, field: SpanField, least: float = 0.9) -> tuple[
     """The pattern spans of a text, and all spans: these and what the field adds between them."""
     text = text or ""
     base = pattern_spans(text)
-    more = set()
+    covered, more = _covered(base), set()
     for groups in _runs(text):
-        for free in _between(groups, base):
+        for free in _between(groups, covered):
             more.update(field.best(text, free, least))
     return base, sorted([*base, *more], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
