@@ -67,17 +67,32 @@ def tree(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     return levels
 
 
+def _root(data: bytes, levels: list[tuple[np.ndarray, np.ndarray]]) -> str:
+    """Root of the SHA-256 tree whose leaves are the nodes of the first of ``levels``.
+
+    A leaf hashes its bytes, every other node the hashes of its children.
+    """
+    if not levels:
+        return hashlib.sha256(data).hexdigest()
+    starts = levels[0][0]
+    nodes = [hashlib.sha256(b"\0" + data[a:b]).digest() for a, b in zip(starts, [*starts[1:], len(data)])]
+    for offsets, _ in [*levels[1:], (starts[:1], None)]:
+        cuts = [*np.searchsorted(starts, offsets), len(nodes)]
+        nodes = [hashlib.sha256(b"\1" + b"".join(nodes[a:b])).digest() for a, b in zip(cuts, cuts[1:])]
+        starts = offsets
+    return nodes[0].hex()
+
+
 def fingerprint(text: str | None) -> str:
-    """``root|level:hashes|...``: the text's SHA-256 and up to :data:`WRITTEN` levels, finest first.
+    """``root|level:hashes|...``: the tree's root and up to :data:`WRITTEN` levels, finest first.
 
     Null and empty texts have the root of the empty text and no levels.
     """
-    root = hashlib.sha256((text or "").encode("utf-8", "replace")).hexdigest()[:32]
     levels = tree(text)
     # Pieces of the lowest level are so short that unrelated texts have many in common.
-    fit = next((i for i, (_, hashes) in enumerate(levels) if i and len(hashes) <= NODES), len(levels) - 1)
-    written = [f"{i}:{(levels[i][1] >> np.uint64(32)).astype('>u4').tobytes().hex()}" for i in range(max(fit, 0), min(fit + WRITTEN, len(levels)))]
-    return "|".join([root, *written])
+    fit = max(next((i for i, (_, hashes) in enumerate(levels) if i and len(hashes) <= NODES), len(levels) - 1), 0)
+    written = [f"{i}:{(levels[i][1] >> np.uint64(32)).astype('>u4').tobytes().hex()}" for i in range(fit, min(fit + WRITTEN, len(levels)))]
+    return "|".join([_root((text or "").encode("utf-8", "replace"), levels[fit:])[:32], *written])
 
 
 def likeness(one: str, other: str) -> float:
