@@ -19,7 +19,7 @@ from keyflow.operators.records import (
     from_positions,
     next_offsets as offsets_after,
 )
-from keyflow.operators.scans import Running, offset_blocks, running
+from keyflow.operators.scans import Running, offset_blocks, running, time_blocks
 from keyflow.operators.windows import flag_late, windowed_sum
 from keyflow.plans import sql_fragments as sqlf
 from keyflow.sources.tables import read_records, read_table
@@ -82,6 +82,39 @@ def sensor_running_sum(spark: SparkSession, base: str) -> DataFrame:
     return sum_by_key(counted_readings(spark, base), "device", "value")
 
 
+#: Seconds of event time that one task of the search for silences orders at once, per device.
+SILENCE_BLOCK_SECONDS = 3600
+
+
+def device_health_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per device: records, unreadable values, range and mean of temperatures, and its longest silence.
+
+    A silence lies between two neighbouring timestamps of a device, whatever the values; of equally
+    long ones the earliest counts. Records without a key belong to no device.
+    """
+    records = read_records(spark, base, "readings").where(F.col("key").isNotNull()).select(
+        utf8_text("key").alias("device"), "timestamp", "partition", "offset", be_long("value").alias("value"),
+        (F.octet_length("value") != 8).alias("unreadable"),
+    )
+    timed = running(
+        records, ["device"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
+        time_blocks("timestamp", SILENCE_BLOCK_SECONDS), [Running("next_time", "next", F.col("timestamp"))],
+    )
+    length = F.unix_micros("next_time") - F.unix_micros("timestamp")
+    silence = F.when(length > 0, F.struct(length.alias("length"), -F.unix_micros("timestamp")))
+    mean = F.sum(F.col("value").cast("decimal(38,0)")).cast("double") / F.count("value")
+    report = timed.groupBy("device").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("unreadable").alias("unreadable"),
+        F.min("value").alias("min_temperature"), F.max("value").alias("max_temperature"),
+        F.when(F.count("value") > 0, mean).alias("mean_temperature"),
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
+        F.max_by(F.struct("timestamp", "next_time"), silence).alias("silence"),
+    )
+    return report.select(
+        "*", F.col("silence.timestamp").alias("silent_from"), F.col("silence.next_time").alias("silent_to")
+    ).drop("silence")
+
+
 def sensor_sum_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Every running total of a device, in (partition, offset) order."""
     out = running_changelog(
@@ -253,6 +286,20 @@ SENSOR_RUNNING_SUM_SQL = f"""
 SELECT device, CAST(sum(value) AS BIGINT) AS total FROM {_COUNTED} GROUP BY device
 """
 
+DEVICE_HEALTH_REPORT_SQL = f"""
+WITH records AS (SELECT {_DEVICE} AS device, timestamp, {_TEMP} AS temperature, octet_length(value) <> 8 AS bad
+                 FROM {_READ} WHERE key IS NOT NULL),
+times AS (SELECT device, timestamp, lead(timestamp) OVER (PARTITION BY device ORDER BY timestamp) AS next_time
+          FROM (SELECT DISTINCT device, timestamp FROM records)),
+silences AS (SELECT device, timestamp AS silent_from, next_time AS silent_to FROM times WHERE next_time IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY device ORDER BY next_time - timestamp DESC, timestamp) = 1)
+SELECT device, count(*) AS records, count(*) FILTER (bad) AS unreadable, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(temperature) AS mean_temperature,
+       min(timestamp) AS first_time, max(timestamp) AS last_time,
+       any_value(silent_from) AS silent_from, any_value(silent_to) AS silent_to
+FROM records LEFT JOIN silences USING (device) GROUP BY device
+"""
+
 SENSOR_SUM_CHANGELOG_SQL = f"""
 SELECT partition, "offset", device, value,
        CAST(sum(value) OVER (PARTITION BY device ORDER BY partition, "offset"

@@ -93,3 +93,7 @@ def test_overflow_raises(spark):
 
     with pytest.raises(Exception):
         sum_by_key(big, "device", "value").collect()
+
+
+def test_device_health_report(spark, data_dir):
+    assert_same(sensors.device_health_report(spark, data_dir), duck(data_dir), sensors.DEVICE_HEALTH_REPORT_SQL)
