@@ -82,8 +82,8 @@ def sensor_running_sum(spark: SparkSession, base: str) -> DataFrame:
     return sum_by_key(counted_readings(spark, base), "device", "value")
 
 
-#: Seconds of event time that one task of the search for silences orders at once, per device.
-SILENCE_BLOCK_SECONDS = 3600
+#: Seconds of a device's readings that one task puts in order of time.
+DEVICE_BLOCK_SECONDS = 3600
 
 
 def device_health_report(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,7 @@ def device_health_report(spark: SparkSession, base: str) -> DataFrame:
     )
     timed = running(
         records, ["device"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
-        time_blocks("timestamp", SILENCE_BLOCK_SECONDS), [Running("next_time", "next", F.col("timestamp"))],
+        time_blocks("timestamp", DEVICE_BLOCK_SECONDS), [Running("next_time", "next", F.col("timestamp"))],
     )
     length = F.unix_micros("next_time") - F.unix_micros("timestamp")
     silence = F.when(length > 0, F.struct(length.alias("length"), -F.unix_micros("timestamp")))
@@ -115,6 +115,28 @@ def device_health_report(spark: SparkSession, base: str) -> DataFrame:
     ).drop("silence")
 
 
+def room_temperature_by_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of all devices' latest temperatures at the end of every minute that has a reading.
+
+    A reading changes the room's sum by its difference from the device's previous one, so the sums of
+    these changes per minute, added up over time, give the room without a row per device and minute.
+    """
+    timed = running(
+        counted_readings(spark, base), ["device"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
+        time_blocks("timestamp", DEVICE_BLOCK_SECONDS), [Running("previous", "last", F.col("value"), inclusive=False)],
+    )
+    change = F.col("value").cast("decimal(38,0)") - F.coalesce("previous", F.lit(0)).cast("decimal(38,0)")
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 60) * 60)
+    minutes = timed.groupBy(minute.alias("minute")).agg(
+        F.sum(change).cast("decimal(38,0)").alias("change"), F.count_if(F.col("previous").isNull()).alias("new_devices")
+    )
+    room = running(
+        minutes.withColumn("room", F.lit(0)), ["room"], [F.col("minute")], time_blocks("minute", 86400 * 30),
+        [Running("total", "sum", F.col("change")), Running("devices", "sum", F.col("new_devices"))],
+    )
+    return room.select("minute", "devices", (F.col("total").cast("double") / F.col("devices")).alias("mean_temperature"))
+
+
 def sensor_sum_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Every running total of a device, in (partition, offset) order."""
     out = running_changelog(
@@ -300,6 +322,16 @@ SELECT device, count(*) AS records, count(*) FILTER (bad) AS unreadable, min(tem
 FROM records LEFT JOIN silences USING (device) GROUP BY device
 """
 
+ROOM_TEMPERATURE_BY_MINUTE_SQL = f"""
+WITH latest AS (SELECT device, timestamp, arg_max(value, (partition, "offset")) AS value FROM {_COUNTED} GROUP BY device, timestamp),
+ends AS (SELECT minute, device FROM (SELECT DISTINCT date_trunc('minute', timestamp) AS minute FROM latest),
+                                    (SELECT DISTINCT device FROM latest))
+SELECT minute, count(*) AS devices, avg(value) AS mean_temperature
+FROM (SELECT *, minute + INTERVAL 59999999 MICROSECOND AS last FROM ends) e
+ASOF JOIN latest l ON e.device = l.device AND e.last >= l.timestamp
+GROUP BY minute
+"""
+
 SENSOR_SUM_CHANGELOG_SQL = f"""
 SELECT partition, "offset", device, value,
        CAST(sum(value) OVER (PARTITION BY device ORDER BY partition, "offset"

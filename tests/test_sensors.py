@@ -97,3 +97,7 @@ def test_overflow_raises(spark):
 
 def test_device_health_report(spark, data_dir):
     assert_same(sensors.device_health_report(spark, data_dir), duck(data_dir), sensors.DEVICE_HEALTH_REPORT_SQL)
+
+
+def test_room_temperature_by_minute(spark, data_dir):
+    assert_same(sensors.room_temperature_by_minute(spark, data_dir), duck(data_dir), sensors.ROOM_TEMPERATURE_BY_MINUTE_SQL)
