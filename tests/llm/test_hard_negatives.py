@@ -17,6 +17,7 @@ def _expected(ids, vectors, labels, anchors, positives, negatives):
     for a in anchors:
         scores = whole @ whole[a]
         order = np.lexsort((ids, -scores))
+        scores = scores.tolist()
         others = [x for x in order if labels[x] != labels[a]]
         for p in [x for x in order if labels[x] == labels[a] and x != a][:positives]:
             fits = [x for x in others if 30 * scores[p] <= 100 * scores[x] <= 90 * scores[p]]
@@ -47,6 +48,21 @@ def test_matches_all_pairs(spark, monkeypatch, spread):
     assert sorted(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("size", [3e5, 1.5e6])
+def test_long_vectors_have_exact_scores(spark, size):
+    """Scores beyond 2 ** 53, where sums of doubles are no longer exact, some of them apart by little."""
+    rng = np.random.default_rng(5)
+    vectors = size * (1 + 0.4 * rng.standard_normal((200, 20)))
+    vectors[100:] = vectors[:100] * rng.choice([1, 0.5], 100)[:, None]
+    vectors[100:, 3] += 1 / 256
+    labels = rng.integers(0, 4, 200)
+    made = spark.createDataFrame([(i, v, int(l), None, None) for i, (v, l) in enumerate(zip(vectors.tolist(), labels))], COLUMNS.replace("float", "double"))
+    got = hard_negatives.mine_hard_negatives(made, F.col("vec_id") % 7 == 0)
+    want = _expected(np.arange(200), vectors, labels, range(0, 200, 7), 5, 10)
+    assert max(r[4] for r in want) > 2**53
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_few_rows_and_none(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert hard_negatives.mine_hard_negatives(none, F.lit(True)).count() == 0
