@@ -124,6 +124,12 @@ def test_packing_is_a_round_trip(docs, empty):
     assert packing.pack_documents(empty, packing.read_vocabulary()).count() == 0
 
 
+def test_packing_uses_one_python_process_a_task(docs):
+    """Python steps that follow each other in a task run side by side, each with its own memory."""
+    plan = packing.pack_documents(docs, packing.read_vocabulary())._jdf.queryExecution().executedPlan().toString()
+    assert [part.count("MapInArrow") for part in plan.split("Exchange")] == [1, 1]
+
+
 def test_mix_meets_its_targets(docs, empty):
     plan = mixing.plan_mix(docs).collect()
     assert len(plan) == docs.count() and all(0 <= r.taken <= 2 * r.size for r in plan)
