stream_publish_results: read every micro-batch once

Symptom: Jobs that process each record once read every row of their source twice per micro-batch.
Evidence: Over 0.08 GB, 11,185,594 rows were read. One pass only found which offsets to compare with the ranges read before, though new offsets seldom meet them.
Fix: Copies within a batch are marked first and the rows kept. Only a batch that reaches back into ranges read before is then compared with them, from the kept rows; such a batch is shuffled and kept a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1446 -> 1414 s, shuffle 3.03 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 8.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 5379 -> 4289 s, shuffle 17.59 -> 16.18 GB, spill 1.49 -> 0.00 GB, read 88.51 -> 51.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1594 -> 1486 s, shuffle 3.03 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 14.48 -> 8.64 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -25,22 +25,28 @@ BLOCK = 1 << 12
 PARTITION = ["topic", "partition"]
 
 
-def mark_repeats(batch: DataFrame, ranges: DataFrame, block: int = BLOCK) -> DataFrame:
+def ranges_met(ranges: DataFrame, rows: DataFrame) -> DataFrame:
+    """The parts of ``ranges`` that lie among the offsets of ``rows``, by ``_block``."""
+    touched = rows.groupBy(*PARTITION, "_block").agg(F.min("offset").alias("_from"), F.max("offset").alias("_to"))
+    return ranges.join(touched, PARTITION).where("first_offset <= _to and last_offset >= _from").select(
+        *PARTITION, F.greatest("first_offset", "_from").alias("offset"), "_block", F.col("last_offset").alias("_last")
+    )
+
+
+def mark_repeats(batch: DataFrame, ranges: DataFrame | None = None, block: int = BLOCK) -> DataFrame:
     """``batch`` with ``_repeat``: whether a row's record is in ``ranges`` or came before in the batch.
 
     Records and ranges are laid out in blocks of offsets, and one ordered pass over a block finds for
-    each record the range that reaches furthest, so a busy partition is spread over tasks.
+    each record the range that reaches furthest, so a busy partition is spread over tasks. With
+    ``ranges``, ``batch`` is read twice.
     """
     number = F.floor(F.col("offset") / block).cast("long")
     rows = batch.select("*", number.alias("_block"), F.lit(None).cast("long").alias("_last"))
-    touched = rows.groupBy(*PARTITION, "_block").agg(F.min("offset").alias("_from"), F.max("offset").alias("_to"))
-    held = ranges.join(touched, PARTITION).where("first_offset <= _to and last_offset >= _from").select(
-        *PARTITION, F.greatest("first_offset", "_from").alias("offset"), "_block", F.col("last_offset").alias("_last")
-    )
     scan = Window.partitionBy(*PARTITION, "_block").orderBy("offset", F.col("_last").isNull())
     so_far, before = scan.rowsBetween(Window.unboundedPreceding, 0), scan.rowsBetween(Window.unboundedPreceding, -1)
     is_row = F.col("_last").isNull()
-    scanned = rows.unionByName(held, allowMissingColumns=True).select(
+    laid_out = rows if ranges is None else rows.unionByName(ranges_met(ranges, rows), allowMissingColumns=True)
+    scanned = laid_out.select(
         "*", F.max("_last").over(so_far).alias("_reached"), F.max(F.when(is_row, F.col("offset"))).over(before).alias("_before"),
     )
     known = F.coalesce(F.col("_reached") >= F.col("offset"), F.lit(False))
@@ -77,7 +83,8 @@ def start_once(
 ) -> StreamingQuery:
     """Run ``work`` on the new records of every micro-batch, and commit its parts with the ranges read.
 
-    ``prepare`` decodes the new records; what it returns is kept for all parts of the batch.
+    ``prepare`` decodes the new records; what it returns is kept for all parts of the batch. The source
+    is read once: only a batch that reaches back into ranges read before is compared with them.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -85,12 +92,15 @@ def start_once(
         if delivery.is_committed(spark, out, batch_id):
             return
         ranges = delivery.read_previous(spark, out, "ranges", RANGES, batch_id)
-        marked = mark_repeats(batch, ranges).persist()
+        read = marked = mark_repeats(batch).persist()
+        if batch_id and not ranges_met(ranges, read).isEmpty():
+            marked = mark_repeats(read.select(*batch.columns), ranges).persist()
         fresh = new_records(marked)
         ready = prepare(fresh).persist() if prepare else fresh
         delivery.write_batch({**work(ready, batch_id), "ranges": extend(ranges, marked)}, out, batch_id)
         ready.unpersist()
         marked.unpersist()
+        read.unpersist()
 
     return records.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 

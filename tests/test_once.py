@@ -15,7 +15,7 @@ from keyflow.functions.codecs import be_long
 from keyflow.plans import movies, sensors, words
 from keyflow.sources.tables import ENVELOPE_SCHEMA, read_stream_folder, table_path
 from keyflow.streaming import delivery, jobs, offsets, publishing
-from conftest import assert_same, duck, spark_rows
+from conftest import assert_same, canon, duck, spark_rows
 
 
 @pytest.fixture()
@@ -73,6 +73,28 @@ def test_ranges_match_a_plain_set(spark):
         assert sorted(covered) == sorted(seen)
 
 
+def test_a_batch_reads_its_source_once(spark, run):
+    """Also if it holds copies of rows from earlier batches, and rows without offset or partition."""
+    row = lambda offset, partition=0: (None, b"v", "t", partition, offset, None)
+    turns = [[row(o) for o in (0, 1, 1, 2)], [row(o) for o in (3, 4, 7)], [row(1), row(4), row(5), row(6), row(6), row(None), row(8, None)]]
+    folder, rows_read = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), spark.sparkContext.accumulator(0)
+
+    def tell(batches):
+        for b in batches:
+            rows_read.add(b.num_rows)
+            yield b
+
+    for rows in turns:
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        stream = read_stream_folder(spark, folder, ENVELOPE_SCHEMA).mapInArrow(tell, ENVELOPE_SCHEMA)
+        jobs.start_record_archive(stream, f"{run}/out", f"{run}/ck").awaitTermination()
+    assert rows_read.value == sum(map(len, turns))
+    got = delivery.read_batches(spark, f"{run}/out", "records", ENVELOPE_SCHEMA).select("partition", "offset")
+    assert spark_rows(got) == canon([*((0, o) for o in range(8)), (0, None), (None, 8)])
+    ranges = offsets.ranges_read(spark, f"{run}/out").where("partition = 0 and first_offset is not null")
+    assert spark_rows(ranges) == [("t", 0, 0, 7, 4)]
+
+
 def test_ranges_of_all_topics_match_sql(spark, data_dir, run):
     names = ["readings", "line_log", "movie_log", "rating_log"]
     landing = Landing(spark, data_dir, names, "value", turns=3)  # in an order that offsets don't follow
