stream_publish_results: add up each micro-batch once

Symptom: Word counts and device totals of a micro-batch were computed anew for the kept table and for the published records.
Evidence: Over 0.08 GB, the words were split and counted three times and the readings summed three times, each time with a shuffle.
Fix: The sums of a batch, one row per word or device, are kept until all its parts are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1446 -> 1414 s, shuffle 3.03 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 8.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 5379 -> 4289 s, shuffle 17.59 -> 16.18 GB, spill 1.49 -> 0.00 GB, read 88.51 -> 51.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1594 -> 1486 s, shuffle 3.03 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 14.48 -> 8.64 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -79,11 +79,11 @@ def start_word_count(
 ) -> StreamingQuery:
     """Keep a count per word; with ``topic``, every changed count is also published as a record."""
 
-    def work(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        changed, table = add_to_totals(words.word_count(fresh), "word", "n", WORDS, out, "changes", batch_id)
+    def work(counts: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        changed, table = add_to_totals(counts, "word", "n", WORDS, out, "changes", batch_id)
         return {"changes": table} | ({"records": _total_records(changed, topic, "word", "n", batch_id)} if topic else {})
 
-    return start_once(records.where(F.col("topic") == words.PLAIN_TOPIC), out, checkpoint, trigger, work)
+    return start_once(records.where(F.col("topic") == words.PLAIN_TOPIC), out, checkpoint, trigger, work, words.word_count)
 
 
 def word_count_result(spark: SparkSession, out: str) -> DataFrame:
@@ -113,11 +113,11 @@ def start_sensor_totals(
 ) -> StreamingQuery:
     """Keep a total per device; with ``topic``, every changed total is also published as a record."""
 
-    def work(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        changed, table = add_to_totals(device_sums(fresh), "device", "total", TOTALS, out, "changes", batch_id)
+    def work(sums: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        changed, table = add_to_totals(sums, "device", "total", TOTALS, out, "changes", batch_id)
         return {"changes": table} | ({"records": _total_records(changed, topic, "device", "total", batch_id)} if topic else {})
 
-    return start_once(records, out, checkpoint, trigger, work)
+    return start_once(records, out, checkpoint, trigger, work, device_sums)
 
 
 def sensor_totals_result(spark: SparkSession, out: str) -> DataFrame:

@@ -83,8 +83,9 @@ def start_once(
 ) -> StreamingQuery:
     """Run ``work`` on the new records of every micro-batch, and commit its parts with the ranges read.
 
-    ``prepare`` decodes the new records; what it returns is kept for all parts of the batch. The source
-    is read once: only a batch that reaches back into ranges read before is compared with them.
+    ``prepare`` decodes the new records or adds them up; what it returns is kept for all parts of the
+    batch. The source is read once: only a batch that reaches back into ranges read before is compared
+    with them.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -141,6 +141,28 @@ def test_published_totals_survive_copies_and_restarts(spark, data_dir, run, monk
         assert spark_rows(last.select(F.col("key").cast("string"), be_long("value"))) == spark_rows(want)
 
 
+@pytest.mark.parametrize("start, adds_up", [(jobs.start_word_count, "word_count"), (jobs.start_sensor_totals, "device_sums")])
+def test_a_batch_is_added_up_once(spark, run, monkeypatch, start, adds_up):
+    """Its sums are kept for the table and the published records; rows without key or value count for neither."""
+    where, added = words if adds_up == "word_count" else jobs, spark.sparkContext.accumulator(0)
+    sums = getattr(where, adds_up)
+
+    def tell(batches):
+        for b in batches:
+            added.add(b.num_rows)
+            yield b
+
+    monkeypatch.setattr(where, adds_up, lambda records: (found := sums(records)).mapInArrow(tell, found.schema))
+    value = (1).to_bytes(8, "big") if adds_up == "device_sums" else b"one one"
+    rows = [(key, v, words.PLAIN_TOPIC, 0, o, None) for o, (key, v) in enumerate([(b"k", value), (b"k", value), (b"k", None), (None, None)])]
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.mode("append").parquet(folder)
+    start(read_stream_folder(spark, folder, ENVELOPE_SCHEMA), f"{run}/out", f"{run}/ck", topic="totals").awaitTermination()
+    assert added.value == 1
+    got = publishing.published(spark, f"{run}/out").select(F.col("key").cast("string"), be_long("value"))
+    assert spark_rows(got) == [("one", 4) if adds_up == "word_count" else ("k", 2)]
+
+
 def test_every_rated_movie_is_published_once(spark, data_dir, run):
     cuts = [pq.read_table(table_path(data_dir, n)).sort_by([("timestamp", "ascending")]) for n in ("movie_log", "rating_log")]
     middle = cuts[1]["timestamp"][cuts[1].num_rows // 2].as_py()
