@@ -94,7 +94,8 @@ def start_late_rating_join(
 
         earlier = F.when(F.col("at") < F.col("offset"), F.col("time"))
         behind = F.greatest("reached", earlier) >= F.col("timestamp") + F.expr(f"INTERVAL {WAIT}")
-        judged = records.join(before.drop("of_table"), ["topic", "partition"], "left").withColumn("late", F.coalesce(behind, F.lit(False)))
+        # One row per topic partition: records needn't be shuffled to meet it.
+        judged = records.join(F.broadcast(before.drop("of_table")), ["topic", "partition"], "left").withColumn("late", F.coalesce(behind, F.lit(False)))
         welcome = judged.where(~F.col("late"))
 
         new = movies.movie_changes(welcome.where("of_table"))

@@ -70,3 +70,26 @@ def test_replaced_version_waits_for_late_ratings(spark, sf001):
     got = sorted((r.offset, r.title, r.ratedMovie) for r in late_ratings.late_rating_result(spark, out).collect())
     assert got == [(0, "old", 1), (2, "old", 3), (4, "new", 5)]
     assert [(r.topic, r.offset) for r in late_ratings.too_late(spark, out).collect()] == [("ratings", 3)]
+
+
+def test_records_meet_the_times_reached_where_they_are(spark, monkeypatch):
+    """A busy partition isn't gathered in one task; records without topic or partition are kept."""
+    minute = lambda m: dt.datetime(2024, 1, 1, 0, m, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC"))])
+    log = lambda *rows: pa.table([list(column) for column in zip(*rows)], schema=schema)
+    # Records made up for the test.
+    movie_log = log((b"1", b'{"id": "1", "title": "A", "releaseYear": "1999"}', "movies", 0, 0, minute(0)))
+    places = [("ratings", 0, 0), ("ratings", None, 1), (None, 0, 2)]
+    rating_log = log(*[(b"1", b'{"id": "1", "rating": 5}', *place, minute(1)) for place in places])
+    plans, write = {}, delivery.write_batch
+
+    def tell(parts, out, batch_id):
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in parts.items()})
+        write(parts, out, batch_id)
+
+    monkeypatch.setattr(delivery, "write_batch", tell)
+    out = _run_in_turns(spark, [(movie_log, rating_log)])
+    above_kept_rows = plans["late"].split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in above_kept_rows and "Exchange hashpartitioning" not in above_kept_rows
+    got = late_ratings.late_rating_result(spark, out).select("partition", "offset", "title").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [(0, 0, "A"), (None, 1, "A"), (0, 2, "A")]
